@@ -223,8 +223,10 @@ def assemble_profile(shares: DataFrame, bands: DataFrame, metadata: DataFrame,
         F.coalesce(F.col("dow_dist"), F.lit("")).alias("dow_dist"))
 
 
-REPORT_ORDER = [F.col("total_uv").desc(), F.col("title"), F.col("genre"),
-                F.col("sub_genres"), F.col("cast_info")]
+def report_order() -> list[Column]:
+    """Total UV descending, then title, genre, sub-genres and cast, by code point."""
+    return [F.col("total_uv").desc(), F.col("title"), F.col("genre"),
+            F.col("sub_genres"), F.col("cast_info")]
 
 
 def audience_profile(views: DataFrame, users: DataFrame, meta: DataFrame,
@@ -243,7 +245,7 @@ def audience_profile(views: DataFrame, users: DataFrame, meta: DataFrame,
 
 def order_by_audience(profile: DataFrame) -> DataFrame:
     """Delivered order: total UV descending, then title and metadata."""
-    return profile.orderBy(*REPORT_ORDER)
+    return profile.orderBy(*report_order())
 
 
 def demographic_coverage(demo: DataFrame, totals: DataFrame) -> DataFrame:

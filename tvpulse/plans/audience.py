@@ -144,7 +144,7 @@ def audience_leaderboard(spark: SparkSession, source: str,
                          as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Report rows with their 1-based delivered position."""
     rows = profile_rows(spark, source, as_of)
-    ranked = positions(rows, A.REPORT_ORDER, group_by=["as_of"], name="position")
+    ranked = positions(rows, A.report_order(), group_by=["as_of"], name="position")
     return ranked.select("position", "title", "genre", "sub_genres", "cast_info",
                          "total_uv", "band", "reach")
 
