@@ -126,11 +126,11 @@ def test_hour_profile_uses_sum_of_hour_viewers(spark):
 
 def test_reach_ties_share_a_score(spark):
     shares = spark.createDataFrame(
-        [(AS_OF, t, uv) for t, uv in [("a", 10), ("b", 20), ("c", 20), ("d", 30)]],
-        "as_of date, title string, total_uv long")
-    got = {r.title: r.reach for r in A.title_bands(shares, floor=0).collect()}
-    assert got == {"a": 0, "b": 33, "c": 33, "d": 100}
-    one = A.title_bands(shares.where("title = 'a'"), floor=0).first()
+        [(AS_OF, t, uv) for t, uv in [(1, 10), (2, 20), (3, 20), (4, 30)]],
+        "as_of date, title_id long, total_uv long")
+    got = {r.title_id: r.reach for r in A.title_bands(shares, floor=0).collect()}
+    assert got == {1: 0, 2: 33, 3: 33, 4: 100}
+    one = A.title_bands(shares.where("title_id = 1"), floor=0).first()
     assert one.reach == 0 and one.band == "소형"
 
 

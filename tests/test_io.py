@@ -20,7 +20,7 @@ def test_report_csv_round_trip(spark, scratch):
     assert text.startswith("title,f10,reach,cast_info\n")
     assert '"Show, the ""best"""' in text and '"line one\nline two"' in text
     back = [tuple(r) for r in read_report_csv(spark, path).orderBy("position").collect()]
-    assert back == [(1, "Plain", "100.0", "100", None), (2, "Show, the \"best\"", "12.5", "3",
+    assert back == [(1, "Plain", "100.0", "100", ""), (2, "Show, the \"best\"", "12.5", "3",
                      "line one\nline two"), (3, "쇼", "0.0", "0", "a, b")]
 
 

@@ -17,8 +17,13 @@ UTC_HOUR_RE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 
 
 def utc_date(c: Column) -> Column:
-    """The UTC date, or null when the date part is no real calendar date."""
-    return F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    """The UTC date, or null when the date part is no real calendar date.
+
+    Uses the fast ISO cast rather than a pattern formatter; the cast is
+    lenient about digit counts, so callers pair it with ``is_utc_hour``,
+    which checks the exact shape first.
+    """
+    return F.substring(c, 1, 10).try_cast("date")
 
 
 def utc_hour(c: Column) -> Column:

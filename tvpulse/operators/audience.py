@@ -21,7 +21,7 @@ from tvpulse.functions.shares import share_pct, share_tenths, tenths_text
 from tvpulse.functions.timefmt import iso_weekday, whole_years
 from tvpulse.operators.joins import lookup_join
 from tvpulse.operators.ordering import positions
-from tvpulse.operators.views import TITLE_TYPES
+from tvpulse.operators.views import TITLE_TYPES, name_titles, title_names
 
 # Labels of the report, as the site shows them.
 UNKNOWN_GENDER = "알 수 없음"  # stored gender is null
@@ -40,14 +40,14 @@ SMALLEST_BAND = "소형"
 PIVOT_FLOOR = 30
 REPORT_FLOOR = 10_000
 
-KEY = ["as_of", "title"]
+KEY = ["as_of", "title_id"]
 
 
 def viewing_cells(views: DataFrame) -> DataFrame:
     """One row per as_of, title, user, local date and hour, with ``views``."""
-    return (views.groupBy("as_of", "title", "user_no", "local_date", "local_hour")
+    return (views.groupBy("as_of", "title_id", "user_no", "local_date", "local_hour")
             .agg(F.count(F.lit(1)).alias("views"))
-            .repartition("title", "user_no"))
+            .repartition("title_id", "user_no"))
 
 
 def title_viewers(cells: DataFrame) -> DataFrame:
@@ -204,7 +204,7 @@ REPORT_COLUMNS = (["title", "genre", "sub_genres", "band", "reach", "branded"]
 
 
 def assemble_profile(shares: DataFrame, bands: DataFrame, metadata: DataFrame,
-                     hours: DataFrame, weekdays: DataFrame) -> DataFrame:
+                     hours: DataFrame, weekdays: DataFrame, names: DataFrame) -> DataFrame:
     """The report rows: one per title and metadata row, with ``total_uv``.
 
     Empty segments print as 0.0, missing metadata as ''.  ``branded`` is a
@@ -212,9 +212,9 @@ def assemble_profile(shares: DataFrame, bands: DataFrame, metadata: DataFrame,
     """
     base = bands.join(shares.drop("total_uv"), KEY)
     base = base.join(hours, KEY, "left").join(weekdays, KEY, "left")
-    meta = lookup_join(base, metadata, ["title"], "left")
+    meta = lookup_join(name_titles(base, names), metadata, ["title"], "left")
     return meta.select(
-        *KEY, "total_uv",
+        "as_of", "title", "total_uv",
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("genre", "sub_genres")],
         "band", "reach", F.lit(0).alias("branded"),
         *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c, _, _ in SEGMENT_COLUMNS],
@@ -240,7 +240,7 @@ def audience_profile(views: DataFrame, users: DataFrame, meta: DataFrame,
     ranked = title_bands(shares, report_floor, bands)
     return assemble_profile(shares, ranked, title_metadata(meta),
                             hour_profile(hourly_viewers(cells)),
-                            weekday_profile(weekday_viewers(cells)))
+                            weekday_profile(weekday_viewers(cells)), title_names(meta))
 
 
 def order_by_audience(profile: DataFrame) -> DataFrame:
@@ -264,13 +264,15 @@ def demographic_coverage(demo: DataFrame, totals: DataFrame) -> DataFrame:
           for c in ("unmatched_uv", "unknown_gender_uv", "unknown_age_uv", "known_uv")])
 
 
-def genre_audience_shares(cells: DataFrame, demo: DataFrame, metadata: DataFrame) -> DataFrame:
+def genre_audience_shares(cells: DataFrame, demo: DataFrame, metadata: DataFrame,
+                          names: DataFrame) -> DataFrame:
     """Gender-by-age shares of each genre's distinct viewers, no floor."""
-    genres = metadata.select("title", "genre").distinct()
-    viewers = lookup_join(cells.select(*KEY, "user_no").distinct(), genres, ["title"])
+    genres = lookup_join(metadata.select("title", "genre").distinct(), names, ["title"]) \
+        .select("title_id", "genre")
+    viewers = lookup_join(cells.select(*KEY, "user_no").distinct(), genres, ["title_id"])
     totals = viewers.groupBy("as_of", "genre").agg(F.count_distinct("user_no").alias("total_uv"))
     seg = lookup_join(demo.select(*KEY, "user_no", "gender", "age_group").distinct(),
-                      genres, ["title"])
+                      genres, ["title_id"])
     g, a = F.col("gender"), F.col("age_group")
     counts = seg.groupBy("as_of", "genre").agg(*[
         F.count_distinct(F.when((g == gender) & (a == group), F.col("user_no"))).alias(name)
@@ -296,8 +298,9 @@ def cast_audience(cells: DataFrame, meta: DataFrame) -> DataFrame:
     """Per cast name: titles listing it and distinct viewers across them."""
     names = cast_titles(meta)
     per_name = names.groupBy("name").agg(F.count(F.lit(1)).alias("titles"))
-    viewers = cells.select("title", "user_no").distinct()
-    reach = lookup_join(viewers, names, ["title"]).groupBy("name").agg(
+    by_id = lookup_join(names, title_names(meta), ["title"]).select("name", "title_id")
+    viewers = cells.select("title_id", "user_no").distinct()
+    reach = lookup_join(viewers, by_id, ["title_id"]).groupBy("name").agg(
         F.count_distinct("user_no").alias("uv"))
     return per_name.join(reach, "name", "left").select(
         "name", F.col("titles").cast("long"), F.coalesce(F.col("uv"), F.lit(0)).cast("long").alias("uv"))

@@ -84,7 +84,8 @@ def merge_records(target: DataFrame, records: DataFrame, changed: DataFrame,
     written over their item or inserted.
 
     ``keeps_old(field, new_value)`` says when a written value leaves the
-    item's previous value in place (a null poster, say).  Values are cast
+    item's previous value in place (a null poster, say); such a value is
+    left out of an insert as well, so the new item holds null.  Values are cast
     to the collection's existing column types.
     """
     types = dict(target.dtypes)
@@ -103,10 +104,17 @@ def merge_records(target: DataFrame, records: DataFrame, changed: DataFrame,
             cols.append(F.col(c))
     updated = upd.select(*cols)
     inserts = changed.join(target.select("slug"), "slug", "left_anti")
-    inserted = inserts.select(*[
-        new_item_id(F.col("slug"), stamp).alias(c) if c == "item_id"
-        else (F.col(c).cast(types[c]) if c in fields or c == "slug" else F.lit(None).cast(types[c])).alias(c)
-        for c in target.columns])
+    def insert_value(c: str) -> Column:
+        if c == "item_id":
+            return new_item_id(F.col("slug"), stamp)
+        if c == "slug":
+            return F.col(c).cast(types[c])
+        if c in fields:
+            v = F.col(c)
+            return F.when(keeps_old(c, v), F.lit(None)).otherwise(v).cast(types[c])
+        return F.lit(None).cast(types[c])
+
+    inserted = inserts.select(*[insert_value(c).alias(c) for c in target.columns])
     return updated.unionByName(inserted)
 
 

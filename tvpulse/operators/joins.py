@@ -24,10 +24,11 @@ def lookup_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "inne
 
     ``how`` is inner, left, left_semi or left_anti: the joins in which every
     fact row is matched independently, so salting cannot change the result.
+    The size check stops counting once the bound is exceeded.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type for a lookup: {how}")
-    if dim.count() <= max_broadcast_rows:
+    if dim.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
         return fact.join(F.broadcast(dim), on, how)
     cols = salt_by or [n for n, t in fact.dtypes if not t.startswith("map")]
     salted_fact = fact.withColumn(

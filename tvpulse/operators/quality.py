@@ -37,7 +37,7 @@ def split_quarantine(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def late_arrivals(log: DataFrame) -> DataFrame:
     """Rows per landing date and days between the UTC date and the landing date."""
-    d = F.try_to_date(F.col("dt"), "yyyy-MM-dd")
+    d = F.col("dt").try_cast("date")
     ok = is_utc_hour(F.col("utc_time")) & F.coalesce(F.col("dt").rlike(DATE_RE), F.lit(False)) \
         & d.isNotNull()
     return (log.where(ok)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tvpulse.functions.text import WHITE, nonblank
 from tvpulse.operators.audience import AGE_CODES, KEY
 from tvpulse.operators.joins import lookup_join
+from tvpulse.operators.views import name_titles
 
 FILE = "snapshot_at"
 TOP_N = 50
@@ -37,7 +38,8 @@ def _map(mapping: dict, c, default):
     return expr.otherwise(default)
 
 
-def segment_top_titles(demo: DataFrame, metadata: DataFrame, n: int = TOP_N) -> DataFrame:
+def segment_top_titles(demo: DataFrame, metadata: DataFrame, names: DataFrame,
+                       n: int = TOP_N) -> DataFrame:
     """Top ``n`` titles by distinct viewers in each gender x age segment.
 
     A viewer counts in every segment their views fall in; viewers of
@@ -54,8 +56,9 @@ def segment_top_titles(demo: DataFrame, metadata: DataFrame, n: int = TOP_N) ->
                            lambda x: x.isNotNull())).alias("seg_gender"),
         F.filter(F.array(F.lit(ALL_AGES), age_code), lambda x: x.isNotNull()).alias("_ages"))
     keyed = keyed.select(*KEY, "user_no", "seg_gender", F.explode("_ages").alias("seg_age"))
-    uv = keyed.groupBy("as_of", "seg_gender", "seg_age", "title").agg(
+    uv = keyed.groupBy("as_of", "seg_gender", "seg_age", "title_id").agg(
         F.count_distinct("user_no").alias("uv")).where(F.col("uv") > 0)
+    uv = name_titles(uv, names)
     w = Window.partitionBy("as_of", "seg_gender", "seg_age").orderBy(F.col("uv").desc(), F.col("title"))
     top = uv.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     genre = metadata.groupBy("title").agg(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tvpulse.functions.timefmt import (
     is_utc_hour, iso_weekday, local_date, local_hour, utc_bounds)
 from tvpulse.operators.joins import lookup_join
+from tvpulse.operators.ordering import positions
 
 VIEW_TYPES = ("EPISODE", "MOVIE", "CHANNEL")
 PARENT_TYPES = ("EPISODE", "CHANNEL")
@@ -100,12 +101,34 @@ def content_titles(meta: DataFrame, types: Sequence[str] = TITLE_TYPES) -> DataF
             .distinct())
 
 
+def title_ids(titles: DataFrame) -> DataFrame:
+    """(title_id, title): a dense integer id per distinct title, in title order.
+
+    Aggregations and shuffles key on the id instead of the text; the id is
+    a function of the set of titles, so every computation of it agrees.
+    """
+    distinct = titles.select("title").distinct()
+    ranked = positions(distinct, [F.col("title")], name="title_id")
+    return ranked.select(F.col("title_id").cast("long"), "title")
+
+
+def title_names(meta: DataFrame) -> DataFrame:
+    return title_ids(content_titles(meta))
+
+
 def attach_titles(views: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add ``title``; views of codes without a title drop."""
-    dim = titles.withColumnRenamed("media_code", "content_code")
+    """Add ``title_id``; views of codes without a title drop."""
+    ids = title_ids(titles)
+    dim = lookup_join(titles, ids, ["title"]).select(
+        F.col("media_code").alias("content_code"), "title_id")
     return lookup_join(views, dim, ["content_code"], "inner")
 
 
+def name_titles(df: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace ``title_id`` by the ``title`` text."""
+    return lookup_join(df, names, ["title_id"]).drop("title_id")
+
+
 def titled_views(log: DataFrame, redirects: DataFrame, meta: DataFrame,
                  as_of: dt.date | Sequence[dt.date], **window) -> DataFrame:
     """Qualify, resolve and title the views of the window(s)."""

@@ -47,10 +47,20 @@ def _demo(spark: SparkSession, source: str, cells: DataFrame) -> DataFrame:
     return A.attach_demographics(cells, scan_table(spark, source, "user_meta"))
 
 
+def _names(spark: SparkSession, source: str) -> DataFrame:
+    return V.title_names(scan_table(spark, source, "content_meta"))
+
+
+def _named(spark: SparkSession, source: str, df: DataFrame) -> DataFrame:
+    """``df`` with ``title`` in place of ``title_id``, in the same column position."""
+    cols = ["title" if c == "title_id" else c for c in df.columns if c != "as_of"]
+    return V.name_titles(df, _names(spark, source)).select(*cols)
+
+
 def qualified_views(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Each qualifying view with local time, canonical code and title."""
-    return _views(spark, source, as_of).select(
-        "local_date", "local_hour", "weekday", "user_no", "content_code", "title")
+    return _named(spark, source, _views(spark, source, as_of).select(
+        "local_date", "local_hour", "weekday", "user_no", "content_code", "title_id"))
 
 
 def canonical_content_codes(spark: SparkSession, source: str) -> DataFrame:
@@ -71,13 +81,13 @@ def title_metadata(spark: SparkSession, source: str) -> DataFrame:
 
 def title_viewers(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Unique viewers and view rows per title."""
-    return A.title_viewers(_cells(spark, source, as_of)).drop("as_of")
+    return _named(spark, source, A.title_viewers(_cells(spark, source, as_of)))
 
 
 def segment_viewers(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Unique viewers per title, gender and age group."""
     cells = _cells(spark, source, as_of)
-    return A.segment_viewers(_demo(spark, source, cells)).drop("as_of")
+    return _named(spark, source, A.segment_viewers(_demo(spark, source, cells)))
 
 
 def _shares(spark, source, as_of, floor=A.PIVOT_FLOOR):
@@ -89,35 +99,35 @@ def _shares(spark, source, as_of, floor=A.PIVOT_FLOOR):
 def demographic_shares(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE,
                        floor: int = A.PIVOT_FLOOR) -> DataFrame:
     """Twelve gender-by-age shares of titles above the pivot floor."""
-    return _shares(spark, source, as_of, floor).drop("as_of")
+    return _named(spark, source, _shares(spark, source, as_of, floor))
 
 
 def title_bands(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE,
                 floor: int = A.REPORT_FLOOR) -> DataFrame:
     """Size band and percentile reach of titles passing both floors."""
-    return A.title_bands(_shares(spark, source, as_of), floor).drop("as_of")
+    return _named(spark, source, A.title_bands(_shares(spark, source, as_of), floor))
 
 
 def hourly_viewers(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return A.hourly_viewers(_cells(spark, source, as_of)).drop("as_of")
+    return _named(spark, source, A.hourly_viewers(_cells(spark, source, as_of)))
 
 
 def hour_profile(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return A.hour_profile(A.hourly_viewers(_cells(spark, source, as_of))).drop("as_of")
+    return _named(spark, source, A.hour_profile(A.hourly_viewers(_cells(spark, source, as_of))))
 
 
 def weekday_viewers(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return A.weekday_viewers(_cells(spark, source, as_of)).drop("as_of")
+    return _named(spark, source, A.weekday_viewers(_cells(spark, source, as_of)))
 
 
 def weekday_profile(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return A.weekday_profile(A.weekday_viewers(_cells(spark, source, as_of))).drop("as_of")
+    return _named(spark, source, A.weekday_profile(A.weekday_viewers(_cells(spark, source, as_of))))
 
 
 def daily_title_viewers(spark: SparkSession, source: str,
                         as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Unique viewers and views per title and local date, for trend charts."""
-    return A.daily_viewers(_cells(spark, source, as_of)).drop("as_of")
+    return _named(spark, source, A.daily_viewers(_cells(spark, source, as_of)))
 
 
 def profile_rows(spark: SparkSession, source: str, as_of=REPORT_DATE, **floors) -> DataFrame:
@@ -180,7 +190,7 @@ def demographic_coverage(spark: SparkSession, source: str,
                          as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Per title, viewers without a user record, gender or age group."""
     cells = _cells(spark, source, as_of)
-    return A.demographic_coverage(_demo(spark, source, cells), A.title_viewers(cells)).drop("as_of")
+    return _named(spark, source, A.demographic_coverage(_demo(spark, source, cells), A.title_viewers(cells)))
 
 
 def genre_audience_shares(spark: SparkSession, source: str,
@@ -188,7 +198,8 @@ def genre_audience_shares(spark: SparkSession, source: str,
     """Gender-by-age shares of each genre's distinct viewers."""
     cells = _cells(spark, source, as_of)
     meta = A.title_metadata(scan_table(spark, source, "content_meta"))
-    return A.genre_audience_shares(cells, _demo(spark, source, cells), meta).drop("as_of")
+    return A.genre_audience_shares(cells, _demo(spark, source, cells), meta,
+                                   _names(spark, source)).drop("as_of")
 
 
 def cast_audience(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -203,14 +214,14 @@ def title_viewers_approx(spark: SparkSession, source: str, as_of: dt.date = REPO
     Sketches merge map-side, so only one small sketch per title and task is
     shuffled: no exact de-duplication pass.
     """
-    return _views(spark, source, as_of).groupBy("title").agg(
+    return _named(spark, source, _views(spark, source, as_of).groupBy("title_id").agg(
         F.approx_count_distinct("user_no", rsd).cast("double").alias("approx_uv"),
-        F.count(F.lit(1)).alias("views"))
+        F.count(F.lit(1)).alias("views")))
 
 
 def segment_viewers_approx(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE,
                            rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ viewer estimates per title, gender and age group."""
     demo = _demo(spark, source, _cells(spark, source, as_of))
-    return demo.groupBy("title", "gender", "age_group").agg(
-        F.approx_count_distinct("user_no", rsd).cast("double").alias("approx_uv"))
+    return _named(spark, source, demo.groupBy("title_id", "gender", "age_group").agg(
+        F.approx_count_distinct("user_no", rsd).cast("double").alias("approx_uv")))

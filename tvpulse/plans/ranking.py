@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from tvpulse.operators import audience as A
 from tvpulse.operators import changes as C
 from tvpulse.operators import ranking as K
+from tvpulse.operators import views as V
 from tvpulse.operators.joins import lookup_join
 from tvpulse.operators.records import fingerprint
 from tvpulse.plans.audience import REPORT_DATE, _cells, _demo
@@ -57,7 +58,8 @@ def segment_top_titles(spark: SparkSession, source: str, as_of: dt.date = REPORT
     """Top titles by unique viewers in each of the 21 segments."""
     cells = _cells(spark, source, as_of)
     meta = A.title_metadata(scan_table(spark, source, "content_meta"))
-    return K.segment_top_titles(_demo(spark, source, cells), meta, n).drop("as_of")
+    names = V.title_names(scan_table(spark, source, "content_meta"))
+    return K.segment_top_titles(_demo(spark, source, cells), meta, names, n).drop("as_of")
 
 
 def segment_leaderboard(spark: SparkSession, source: str, gender: str = "MF", age: str = "",

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tvpulse.operators.ordering import positions
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# The report has no nulls: every empty field reads back as ''.
+NO_NULL_MARKER = "\u0000"
 
 
 def _printed(df: DataFrame) -> DataFrame:
@@ -39,8 +41,9 @@ def export_report_csv(df: DataFrame, path: str) -> str:
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported report back as text, with ``position``: the 1-based
-    order of each row among the data lines."""
-    rows = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    order of each row among the data lines.  Empty fields read as ''."""
+    rows = (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+            .option("nullValue", NO_NULL_MARKER).csv(path))
     names = rows.columns
     rows = rows.withColumn("_id", F.monotonically_increasing_id())
     out = positions(rows, [F.col("_id")], name="position").drop("_id")

@@ -110,3 +110,4 @@ def scan_table(spark: SparkSession, source: str, name: str,
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(f"{source.rstrip('/')}/{name}.parquet")
     return df.select(*columns) if columns else df
+

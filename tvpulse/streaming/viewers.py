@@ -32,7 +32,7 @@ def start_title_viewers(log_stream: DataFrame, redirects: DataFrame, meta: DataF
                         as_of: dt.date, sink: str, checkpoint: str, trigger: dict | None = None):
     """Start the running (title, viewer) count; returns the StreamingQuery."""
     views = V.titled_views(log_stream, redirects, meta, as_of)
-    keyed = views.groupBy("title", "user_no").agg(F.count(F.lit(1)).alias("views"))
+    keyed = views.groupBy("title_id", "user_no").agg(F.count(F.lit(1)).alias("views"))
     return (keyed.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(_epoch_sink(sink))
@@ -44,11 +44,12 @@ def _latest(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     return updates.groupBy(*keys).agg(F.max("views").alias("views"))
 
 
-def read_title_viewers(spark: SparkSession, sink: str) -> DataFrame:
+def read_title_viewers(spark: SparkSession, sink: str, meta: DataFrame) -> DataFrame:
     """Per title: distinct non-null viewers and view rows so far."""
-    latest = _latest(spark, sink, ["title", "user_no"])
-    return latest.groupBy("title").agg(F.count("user_no").alias("total_uv"),
-                                       F.sum("views").alias("views"))
+    latest = _latest(spark, sink, ["title_id", "user_no"])
+    per_title = latest.groupBy("title_id").agg(F.count("user_no").alias("total_uv"),
+                                               F.sum("views").alias("views"))
+    return V.name_titles(per_title, V.title_names(meta)).select("title", "total_uv", "views")
 
 
 def start_daily_viewers(log_stream: DataFrame, redirects: DataFrame, meta: DataFrame,
@@ -67,14 +68,15 @@ def start_daily_viewers(log_stream: DataFrame, redirects: DataFrame, meta: DataF
     counted = views.where(F.datediff(landed, F.col("local_date")) <= lateness_days) \
         .withColumn("event_day", F.col("local_date").cast("timestamp"))
     keyed = (counted.withWatermark("event_day", f"{lateness_days + 2} days")
-             .groupBy("title", "event_day", "user_no").agg(F.count(F.lit(1)).alias("views")))
+             .groupBy("title_id", "event_day", "user_no").agg(F.count(F.lit(1)).alias("views")))
     return (keyed.writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint)
             .foreachBatch(_epoch_sink(sink))
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def read_daily_viewers(spark: SparkSession, sink: str) -> DataFrame:
-    latest = _latest(spark, sink, ["title", "event_day", "user_no"])
-    return latest.groupBy("title", F.to_date("event_day").alias("local_date")).agg(
+def read_daily_viewers(spark: SparkSession, sink: str, meta: DataFrame) -> DataFrame:
+    latest = _latest(spark, sink, ["title_id", "event_day", "user_no"])
+    per_day = latest.groupBy("title_id", F.to_date("event_day").alias("local_date")).agg(
         F.count("user_no").alias("uv"), F.sum("views").alias("views"))
+    return V.name_titles(per_day, V.title_names(meta)).select("title", "local_date", "uv", "views")
