@@ -4,8 +4,12 @@ import glob
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from tvpulse.operators.records import MissingColumnsError, encode_enums
+from tvpulse.sources.csv_files import read_checked_csv
+
 from tvpulse.sources.keyed_json import read_keyed_json, write_keyed_json
 from tvpulse.sources.report_csv import export_report_csv, read_report_csv, single_csv_file
 
@@ -38,3 +42,32 @@ def test_keyed_json_round_trip(spark, scratch):
 
 def test_missing_json_reads_empty(spark, scratch):
     assert read_keyed_json(spark, os.path.join(scratch, "absent")).count() == 0
+
+
+def test_read_checked_csv(spark, scratch):
+    path = os.path.join(scratch, "lineup")
+    os.makedirs(path)
+    # made-up line-up file for the test: BOM, padded header, quoted comma and line break
+    text = ('\ufeff Title ,STATUS,genre,poster_url\n'
+            '"A, the show",onair,drama,\n'
+            '\n'
+            '"B\nsecond line", soon ,,x\n'
+            ',,,\n'
+            'C,,comedy,y\n')
+    with open(os.path.join(path, "day1.csv"), "w", encoding="utf-8") as f:
+        f.write(text)
+    df = read_checked_csv(spark, path, ["title", "status", "genre", "poster_url"])
+    rows = [(r.line_no, r.title, r.status, r.genre) for r in df.orderBy("line_no").collect()]
+    assert rows == [(1, "A, the show", "onair", "drama"), (2, "B\nsecond line", " soon ", ""),
+                    (3, "C", "", "comedy")]
+    with pytest.raises(MissingColumnsError, match="episodes"):
+        read_checked_csv(spark, path, ["title", "episodes"])
+
+
+def test_encode_enums(spark):
+    df = spark.createDataFrame([("onair",), ("SOON",), ("ended",)], "status string")
+    enc, bad = encode_enums(df, "status", ["onair", "soon"], ignore_case=True, out="case_id")
+    assert sorted((r.status, r.case_id) for r in enc.collect()) == [("SOON", 2), ("onair", 1)]
+    assert [r.status for r in bad.collect()] == ["ended"]
+    enc, bad = encode_enums(df, "status", ["onair", "soon"])
+    assert sorted(r.status for r in bad.collect()) == ["SOON", "ended"]

@@ -231,7 +231,8 @@ def report_order() -> list[Column]:
 
 def audience_profile(views: DataFrame, users: DataFrame, meta: DataFrame,
                      pivot_floor: int = PIVOT_FLOOR, report_floor: int = REPORT_FLOOR,
-                     bands: list[tuple[str, int]] = SIZE_BANDS) -> DataFrame:
+                     bands: list[tuple[str, int]] = SIZE_BANDS,
+                     names: DataFrame | None = None) -> DataFrame:
     """The full report from titled views (see ``views.titled_views``)."""
     cells = viewing_cells(views)
     totals = title_viewers(cells)
@@ -240,7 +241,8 @@ def audience_profile(views: DataFrame, users: DataFrame, meta: DataFrame,
     ranked = title_bands(shares, report_floor, bands)
     return assemble_profile(shares, ranked, title_metadata(meta),
                             hour_profile(hourly_viewers(cells)),
-                            weekday_profile(weekday_viewers(cells)), title_names(meta))
+                            weekday_profile(weekday_viewers(cells)),
+                            names if names is not None else title_names(meta))
 
 
 def order_by_audience(profile: DataFrame) -> DataFrame:
@@ -294,11 +296,12 @@ def cast_titles(meta: DataFrame) -> DataFrame:
         .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct()
 
 
-def cast_audience(cells: DataFrame, meta: DataFrame) -> DataFrame:
+def cast_audience(cells: DataFrame, meta: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Per cast name: titles listing it and distinct viewers across them."""
-    names = cast_titles(meta)
-    per_name = names.groupBy("name").agg(F.count(F.lit(1)).alias("titles"))
-    by_id = lookup_join(names, title_names(meta), ["title"]).select("name", "title_id")
+    cast = cast_titles(meta)
+    per_name = cast.groupBy("name").agg(F.count(F.lit(1)).alias("titles"))
+    ids = names if names is not None else title_names(meta)
+    by_id = lookup_join(cast, ids, ["title"]).select("name", "title_id")
     viewers = cells.select("title_id", "user_no").distinct()
     reach = lookup_join(viewers, by_id, ["title_id"]).groupBy("name").agg(
         F.count_distinct("user_no").alias("uv"))

@@ -195,3 +195,25 @@ def fingerprint(fields: Sequence[str]) -> Column:
 def fingerprint_rows(records: DataFrame, fields: Sequence[str] = FIELD_NAMES,
                      name: str = "fingerprint") -> DataFrame:
     return records.withColumn(name, fingerprint(fields))
+
+
+def encode_enums(df: DataFrame, col: str, cases: Sequence[str], ignore_case: bool = False,
+                 out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replace labels in ``col`` by their 1-based case ids.
+
+    Returns (encoded rows, rows whose label is not a case).  A sync fails
+    on any violation, so callers check the second frame before writing.
+    Case matching ignores letter case when ``ignore_case`` is set.
+    """
+    spark = df.sparkSession
+    table = spark.createDataFrame([(c, i) for i, c in enumerate(cases, start=1)],
+                                  "_label string, _case_id int")
+    key = F.lower(F.col(col)) if ignore_case else F.col(col)
+    if ignore_case:
+        table = table.withColumn("_label", F.lower(F.col("_label")))
+    keyed = df.withColumn("_label", key)
+    from tvpulse.operators.joins import lookup_join
+    encoded = lookup_join(keyed, table, ["_label"], "inner") \
+        .withColumn(out or col, F.col("_case_id")).drop("_label", "_case_id")
+    violations = lookup_join(keyed, table.select("_label"), ["_label"], "left_anti").drop("_label")
+    return encoded, violations

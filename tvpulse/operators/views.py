@@ -116,9 +116,12 @@ def title_names(meta: DataFrame) -> DataFrame:
     return title_ids(content_titles(meta))
 
 
-def attach_titles(views: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add ``title_id``; views of codes without a title drop."""
-    ids = title_ids(titles)
+def attach_titles(views: DataFrame, titles: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Add ``title_id``; views of codes without a title drop.
+
+    ``names`` is the (title_id, title) table of ``titles`` if already built.
+    """
+    ids = names if names is not None else title_ids(titles)
     dim = lookup_join(titles, ids, ["title"]).select(
         F.col("media_code").alias("content_code"), "title_id")
     return lookup_join(views, dim, ["content_code"], "inner")
@@ -130,10 +133,11 @@ def name_titles(df: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def titled_views(log: DataFrame, redirects: DataFrame, meta: DataFrame,
-                 as_of: dt.date | Sequence[dt.date], **window) -> DataFrame:
+                 as_of: dt.date | Sequence[dt.date], names: DataFrame | None = None,
+                 **window) -> DataFrame:
     """Qualify, resolve and title the views of the window(s)."""
     views = qualify_views(log, as_of, **window)
-    return attach_titles(resolve_content_ids(views, redirects), content_titles(meta))
+    return attach_titles(resolve_content_ids(views, redirects), content_titles(meta), names)
 
 
 def canonical_content_codes(log: DataFrame, redirects: DataFrame,

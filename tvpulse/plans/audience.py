@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tvpulse.operators import audience as A
 from tvpulse.operators import views as V
 from tvpulse.operators.ordering import positions
-from tvpulse.session import work_dir
+from tvpulse.session import cut_lineage, work_dir
 from tvpulse.sources.report_csv import export_report_csv, read_report_csv
 from tvpulse.sources.tables import scan_table
 
@@ -28,45 +28,64 @@ LOG_COLUMNS = ["utc_time", "user_no", "media_type", "media_code", "related_media
                "log_type_cnt"]
 
 
-def _inputs(spark: SparkSession, source: str):
-    log = scan_table(spark, source, "watch_log", LOG_COLUMNS)
-    return (log, scan_table(spark, source, "media_redirects"),
-            scan_table(spark, source, "user_meta"), scan_table(spark, source, "content_meta"))
+class AudienceJob:
+    """The inputs of one audience job, read once per call.
 
+    The title-id table is built on first use and checkpointed to the shared
+    folder, so every step of the job (joining views to titles, naming the
+    output) reads the same small materialised table.
+    """
 
-def _views(spark: SparkSession, source: str, as_of=REPORT_DATE) -> DataFrame:
-    log, redirects, _, meta = _inputs(spark, source)
-    return V.titled_views(log, redirects, meta, as_of)
-
+    def __init__(self, spark: SparkSession, source: str):
+        self.spark = spark
+        self.source = source
+        self.log = scan_table(spark, source, "watch_log", LOG_COLUMNS)
+        self.redirects = scan_table(spark, source, "media_redirects")
+        self.users = scan_table(spark, source, "user_meta")
+        self.meta = scan_table(spark, source, "content_meta")
+        self._names: DataFrame | None = None
 
-def _cells(spark: SparkSession, source: str, as_of=REPORT_DATE) -> DataFrame:
-    return A.viewing_cells(_views(spark, source, as_of))
+    @property
+    def names(self) -> DataFrame:
+        if self._names is None:
+            self._names = cut_lineage(V.title_names(self.meta))
+        return self._names
 
+    def views(self, as_of=REPORT_DATE) -> DataFrame:
+        return V.titled_views(self.log, self.redirects, self.meta, as_of, names=self.names)
 
-def _demo(spark: SparkSession, source: str, cells: DataFrame) -> DataFrame:
-    return A.attach_demographics(cells, scan_table(spark, source, "user_meta"))
+    def cells(self, as_of=REPORT_DATE) -> DataFrame:
+        return A.viewing_cells(self.views(as_of))
 
+    def demo(self, cells: DataFrame) -> DataFrame:
+        return A.attach_demographics(cells, self.users)
 
-def _names(spark: SparkSession, source: str) -> DataFrame:
-    return V.title_names(scan_table(spark, source, "content_meta"))
+    def named(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``title`` in place of ``title_id`` (same position), without as_of."""
+        cols = ["title" if c == "title_id" else c for c in df.columns if c != "as_of"]
+        return V.name_titles(df, self.names).select(*cols)
 
+    def shares(self, as_of=REPORT_DATE, floor=A.PIVOT_FLOOR) -> DataFrame:
+        cells = self.cells(as_of)
+        return A.demographic_shares(A.segment_viewers(self.demo(cells)),
+                                    A.title_viewers(cells), floor)
 
-def _named(spark: SparkSession, source: str, df: DataFrame) -> DataFrame:
-    """``df`` with ``title`` in place of ``title_id``, in the same column position."""
-    cols = ["title" if c == "title_id" else c for c in df.columns if c != "as_of"]
-    return V.name_titles(df, _names(spark, source)).select(*cols)
+    def profile_rows(self, as_of=REPORT_DATE, **floors) -> DataFrame:
+        return A.audience_profile(self.views(as_of), self.users, self.meta,
+                                  names=self.names, **floors)
 
 
 def qualified_views(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Each qualifying view with local time, canonical code and title."""
-    return _named(spark, source, _views(spark, source, as_of).select(
+    job = AudienceJob(spark, source)
+    return job.named(job.views(as_of).select(
         "local_date", "local_hour", "weekday", "user_no", "content_code", "title_id"))
 
 
 def canonical_content_codes(spark: SparkSession, source: str) -> DataFrame:
     """Each logged code triple with the code it resolves to."""
-    log, redirects, _, _ = _inputs(spark, source)
-    return V.canonical_content_codes(log, redirects)
+    job = AudienceJob(spark, source)
+    return V.canonical_content_codes(job.log, job.redirects)
 
 
 def content_titles(spark: SparkSession, source: str) -> DataFrame:
@@ -81,60 +100,60 @@ def title_metadata(spark: SparkSession, source: str) -> DataFrame:
 
 def title_viewers(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Unique viewers and view rows per title."""
-    return _named(spark, source, A.title_viewers(_cells(spark, source, as_of)))
+    job = AudienceJob(spark, source)
+    return job.named(A.title_viewers(job.cells(as_of)))
 
 
 def segment_viewers(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Unique viewers per title, gender and age group."""
-    cells = _cells(spark, source, as_of)
-    return _named(spark, source, A.segment_viewers(_demo(spark, source, cells)))
-
-
-def _shares(spark, source, as_of, floor=A.PIVOT_FLOOR):
-    cells = _cells(spark, source, as_of)
-    totals = A.title_viewers(cells)
-    return A.demographic_shares(A.segment_viewers(_demo(spark, source, cells)), totals, floor)
+    job = AudienceJob(spark, source)
+    return job.named(A.segment_viewers(job.demo(job.cells(as_of))))
 
 
 def demographic_shares(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE,
                        floor: int = A.PIVOT_FLOOR) -> DataFrame:
     """Twelve gender-by-age shares of titles above the pivot floor."""
-    return _named(spark, source, _shares(spark, source, as_of, floor))
+    job = AudienceJob(spark, source)
+    return job.named(job.shares(as_of, floor))
 
 
 def title_bands(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE,
                 floor: int = A.REPORT_FLOOR) -> DataFrame:
     """Size band and percentile reach of titles passing both floors."""
-    return _named(spark, source, A.title_bands(_shares(spark, source, as_of), floor))
+    job = AudienceJob(spark, source)
+    return job.named(A.title_bands(job.shares(as_of), floor))
 
 
 def hourly_viewers(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return _named(spark, source, A.hourly_viewers(_cells(spark, source, as_of)))
+    job = AudienceJob(spark, source)
+    return job.named(A.hourly_viewers(job.cells(as_of)))
 
 
 def hour_profile(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return _named(spark, source, A.hour_profile(A.hourly_viewers(_cells(spark, source, as_of))))
+    job = AudienceJob(spark, source)
+    return job.named(A.hour_profile(A.hourly_viewers(job.cells(as_of))))
 
 
 def weekday_viewers(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return _named(spark, source, A.weekday_viewers(_cells(spark, source, as_of)))
+    job = AudienceJob(spark, source)
+    return job.named(A.weekday_viewers(job.cells(as_of)))
 
 
 def weekday_profile(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
-    return _named(spark, source, A.weekday_profile(A.weekday_viewers(_cells(spark, source, as_of))))
+    job = AudienceJob(spark, source)
+    return job.named(A.weekday_profile(A.weekday_viewers(job.cells(as_of))))
 
 
 def daily_title_viewers(spark: SparkSession, source: str,
                         as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Unique viewers and views per title and local date, for trend charts."""
-    return _named(spark, source, A.daily_viewers(_cells(spark, source, as_of)))
+    job = AudienceJob(spark, source)
+    return job.named(A.daily_viewers(job.cells(as_of)))
 
 
 def profile_rows(spark: SparkSession, source: str, as_of=REPORT_DATE, **floors) -> DataFrame:
     """Report rows with ``as_of`` and ``total_uv``, not yet ordered."""
-    log, redirects, users, meta = _inputs(spark, source)
-    views = V.titled_views(log, redirects, meta, as_of)
-    return A.audience_profile(views, users, meta, **floors)
+    return AudienceJob(spark, source).profile_rows(as_of, **floors)
 
 
 def audience_profile(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE,
@@ -182,29 +201,31 @@ def profile_history(spark: SparkSession, source: str, as_of: dt.date = REPORT_DA
 
 def untitled_views(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Qualifying views lost for want of a title, per content code."""
-    log, redirects, _, meta = _inputs(spark, source)
-    return V.untitled_views(log, redirects, meta, as_of)
+    job = AudienceJob(spark, source)
+    return V.untitled_views(job.log, job.redirects, job.meta, as_of)
 
 
 def demographic_coverage(spark: SparkSession, source: str,
                          as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Per title, viewers without a user record, gender or age group."""
-    cells = _cells(spark, source, as_of)
-    return _named(spark, source, A.demographic_coverage(_demo(spark, source, cells), A.title_viewers(cells)))
+    job = AudienceJob(spark, source)
+    cells = job.cells(as_of)
+    return job.named(A.demographic_coverage(job.demo(cells), A.title_viewers(cells)))
 
 
 def genre_audience_shares(spark: SparkSession, source: str,
                           as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Gender-by-age shares of each genre's distinct viewers."""
-    cells = _cells(spark, source, as_of)
-    meta = A.title_metadata(scan_table(spark, source, "content_meta"))
-    return A.genre_audience_shares(cells, _demo(spark, source, cells), meta,
-                                   _names(spark, source)).drop("as_of")
+    job = AudienceJob(spark, source)
+    cells = job.cells(as_of)
+    return A.genre_audience_shares(cells, job.demo(cells), A.title_metadata(job.meta),
+                                   job.names).drop("as_of")
 
 
 def cast_audience(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Per cast member, titles listing them and distinct viewers across them."""
-    return A.cast_audience(_cells(spark, source, as_of), scan_table(spark, source, "content_meta"))
+    job = AudienceJob(spark, source)
+    return A.cast_audience(job.cells(as_of), job.meta, job.names)
 
 
 def title_viewers_approx(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE,
@@ -214,7 +235,8 @@ def title_viewers_approx(spark: SparkSession, source: str, as_of: dt.date = REPO
     Sketches merge map-side, so only one small sketch per title and task is
     shuffled: no exact de-duplication pass.
     """
-    return _named(spark, source, _views(spark, source, as_of).groupBy("title_id").agg(
+    job = AudienceJob(spark, source)
+    return job.named(job.views(as_of).groupBy("title_id").agg(
         F.approx_count_distinct("user_no", rsd).cast("double").alias("approx_uv"),
         F.count(F.lit(1)).alias("views")))
 
@@ -222,6 +244,7 @@ def title_viewers_approx(spark: SparkSession, source: str, as_of: dt.date = REPO
 def segment_viewers_approx(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE,
                            rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ viewer estimates per title, gender and age group."""
-    demo = _demo(spark, source, _cells(spark, source, as_of))
-    return _named(spark, source, demo.groupBy("title_id", "gender", "age_group").agg(
+    job = AudienceJob(spark, source)
+    demo = job.demo(job.cells(as_of))
+    return job.named(demo.groupBy("title_id", "gender", "age_group").agg(
         F.approx_count_distinct("user_no", rsd).cast("double").alias("approx_uv")))

@@ -11,12 +11,11 @@ from pyspark.sql import types as T
 from tvpulse.operators import audience as A
 from tvpulse.operators import changes as C
 from tvpulse.operators import ranking as K
-from tvpulse.operators import views as V
 from tvpulse.operators.joins import lookup_join
 from tvpulse.operators.records import fingerprint
-from tvpulse.plans.audience import REPORT_DATE, _cells, _demo
+from tvpulse.plans.audience import REPORT_DATE, AudienceJob
 from tvpulse.plans.sync import SyncSpec, replay
-from tvpulse.session import work_dir
+from tvpulse.session import cut_lineage, work_dir
 from tvpulse.sources.batches import assign_batches
 from tvpulse.sources.tables import scan_table
 from tvpulse.sources.versioned import VersionedTable
@@ -43,23 +42,24 @@ def _uploads(spark, source):
 def _records(spark, source):
     ranks = _uploads(spark, source)
     recs = K.build_ranking_records(ranks)
-    return ranks, recs.withColumn("fingerprint", fingerprint(FIELDS))
+    return ranks, cut_lineage(recs.withColumn("fingerprint", fingerprint(FIELDS)))
 
 
 def _accepted(spark, source):
+    """(validation per upload, records of valid uploads), each materialised once."""
     ranks, recs = _records(spark, source)
-    validation = K.validate_uploads(ranks, recs)
-    valid = recs.join(validation.where(F.col("valid")).select(FILE), FILE, "left_semi")
+    validation = cut_lineage(K.validate_uploads(ranks, recs))
+    valid = cut_lineage(lookup_join(recs, validation.where(F.col("valid")).select(FILE),
+                                    [FILE], "left_semi"))
     return validation, valid
 
 
 def segment_top_titles(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE,
                        n: int = K.TOP_N) -> DataFrame:
     """Top titles by unique viewers in each of the 21 segments."""
-    cells = _cells(spark, source, as_of)
-    meta = A.title_metadata(scan_table(spark, source, "content_meta"))
-    names = V.title_names(scan_table(spark, source, "content_meta"))
-    return K.segment_top_titles(_demo(spark, source, cells), meta, names, n).drop("as_of")
+    job = AudienceJob(spark, source)
+    demo = job.demo(job.cells(as_of))
+    return K.segment_top_titles(demo, A.title_metadata(job.meta), job.names, n).drop("as_of")
 
 
 def segment_leaderboard(spark: SparkSession, source: str, gender: str = "MF", age: str = "",
@@ -92,9 +92,7 @@ def ranking_enum_violations(spark: SparkSession, source: str) -> DataFrame:
 
 def ranking_sync_runs(spark: SparkSession, source: str, force: bool = False) -> DataFrame:
     """One summary row per rank upload of a replay from an empty collection."""
-    ranks, recs = _records(spark, source)
-    validation = K.validate_uploads(ranks, recs).withColumnRenamed("kept", "kept")
-    valid = recs.join(validation.where(F.col("valid")).select(FILE), FILE, "left_semi")
+    validation, valid = _accepted(spark, source)
     empty = spark.createDataFrame([], COLLECTION_SCHEMA)
     return C.runs_summary(validation, valid, empty, force).select(
         FILE, "valid", "total", "changed", "removed", "inserted", "updated", "deleted", "noop")
