@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tvpulse.operators import audience as A
 from tvpulse.operators import views as V
 from tvpulse.operators.ordering import positions
-from tvpulse.session import cut_lineage, work_dir
+from tvpulse.session import materialize, work_dir
 from tvpulse.sources.report_csv import export_report_csv, read_report_csv
 from tvpulse.sources.tables import scan_table
 
@@ -31,7 +31,7 @@ LOG_COLUMNS = ["utc_time", "user_no", "media_type", "media_code", "related_media
 class AudienceJob:
     """The inputs of one audience job, read once per call.
 
-    The title-id table is built on first use and checkpointed to the shared
+    The title-id table is built on first use and written to the shared
     folder, so every step of the job (joining views to titles, naming the
     output) reads the same small materialised table.
     """
@@ -48,7 +48,7 @@ class AudienceJob:
     @property
     def names(self) -> DataFrame:
         if self._names is None:
-            self._names = cut_lineage(V.title_names(self.meta))
+            self._names = materialize(V.title_names(self.meta), "title-ids")
         return self._names
 
     def views(self, as_of=REPORT_DATE) -> DataFrame:

@@ -18,7 +18,7 @@ from tvpulse.operators import changes as C
 from tvpulse.operators import records as R
 from tvpulse.operators.joins import lookup_join
 from tvpulse.plans.sync import SyncSpec, replay
-from tvpulse.session import cut_lineage, work_dir
+from tvpulse.session import materialize, work_dir
 from tvpulse.sources.tables import scan_table
 from tvpulse.sources.versioned import SyncState, VersionedTable
 
@@ -105,10 +105,10 @@ def catalog_schema_evolution(spark: SparkSession, source: str) -> DataFrame:
 def _valid_fingerprints(spark, source):
     """(validation per file, fingerprinted records of valid files), each materialised once."""
     rows, settings = _lineup(spark, source)
-    recs = cut_lineage(R.fingerprint_rows(R.build_catalog_records(rows, settings)))
-    validation = cut_lineage(R.validate_snapshots(rows, recs))
+    recs = materialize(R.fingerprint_rows(R.build_catalog_records(rows, settings)), "lineup-records")
+    validation = materialize(R.validate_snapshots(rows, recs), "lineup-validation")
     valid = validation.where(F.col("valid")).select(FILE)
-    fps = cut_lineage(lookup_join(recs, valid, [FILE], "left_semi"))
+    fps = lookup_join(recs, valid, [FILE], "left_semi")
     return validation, fps
 
 

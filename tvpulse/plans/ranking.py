@@ -15,7 +15,7 @@ from tvpulse.operators.joins import lookup_join
 from tvpulse.operators.records import fingerprint
 from tvpulse.plans.audience import REPORT_DATE, AudienceJob
 from tvpulse.plans.sync import SyncSpec, replay
-from tvpulse.session import cut_lineage, work_dir
+from tvpulse.session import materialize, work_dir
 from tvpulse.sources.batches import assign_batches
 from tvpulse.sources.tables import scan_table
 from tvpulse.sources.versioned import VersionedTable
@@ -42,15 +42,14 @@ def _uploads(spark, source):
 def _records(spark, source):
     ranks = _uploads(spark, source)
     recs = K.build_ranking_records(ranks)
-    return ranks, cut_lineage(recs.withColumn("fingerprint", fingerprint(FIELDS)))
+    return ranks, materialize(recs.withColumn("fingerprint", fingerprint(FIELDS)), "rank-records")
 
 
 def _accepted(spark, source):
     """(validation per upload, records of valid uploads), each materialised once."""
     ranks, recs = _records(spark, source)
-    validation = cut_lineage(K.validate_uploads(ranks, recs))
-    valid = cut_lineage(lookup_join(recs, validation.where(F.col("valid")).select(FILE),
-                                    [FILE], "left_semi"))
+    validation = materialize(K.validate_uploads(ranks, recs), "rank-validation")
+    valid = lookup_join(recs, validation.where(F.col("valid")).select(FILE), [FILE], "left_semi")
     return validation, valid
 
 

@@ -48,3 +48,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     _checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new shared work folder and read it back.
+
+    Like a checkpoint this cuts lineage and survives executor loss, and the
+    read-back plan is a plain file scan: it carries none of the derived
+    constraints of the plan that built the rows, which keeps later plans
+    over wide, expression-heavy records small.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
