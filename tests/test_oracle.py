@@ -8,6 +8,7 @@ from tests.oracle import assert_same, duck
 from tvpulse.plans import audience as A
 from tvpulse.plans import audience_sql as S
 from tvpulse.plans import cast, catalog, quality, ranking
+from tvpulse.plans import catalog_sql as CS
 from tvpulse.plans import quality_sql as Q
 
 CASES = {
@@ -40,6 +41,14 @@ CASES = {
     "image_cache_coverage": (cast.image_cache_coverage, Q.IMAGE_CACHE_COVERAGE_SQL),
     "rank_segment_count": (ranking.rank_segment_count, Q.RANK_SEGMENT_COUNT_SQL),
     "snapshot_updated_at": (catalog.snapshot_updated_at, Q.SNAPSHOT_UPDATED_AT_SQL),
+    "lineup_slugs": (catalog.lineup_slugs, CS.LINEUP_SLUGS_SQL),
+    "premiere_dates": (catalog.premiere_dates, CS.PREMIERE_DATES_SQL),
+    "poster_allowlist": (catalog.poster_allowlist, CS.POSTER_ALLOWLIST_SQL),
+    "catalog_enum_violations": (catalog.catalog_enum_violations, CS.CATALOG_ENUM_VIOLATIONS_SQL),
+    "lineup_snapshot_validation": (catalog.lineup_snapshot_validation,
+                                   CS.LINEUP_SNAPSHOT_VALIDATION_SQL),
+    "ranking_records": (ranking.ranking_records, CS.RANKING_RECORDS_SQL),
+    "rank_upload_validation": (ranking.rank_upload_validation, CS.RANK_UPLOAD_VALIDATION_SQL),
 }
 
 
