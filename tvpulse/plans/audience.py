@@ -125,21 +125,25 @@ def title_bands(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE,
 
 
 def hourly_viewers(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Unique viewers per title and local hour of day."""
     job = AudienceJob(spark, source)
     return job.named(A.hourly_viewers(job.cells(as_of)))
 
 
 def hour_profile(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Each title's 24 hour-of-day shares as one '|'-joined text, hour 0 first."""
     job = AudienceJob(spark, source)
     return job.named(A.hour_profile(A.hourly_viewers(job.cells(as_of))))
 
 
 def weekday_viewers(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Unique viewers per title and ISO weekday of the local date."""
     job = AudienceJob(spark, source)
     return job.named(A.weekday_viewers(job.cells(as_of)))
 
 
 def weekday_profile(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Each title's seven weekday shares as one '|'-joined text, Monday first."""
     job = AudienceJob(spark, source)
     return job.named(A.weekday_profile(A.weekday_viewers(job.cells(as_of))))
 

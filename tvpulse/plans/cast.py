@@ -42,6 +42,7 @@ def person_image_lookup(spark: SparkSession, source: str, prefix: str = E.IMAGE_
 
 
 def image_cache_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """Resolved, unresolved and total entries of the image cache."""
     return E.cache_coverage(scan_table(spark, source, "image_cache"))
 
 

@@ -64,27 +64,32 @@ def lineup_snapshot_validation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def lineup_slugs(spark: SparkSession, source: str) -> DataFrame:
+    """The stable key of each kept line-up line, and whether it is a code or a title slug."""
     rows, _ = _lineup(spark, source)
     return R.assign_stable_keys(R.kept_lines(rows)).select(FILE, "line_no", "slug", "kind")
 
 
 def premiere_dates(spark: SparkSession, source: str) -> DataFrame:
+    """Each kept line's premiere text split into a real date and a month label."""
     rows, _ = _lineup(spark, source)
     return R.normalize_release_dates(R.kept_lines(rows)).select(
         FILE, "line_no", "premiere", "premiere_month")
 
 
 def poster_allowlist(spark: SparkSession, source: str) -> DataFrame:
+    """Each line's poster URL if it is http(s) on an allowed host, else null."""
     rows, _ = _lineup(spark, source)
     return R.allowlist_urls(rows).select(FILE, "line_no", "poster")
 
 
 def snapshot_updated_at(spark: SparkSession, source: str) -> DataFrame:
+    """The data stamp of each line-up file, from the settings file beside it."""
     rows, settings = _lineup(spark, source)
     return R.snapshot_stamps(rows, settings)
 
 
 def catalog_enum_violations(spark: SparkSession, source: str) -> DataFrame:
+    """Kept lines whose normalised status is not a collection case."""
     return R.enum_violations(all_records(spark, source))
 
 
@@ -99,6 +104,7 @@ def schema_after_evolution(target: DataFrame) -> DataFrame:
 
 
 def catalog_schema_evolution(spark: SparkSession, source: str) -> DataFrame:
+    """The collection's fields after the schema step: kept or added."""
     return schema_after_evolution(scan_table(spark, source, "catalog_items"))
 
 

@@ -71,20 +71,24 @@ def segment_leaderboard(spark: SparkSession, source: str, gender: str = "MF", ag
 
 def ranking_records(spark: SparkSession, source: str,
                     snapshot_at: dt.datetime = DEFAULT_UPLOAD) -> DataFrame:
+    """Keyed records of one rank upload: slot slug, labels, integer rank, genre."""
     ranks = _uploads(spark, source).where(F.col(FILE) == F.lit(snapshot_at).cast("timestamp"))
     return K.build_ranking_records(ranks).drop(FILE)
 
 
 def rank_upload_validation(spark: SparkSession, source: str) -> DataFrame:
+    """Per rank upload, whether it may be synced and why not."""
     ranks, recs = _records(spark, source)
     return K.validate_uploads(ranks, recs)
 
 
 def rank_segment_count(spark: SparkSession, source: str) -> DataFrame:
+    """Distinct gender x age segments and rows of each rank upload."""
     return K.count_segments(_uploads(spark, source))
 
 
 def ranking_enum_violations(spark: SparkSession, source: str) -> DataFrame:
+    """Ranking records whose gender or age label is not an option case."""
     _, recs = _records(spark, source)
     return K.label_violations(recs)
 
@@ -121,6 +125,7 @@ def ranking_changed_slots(spark: SparkSession, source: str) -> DataFrame:
 
 
 def title_rank_movement(spark: SparkSession, source: str) -> DataFrame:
+    """How each title moved within each segment between accepted uploads."""
     validation, valid = _accepted(spark, source)
     return K.rank_movement(valid, C.accepted_runs(validation))
 
