@@ -138,3 +138,32 @@ def test_removed_keys_and_changes(spark):
     assert {r.slug: r.change for r in C.detect_changes(recs, state).collect()} == {"b": "changed"}
     assert [r.slug for r in C.removed_keys(state, recs).collect()] == ["c"]
     assert len(C.detect_changes(recs, state, force=True).collect()) == 2
+
+
+def _json_sink(folder):
+    def send(kind, rows):
+        import json
+        import uuid
+        with open(os.path.join(folder, f"{kind}-{uuid.uuid4().hex}.json"), "w") as f:
+            json.dump([r["slug"] for r in rows], f)
+    return send
+
+
+def test_ranking_sync_sends_every_write_once_in_bounded_batches(spark, data_dir, scratch):
+    import glob
+    import json
+
+    from tvpulse.plans import ranking
+
+    source = os.path.join(data_dir, "sf0.01")
+    outbox = os.path.join(scratch, "outbox")
+    os.makedirs(outbox)
+    log = ranking.sync_ranking(spark, source, f"{scratch}/c", f"{scratch}/s", sink=_json_sink(outbox))
+    batches = {k: [json.load(open(f)) for f in glob.glob(os.path.join(outbox, f"{k}-*.json"))]
+               for k in ("upsert", "delete")}
+    assert all(len(b) <= 200 for bs in batches.values() for b in bs)
+    assert sum(len(b) for b in batches["upsert"]) == sum(r["changed"] for r in log)
+    assert sum(len(b) for b in batches["delete"]) == sum(r["deleted"] for r in log)
+    final = VersionedTable(spark, f"{scratch}/c").read()
+    last_valid = [r for r in log if r["valid"]][-1]
+    assert final.count() == last_valid["total"]
