@@ -2,8 +2,9 @@
 
 The split pattern looks ahead but never back, so two scans of a text that
 both start a piece at the same place agree from there on.  A long text is cut
-into chunks that overlap; each chunk is scanned in its own task, and
-neighbours are joined at the first piece both of them start inside the overlap.
+into chunks that overlap; the chunks are spread over tasks, split into pieces
+and encoded there, and neighbours are joined at the first piece that both of
+them start inside the overlap.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 1 << 15
 OVERLAP = 1 << 10
 CACHED = 1 << 18
+BREAK = regex.compile(r"\S(?=\s)")
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -65,46 +67,121 @@ def _codec(rank_lines: bytes) -> Codec:
     return Codec({base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
-def starts(codec: Codec, chunk: str) -> np.ndarray:
-    """Where the pieces of a chunk start."""
-    return np.array([m.start() for m in codec.split.finditer(chunk)], dtype=np.int32)
+def cut(text: str) -> Iterator[tuple[int, str, int]]:
+    """Overlapping chunks: number, body, and how far into it the previous chunk reaches.
+
+    No piece holds white space after another character, so a chunk that ends
+    at such a place shares at least that piece start with the next chunk.
+    """
+    reached = 0
+    for number, start in enumerate(range(0, max(len(text), 1), CHUNK)):
+        found = BREAK.search(text, start + CHUNK + OVERLAP)
+        end = found.end() if found else len(text)
+        yield number, text[start:end + 1], max(reached - start, 0)
+        if not found:
+            return
+        reached = end
+
+
+def encode_chunk(codec: Codec, body: str, reached: int) -> tuple[bytes, bytes, bytes]:
+    """Ids of a chunk, and the piece starts it shares with the previous and the next one.
+
+    A shared start is a pair: characters from the later chunk's start, and ids before it.
+    """
+    pieces = codec.split.findall(body)
+    ids = [codec.pieces([p]) for p in pieces]
+    ends = np.cumsum([[0, 0], *([len(p), len(i) // 4] for p, i in zip(pieces, ids))], axis=0)[:-1]
+    head = ends[ends[:, 0] <= reached]
+    tail = ends[ends[:, 0] >= CHUNK] - [CHUNK, 0]
+    return b"".join(ids), head.astype("<i8").tobytes(), tail.astype("<i8").tobytes()
+
+
+def stitch(chunks: list[dict]) -> bytes:
+    """Ids of a text from its chunks in order."""
+    out, start, first = [], 0, 0
+    for here, after in zip(chunks, [*chunks[1:], None]):
+        if after is None:
+            out.append(here["ids"][4 * first:])
+            break
+        tail = np.frombuffer(here["tail"], "<i8").reshape(-1, 2)
+        head = np.frombuffer(after["head"], "<i8").reshape(-1, 2)
+        tail = tail[tail[:, 0] >= start - CHUNK]
+        _, a, b = np.intersect1d(tail[:, 0], head[:, 0], return_indices=True)
+        out.append(here["ids"][4 * first:4 * int(tail[a[0], 1])])
+        start, first = head[b[0]].tolist()
+    return b"".join(out)
 
 
 def _encode_long(texts: DataFrame, rank_lines: bytes) -> DataFrame:
-    """(text_key, ids) of distinct texts of more than ``CHUNK`` characters."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(digest, ids) of distinct texts of more than ``CHUNK`` characters."""
+    def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text in zip(batch.column(0), batch.column(1)):
-                whole = text.as_py()
-                at = range(0, len(whole), CHUNK)
-                yield pa.RecordBatch.from_pydict({
-                    "text_key": [key.as_py()] * len(at), "chunk": list(range(len(at))),
-                    "body": [whole[a:a + CHUNK + OVERLAP] for a in at]})
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for digest, text in zip(batch.column(0), batch.column(1)):
+                for number, body, reached in cut(text.as_py()):
+                    yield pa.RecordBatch.from_pydict({
+                        "digest": [digest.as_py()], "chunk": pa.array([number], pa.int32()), "body": [body],
+                        "reached": pa.array([reached], pa.int32())})
+
+    def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_lines)
         for batch in batches:
-            found = [starts(codec, body.as_py()) for body in batch.column("body")]
-            yield pa.RecordBatch.from_pydict({
-                "text_key": batch.column("text_key"), "chunk": batch.column("chunk"), "body": batch.column("body"),
-                "head": [s[s < OVERLAP] for s in found], "tail": [s[s >= CHUNK] - CHUNK for s in found]})
+            found = [encode_chunk(codec, body.as_py(), reached.as_py())
+                     for body, reached in zip(batch.column("body"), batch.column("reached"))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("digest"), batch.column("chunk"), *(pa.array(c, pa.binary()) for c in zip(*found))]
+                if found else [pa.array([], t) for t in (pa.string(), pa.int32(), *[pa.binary()] * 3)],
+                ["digest", "chunk", "ids", "head", "tail"])
+
+    def join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("digest"), pa.array([stitch(c.as_py()) for c in batch.column("chunks")], pa.binary())],
+                ["digest", "ids"])
+
+    chunks = texts.mapInArrow(cut_texts, "digest string, chunk int, body string, reached int")
+    encoded = chunks.repartition("digest", "chunk").mapInArrow(
+        encode_chunks, "digest string, chunk int, ids binary, head binary, tail binary")
+    return (encoded.groupBy("digest")
+            .agg(F.sort_array(F.collect_list(F.struct("chunk", "ids", "head", "tail"))).alias("chunks"))
+            .mapInArrow(join_chunks, "digest string, ids binary"))
+
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def encode(docs: DataFrame, rank_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, ids) for each row of ``docs``; ``ids`` holds little-endian unsigned 32-bit integers.
+
+    A null or empty text has no ids.  Repeated rows each get their row, and a
+    long text that occurs more than once is encoded once.
+    """
+    with open(rank_file, "rb") as lines:
+        rank_lines = lines.read()
+
+    def encode_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_lines)
         for batch in batches:
-            rows = zip(*(batch.column(c).to_pylist() for c in ("body", "first", "next")))
-            yield pa.RecordBatch.from_pydict({
-                "text_key": batch.column("text_key"), "chunk": batch.column("chunk"),
-                "ids": [codec.encode_part(body, first, after) for body, first, after in rows]})
-
-    chunks = texts.mapInArrow(cut, "text_key binary, chunk int, body string")
-    scanned = chunks.repartition("text_key", "chunk").mapInArrow(
-        scan, "text_key binary, chunk int, body string, head array<int>, tail array<int>")
-    in_order = Window.partitionBy("text_key").orderBy("chunk")
-    shared = lambda tail, head: F.array_min(F.array_intersect(tail, head))
-    joined = (scanned
-              .withColumn("first", F.when(F.col("chunk") == 0, 0).otherwise(
-                  shared(F.lag("tail").over(in_order), F.col("head"))))
-              .withColumn("has_next", F.lead("chunk").over(in_order).isNotNull())
-              .withColumn("next", F.when(F.col("has_next"), shared(F.col("tail"), F.lead("head").over(in_order)))))
-    return joined, encode
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([codec.encode(t.as_py()) for t in batch.column(1)], pa.binary())],
+                ["key", "ids"])
+
+    slim = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    kind = slim.schema["key"].dataType.simpleString()
+    short = slim.where(F.length("text") <= CHUNK).mapInArrow(encode_short, f"key {kind}, ids binary")
+    long = slim.where(F.length("text") > CHUNK).withColumn("digest", F.sha2("text", 256))
+    found = _encode_long(long.select("digest", "text").dropDuplicates(["digest"]), rank_lines)
+    return short.unionByName(long.select("key", "digest").join(found, "digest").select("key", "ids")) \
+        .withColumnRenamed("key", key)
+
+
+def decode(encoded: DataFrame, rank_file: str, ids: str = "ids", result: str = "decoded") -> DataFrame:
+    """``encoded`` with the bytes that its ids stand for, as column ``result``; null ids give no bytes."""
+    with open(rank_file, "rb") as lines:
+        rank_lines = lines.read()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(rank_lines)
+        for batch in batches:
+            found = [codec.decode(i.as_py() or b"") for i in batch.column(ids)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(found, pa.binary())], [*batch.schema.names, result])
+
+    schema = ", ".join([f"`{n}` {t}" for n, t in encoded.dtypes] + [f"`{result}` binary"])
+    return encoded.mapInArrow(run, schema)
