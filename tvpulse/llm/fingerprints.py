@@ -20,6 +20,7 @@ from tvpulse.llm.hashing import Hashed, constants, mix
 KMER = 12
 PARTS = 32
 CHOSEN = 2
+ROW_VALUES = 1 << 17
 BLOCK_BYTES = 8 << 20
 FACTORS = constants(PARTS, 8)
 U = np.uint64
@@ -37,15 +38,17 @@ def fingerprint(text: str) -> np.ndarray:
     number = np.arange(len(found)) - np.repeat(starts, np.diff(np.append(starts, len(found))))
     kmers = np.empty_like(found)
     kmers[order] = mix(ordered + mix(number.astype(U)))
+    places = np.empty((PARTS, min(CHOSEN, len(kmers))), np.int64)
+    rows = max(1, ROW_VALUES // len(kmers))
+    for start in range(0, PARTS, rows):
+        values = kmers * FACTORS[start:start + rows, None]
+        for k in range(places.shape[1]):
+            at = places[start:start + rows, k] = values.argmin(axis=1)
+            values[np.arange(len(values)), at] = np.iinfo(U).max
+    places.sort(axis=1)
     out = np.zeros(PARTS, U)
-    for k, factor in enumerate(FACTORS):
-        values = kmers * factor
-        places = []
-        for _ in range(min(CHOSEN, len(values))):
-            places.append(int(values.argmin()))
-            values[places[-1]] = np.iinfo(U).max
-        for place in sorted(places):
-            out[k:k + 1] = mix(out[k:k + 1] * U(3) + kmers[place])
+    for column in places.T:
+        out = mix(out * U(3) + kmers[column])
     return (out >> U(32)).astype(">u4")
 
 
