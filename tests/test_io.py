@@ -12,6 +12,7 @@ from tvpulse.sources.csv_files import read_checked_csv
 
 from tvpulse.sources.keyed_json import read_keyed_json, write_keyed_json
 from tvpulse.sources.report_csv import export_report_csv, read_report_csv, single_csv_file
+from tvpulse.sources.tables import scan_table
 
 
 def test_report_csv_round_trip(spark, scratch):
@@ -71,3 +72,10 @@ def test_encode_enums(spark):
     assert [r.status for r in bad.collect()] == ["ended"]
     enc, bad = encode_enums(df, "status", ["onair", "soon"])
     assert sorted(r.status for r in bad.collect()) == ["SOON", "ended"]
+
+
+def test_scan_names_a_missing_column(spark, scratch):
+    spark.createDataFrame([("a",)], "key string").write.parquet(f"{scratch}/image_cache.parquet")
+    with pytest.raises(ValueError, match="value"):
+        scan_table(spark, scratch, "image_cache")
+    assert scan_table(spark, scratch, "image_cache", ["key"]).count() == 1

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from tvpulse.session import cut_lineage
 
 
-def redirect_closure(redirects: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def redirect_closure(redirects: DataFrame) -> DataFrame:
     """(from_code, final_code, hops, cycle) for every redirected code."""
     edges = cut_lineage(redirects.select(F.col("media_code_from").alias("src"),
                                          F.col("media_code_to").alias("dst")).distinct())
     reach = cut_lineage(edges.select(F.col("src").alias("from_code"), F.col("dst").alias("node"),
                                      F.lit(1).alias("hops")))
     frontier = reach
-    for _ in range(max_rounds):
+    while True:
         step = (frontier.join(edges, frontier["node"] == edges["src"])
                 .select("from_code", F.col("dst").alias("node"), (F.col("hops") + 1).alias("hops")))
         new = cut_lineage(step.join(reach.select("from_code", "node"), ["from_code", "node"], "left_anti")

@@ -4,6 +4,9 @@
 rows are range-partitioned on the ordering, ranked inside each partition, and
 shifted by the row counts of the earlier partitions.  Range partitioning
 keeps equal keys together, so ties never straddle two partitions.
+
+The partitioned rows are written once.  Ranks and counts then read the same
+partitions; two shuffles would each sample range boundaries of their own.
 """
 
 from __future__ import annotations
@@ -11,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tvpulse.session import materialize
+
 
 def positions(df: DataFrame, order_by: list[Column], group_by: list[str] | None = None,
               kind: str = "row_number", name: str = "position",
@@ -24,8 +29,8 @@ def positions(df: DataFrame, order_by: list[Column], group_by: list[str] | None
     groups = list(group_by or [])
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *[F.col(g) for g in groups], *order_by) \
-        .withColumn("_part", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *[F.col(g) for g in groups], *order_by)
+                         .withColumn("_part", F.spark_partition_id()), "ranged")
     local_w = Window.partitionBy("_part", *groups).orderBy(*order_by)
     local_fn = F.row_number() if kind == "row_number" else F.rank()
     ranked_local = ranged.withColumn("_local", local_fn.over(local_w))
@@ -36,7 +41,10 @@ def positions(df: DataFrame, order_by: list[Column], group_by: list[str] | None
     if size_name:
         offsets = offsets.withColumn(
             size_name, F.sum("_rows").over(Window.partitionBy(*groups)))
-    keep = ["_part", *groups, "_offset"] + ([size_name] if size_name else [])
-    out = ranked_local.join(offsets.select(*keep), ["_part", *groups], "inner") \
+    keys = ["_part", *groups]
+    offsets = offsets.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_offset",
+                             *([size_name] if size_name else []))
+    same = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    out = ranked_local.join(offsets, same, "inner") \
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-    return out.drop("_part", "_local", "_offset")
+    return out.drop("_local", "_offset", "_part", *[f"_key{i}" for i in range(len(keys))])

@@ -35,6 +35,7 @@ def export_report_csv(df: DataFrame, path: str) -> str:
     by the catalog's size, not the log's.  Returns the folder written.
     """
     (_printed(df).coalesce(1).write.options(**CSV_OPTIONS)
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("quoteAll", "false").option("lineSep", "\n").csv(path))
     return path
 

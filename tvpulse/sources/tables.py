@@ -106,8 +106,14 @@ def scan_table(spark: SparkSession, source: str, name: str,
     """Read table ``name`` under folder ``source`` with its declared schema.
 
     ``columns`` narrows the read; filters applied afterwards are pushed to the
-    Parquet scan by Catalyst.
+    Parquet scan by Catalyst.  A needed column that the files lack is an error:
+    read with a declared schema, it would be null in every row.
     """
-    df = spark.read.schema(SCHEMAS[name]).parquet(f"{source.rstrip('/')}/{name}.parquet")
+    path = f"{source.rstrip('/')}/{name}.parquet"
+    stored = spark.read.parquet(path).columns
+    missing = [c for c in columns or SCHEMAS[name].names if c not in stored]
+    if missing:
+        raise ValueError(f"{name} lacks columns: {', '.join(missing)}")
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
     return df.select(*columns) if columns else df
 
