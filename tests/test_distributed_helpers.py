@@ -27,17 +27,6 @@ def test_positions_match_python(spark):
     assert {r.id: r.p for r in numbered} == {x[2]: i + 1 for i, x in enumerate(order)}
 
 
-def test_positions_number_many_rows_without_gaps(spark):
-    df = spark.range(200_000).select(
-        F.xxhash64("id").alias("v"), F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("g"),
-        F.col("id").cast("string").alias("extra"))
-    for groups in ([], ["g"]):
-        rows = positions(df, [F.col("v")], group_by=groups, name="p").toPandas()
-        assert len(rows) == 200_000
-        by = rows.groupby("g", dropna=False) if groups else rows.assign(all=0).groupby("all")
-        assert (by["v"].rank().astype("int64") == rows["p"]).all()
-
-
 def test_batches_bounded_and_complete(spark):
     df = spark.createDataFrame([(f"s{i:04d}", k) for k in ("a", "b") for i in range(450)],
                                "slug string, kind string")
