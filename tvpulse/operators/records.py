@@ -131,10 +131,9 @@ def build_catalog_records(lineup: DataFrame, settings: DataFrame,
                           hosts: Sequence[str] = POSTER_HOSTS) -> DataFrame:
     """One typed record per kept line: ``snapshot_at``, ``line_no``, ``slug`` and the fields."""
     require_columns(lineup, REQUIRED_COLUMNS)
-    kept = assign_stable_keys(kept_lines(lineup))
-    kept = normalize_release_dates(kept)
-    ordered = positions(kept, [F.col("line_no")], group_by=[FILE], name="sort_order")
-    stamped = ordered.join(snapshot_stamps(lineup, settings), FILE, "left")
+    ordered = positions(kept_lines(lineup), [F.col("line_no")], group_by=[FILE], name="sort_order")
+    keyed = normalize_release_dates(assign_stable_keys(ordered))
+    stamped = keyed.join(snapshot_stamps(lineup, settings), FILE, "left")
     trimmed_or_null = {c: F.nullif(utrim_or_empty(F.col(c)), F.lit(""))
                        for c in ("primary_url", "partner_url", "special_url")}
     values = {
