@@ -115,3 +115,26 @@ def test_language_of_texts_without_letters_is_unknown(spark):
     asked = spark.createDataFrame([(1, "the garden"), (2, "der Garten"), (3, None), (4, "12 !")], "doc_id long, text string")
     found = language.identify(asked, language.train(learn, path))
     assert {r.doc_id: r.lang_pred for r in found.collect()} == {1: "en", 2: "de", 3: "und", 4: "und"}
+
+
+def test_no_near_duplicate_is_missed_in_a_large_bucket(spark):
+    # Made-up variants that resemble only the text with the largest id, not each other.
+    picked = random.Random(5)
+    base = prose(21, 123).split(" ")
+    texts = []
+    for i in range(300):
+        words = list(base)
+        for at in picked.sample(range(4, 119, 6), 3):
+            words[at] = f"w{i}"
+        texts.append(words)
+    texts.append(base)
+    sets = [{tuple(w[k:k + 4]) for k in range(len(w) - 3)} for w in texts]
+    group = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    assert len(set(group)) == 1
+    df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in neardup.near_duplicates(df).collect()} == dict(enumerate(group))

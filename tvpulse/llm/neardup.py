@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvpulse.llm.batches import map_texts
@@ -59,25 +59,52 @@ def sketch(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     return map_texts(docs, {key: key}, text, "n_shingles long, set_id binary, bands array<long>", compute)
 
 
-def candidates(sets: DataFrame, percent: int) -> DataFrame:
+def buckets(sets: DataFrame) -> DataFrame:
+    """(id, n, band, first, size): every set in each band that it shares with others."""
+    rows = materialize(sets.select("id", "n", F.explode("bands").alias("band")), "bands")
+    shared = rows.groupBy("band").agg(F.min(F.struct("id", "n")).alias("first"),
+                                      F.count(F.lit(1)).alias("size")).where("size > 1")
+    return materialize(rows.join(shared, "band"), "buckets")
+
+
+def alike(n: Column, other: Column, percent: int) -> Column:
+    """Whether two sets of these sizes can overlap by ``percent`` of their union."""
+    return 100 * F.least(n, other) >= percent * F.greatest(n, other)
+
+
+def candidates(shared: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of sets that share a band: each set with the band's first one and with its neighbours.
 
-    Neighbours follow an order by hash that differs from band to band.  A
-    band's bucket of any size gives at most ``NEIGHBOURS + 1`` pairs per set.
+    Neighbours follow an order by hash that differs from band to band.  This
+    covers every pair of a small bucket and joins most of a large one.
     """
-    rows = materialize(sets.select("id", "n", F.explode("bands").alias("band")), "bands")
-    shared = materialize(rows.groupBy("band").agg(F.min(F.struct("id", "n")).alias("first"),
-                                                  F.count(F.lit(1)).alias("size")).where("size > 1"), "buckets")
     # A bucket is cut into parts of about a thousand sets, so no window holds a large one whole.
     part = F.pmod(F.xxhash64("id", "band"), F.greatest(F.lit(1), F.ceil(F.col("size") / 1000)))
     order = Window.partitionBy("band", "part").orderBy(F.xxhash64("band", "id"), "id")
-    near = rows.join(shared, "band").withColumn("part", part)
     others = F.array("first", *[F.lag(F.struct("id", "n"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
-    pairs = near.withColumn("others", others).select("id", "n", F.explode(F.array_distinct("others")).alias("other"))
-    alike = ((F.col("other.id") != F.col("id"))
-             & (100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n")))
-    return pairs.where(alike).select(F.greatest("id", "other.id").alias("a"),
-                                     F.least("id", "other.id").alias("b")).distinct()
+    pairs = shared.withColumn("part", part).withColumn("others", others) \
+        .select("id", "n", F.explode(F.array_distinct("others")).alias("other"))
+    return pairs.where((F.col("other.id") != F.col("id")) & alike(F.col("n"), F.col("other.n"), percent)) \
+        .select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct()
+
+
+def open_candidates(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of sets that share a large bucket and are in different ``groups`` (id, component) so far.
+
+    Together with ``candidates`` no pair that shares a band stays unseen, unless
+    other links join it anyway.
+    """
+    large = shared.where(F.col("size") > NEIGHBOURS + 1).select("band", "id", "n")
+    known = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    main = known.groupBy("band", "component").agg(F.count(F.lit(1)).alias("sets")).groupBy("band").agg(
+        F.max_by("component", F.struct("sets", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+    split = materialize(known.join(main.where("parts > 1").drop("parts"), "band"), "split")
+    # The largest group of a bucket meets only the other sets, never itself.
+    x, y = split.where("component != main").alias("x"), split.alias("y")
+    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.id") > F.col("y.id"))
+    apart = F.col("x.component") != F.col("y.component")
+    return x.join(y, (F.col("x.band") == F.col("y.band")) & apart & once & alike(F.col("x.n"), F.col("y.n"), percent)) \
+        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
 
 
 def verify(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
@@ -141,9 +168,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     full = found.where("n_shingles > 0 and id is not null")
     sets = materialize(full.groupBy("set_id").agg(F.min(F.struct("id", "n_shingles", "bands")).alias("s"))
                        .select("set_id", "s.id", F.col("s.n_shingles").alias("n"), "s.bands"), "sets")
-    pairs = materialize(candidates(sets, percent), "pairs")
+    shared = buckets(sets)
+    pairs = materialize(candidates(shared, percent), "pairs")
     links = materialize(verify(pairs, docs, key, text, words, percent), "verified")
     groups = components(links)
+    rest = materialize(open_candidates(shared, groups, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    if not rest.isEmpty():
+        more = materialize(verify(rest, docs, key, text, words, percent), "verified")
+        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     named = materialize(sets.select("set_id", "id").join(groups, "id", "left")
                         .select("set_id", F.coalesce("component", "id").alias("component")), "components")
     component = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id"))
