@@ -22,30 +22,41 @@ from tvpulse.session import materialize
 SLOTS = 151
 BAND = 5
 NEIGHBOURS = 4
+TOGETHER = 1 << 17
 U = np.uint64
 
 
-def signature(items: np.ndarray) -> np.ndarray:
-    """Smallest rank (high byte) and fraction per slot over a non-empty set of hashes."""
-    best = np.full(SLOTS, np.iinfo(U).max, dtype=U)
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """Smallest rank (high byte) and fraction per slot, one row for each non-empty set of hashes."""
+    items = np.concatenate(sets)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    best = np.full((len(sets), SLOTS), np.iinfo(U).max, dtype=U)
     factor = mix(items ^ U(11)) % U(SLOTS - 1) + U(1)
     slot = mix(items ^ U(13)) % U(SLOTS)
     for rank in range(SLOTS):
         offer = (mix(items + U(rank * 0x9E3779B97F4A7C15 % 2**64)) >> U(8)) | U(rank << 56)
-        np.minimum.at(best, slot.astype(np.int64), offer)
-        if int(best.max() >> U(56)) <= rank:
+        np.minimum.at(best.reshape(-1), owner * SLOTS + slot.astype(np.int64), offer)
+        going = ((best.max(axis=1) >> U(56)) > rank)[owner]
+        items, owner, factor, slot = items[going], owner[going], factor[going], slot[going]
+        if not len(items):
             break
         slot = (slot + factor) % U(SLOTS)
     return best
 
 
-def bands(items: np.ndarray) -> np.ndarray:
-    """One hash per band of ``BAND`` slots; none for an empty set."""
-    if not len(items):
-        return np.zeros(0, dtype=np.int64)
-    rows = signature(items)[:SLOTS // BAND * BAND].reshape(-1, BAND)
-    mixed = (mix(rows) * constants(BAND, 5)).sum(axis=1, dtype=U)
-    return mix(mixed + np.arange(len(rows), dtype=U)).view(np.int64)
+def bands(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """One hash per band of ``BAND`` slots for each set; none for an empty one."""
+    found = [np.zeros(0, dtype=np.int64)] * len(sets)
+    full = [k for k, s in enumerate(sets) if len(s)]
+    # Sets are taken together until they hold ``TOGETHER`` hashes, which bounds the memory.
+    ends = np.cumsum([len(sets[k]) for k in full]) // TOGETHER
+    for part in np.unique(ends):
+        chosen = [full[i] for i in np.flatnonzero(ends == part)]
+        rows = signatures([sets[k] for k in chosen])[:, :SLOTS // BAND * BAND].reshape(len(chosen), -1, BAND)
+        mixed = (mix(rows) * constants(BAND, 5)).sum(axis=2, dtype=U)
+        for k, row in zip(chosen, mix(mixed + np.arange(mixed.shape[1], dtype=U)).view(np.int64)):
+            found[k] = row
+    return found
 
 
 def sketch(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
@@ -54,7 +65,7 @@ def sketch(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
         sets = [shingles(word_hashes(t), words) for t in texts]
         ids = [np.array([mix(s).sum(dtype=U), mix(s ^ U(7)).sum(dtype=U)], U).tobytes() for s in sets]
         return {"n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set_id": pa.array(ids, pa.binary()),
-                "bands": pa.array([bands(s) for s in sets], pa.list_(pa.int64()))}
+                "bands": pa.array(bands(sets), pa.list_(pa.int64()))}
 
     return map_texts(docs, {key: key}, text, "n_shingles long, set_id binary, bands array<long>", compute)
 
