@@ -138,3 +138,28 @@ def test_no_near_duplicate_is_missed_in_a_large_bucket(spark):
     assert len(set(group)) == 1
     df = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in neardup.near_duplicates(df).collect()} == dict(enumerate(group))
+
+
+def test_a_passage_in_many_texts_loads_no_bucket_more_than_others(spark, monkeypatch):
+    seen = []
+    whole = substrings.repeated
+
+    def watched(emitted):
+        seen.append([(r.bucket, len(r.names) // 8) for r in emitted.collect()])
+        return whole(emitted)
+
+    monkeypatch.setattr(substrings, "repeated", watched)
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 1 << 18)
+    shared = prose(31, 80)
+    size = len(shared.encode())
+    texts = [(i, f"{prose(1000 + i, 100)}{i:04}|{shared}|{i:04}{prose(9000 + i, 100)}") for i in range(2000)]
+    found = substrings.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    # Besides the passage and its two bars, three digits on either side equal those of other texts.
+    assert len(found) == 2000 and all(r.n_removed == size + 8 for r in found)
+    for rows in seen:
+        buckets = Counter(b for b, _ in rows)
+        assert max(buckets.values()) <= 20
+    loads = Counter()
+    for bucket, n in seen[0]:
+        loads[bucket] += n
+    assert len(loads) > 4 and max(loads.values()) < 1.5 * min(loads.values())

@@ -2,8 +2,9 @@
 
 Two positions have equal names at length 2h if their names at h, and those h
 bytes further on, are equal.  Names are 64-bit hashes here, so each task finds
-them for its own texts.  Spark sorts them by bucket of names, and a position
-whose name is unique drops out before the next, longer name is looked at.
+them for its own texts.  Each part of the texts sends its distinct names to
+buckets, where all parts' names meet, and gets back those that are repeated.  A
+position whose name is unique drops out before the next, longer name is looked at.
 
 The first round stands for each long string by the smallest of the short names
 inside it.  Equal strings share that name, so one whose name is unique is unique.
@@ -11,10 +12,11 @@ inside it.  Equal strings share that name, so one whose name is unique is unique
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from tvpulse.llm.hashing import Hashed, mix
 from tvpulse.session import materialize
 
 BUCKET_BYTES = 8 << 20
+PART_BYTES = 4 << 20
+SLOT_BITS = 21
 U = np.uint64
 
 
@@ -49,48 +53,73 @@ def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         least = np.minimum(least[:len(least) - step], least[step:])
         covered += step
     chosen = np.unique(least[np.append(True, least[1:] != least[:-1])])
-    return least, found[np.isin(found, chosen)]
+    low = found[found <= chosen[-1]]
+    # The smallest names are small numbers; mixed again, they spread evenly over the buckets.
+    return mix(least), mix(low[np.isin(low, chosen)])
 
 
-def _repeated(texts: DataFrame, find: Callable[..., np.ndarray], buckets: int, inputs: list[str]) -> DataFrame:
-    """(digest, repeated): the names of each text that occur elsewhere, or twice in it.
+class Known:
+    """A set of names, given sorted.  Most others are ruled out by their leading bits, without a search."""
 
-    ``find`` gives a text's names from its bytes and its earlier repeated names.
-    """
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, found: np.ndarray):
+        self.found = found
+        self.present = np.zeros(1 << SLOT_BITS, bool)
+        self.present[(found >> U(64 - SLOT_BITS)).astype(np.int64)] = True
+
+    def among(self, values: np.ndarray) -> np.ndarray:
+        """Which ``values`` belong to the set."""
+        out = self.present[(values >> U(64 - SLOT_BITS)).astype(np.int64)]
+        maybe = np.flatnonzero(out)
+        if len(maybe):
+            wanted = values[maybe]
+            out[maybe] = self.found[np.minimum(np.searchsorted(self.found, wanted), len(self.found) - 1)] == wanted
+        return out
+
+
+def number_parts(texts: DataFrame) -> DataFrame:
+    """Adds ``part``: neighbouring rows share one until they hold ``PART_BYTES`` of text."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, held = TaskContext.get().partitionId(), 0
         for batch in batches:
-            earlier = [byte_views(batch.column(c)) for c in inputs]
-            for k, data in enumerate(byte_views(batch.column("text"))):
-                found, times = np.unique(find(data, *(np.frombuffer(e[k].tobytes(), U) for e in earlier)),
-                                         return_counts=True)
-                if not len(found):
-                    continue
-                cuts = np.searchsorted(found >> U(32), np.arange(buckets + 1, dtype=U) * U(2**32 // buckets + 1))
-                used = np.flatnonzero(np.diff(cuts))
-                digest = batch.column("digest")[k].as_py()
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([digest] * len(used), pa.binary()), pa.array(used, pa.int32()),
-                    pa.array([found[cuts[b]:cuts[b + 1]].tobytes() for b in used], pa.binary()),
-                    pa.array([np.packbits(times[cuts[b]:cuts[b + 1]] > 1).tobytes() for b in used], pa.binary())],
-                    ["digest", "bucket", "names", "twice"])
+            ends = held + np.cumsum([len(t) for t in byte_views(batch.column("text"))], dtype=np.int64)
+            held = int(ends[-1]) if len(ends) else held
+            yield batch.append_column("part", pa.array((task << 32) + ends // PART_BYTES, pa.int64()))
+
+    return texts.mapInArrow(number, ", ".join(f"{n} {t}" for n, t in texts.dtypes) + ", part long")
+
+
+def by_bucket(part: int, found: list[np.ndarray], buckets: int) -> pa.Table:
+    """The distinct names of a part's texts, one row per bucket, and which of them occur twice in the part."""
+    every, times = np.unique(np.concatenate([np.zeros(0, U), *found]), return_counts=True)
+    cuts = np.searchsorted(every >> U(32), np.arange(buckets + 1, dtype=U) * U(2**32 // buckets + 1))
+    used = np.flatnonzero(np.diff(cuts))
+    return pa.table({
+        "part": pa.array([part] * len(used), pa.int64()), "bucket": pa.array(used, pa.int32()),
+        "names": pa.array([every[cuts[b]:cuts[b + 1]].tobytes() for b in used], pa.binary()),
+        "twice": pa.array([np.packbits(times[cuts[b]:cuts[b + 1]] > 1).tobytes() for b in used], pa.binary())})
 
+
+def repeated(emitted: DataFrame) -> DataFrame:
+    """(part, names): of the rows of ``by_bucket``, the names that occur in several rows or twice in one.
+
+    A name has one entry per part however many texts share it, so no bucket outgrows the others.
+    """
     def count(group: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(v.tobytes(), U) for v in byte_views(group["names"])]
-        every = np.sort(np.concatenate(parts))
-        again = np.unique(every[1:][every[1:] == every[:-1]])
-        out = []
-        for part, twice in zip(parts, byte_views(group["twice"])):
-            at = np.minimum(np.searchsorted(again, part), max(len(again) - 1, 0))
-            shared = again[at] == part if len(again) else np.zeros(len(part), bool)
-            out.append(part[shared | (np.unpackbits(twice, count=len(part)) > 0)].tobytes())
-        found = pa.table({"digest": group["digest"], "names": pa.array(out, pa.binary())})
+        rows = [np.frombuffer(v.tobytes(), U) for v in byte_views(group["names"])]
+        every = np.sort(np.concatenate(rows))
+        again = Known(np.unique(every[1:][every[1:] == every[:-1]]))
+        out = [row[again.among(row) | (np.unpackbits(twice, count=len(row)) > 0)].tobytes()
+               for row, twice in zip(rows, byte_views(group["twice"]))]
+        found = pa.table({"part": group["part"], "names": pa.array(out, pa.binary())})
         return found.filter(pa.array([len(o) > 0 for o in out], pa.bool_()))
 
-    emitted = texts.select("digest", "text", *inputs).mapInArrow(
-        emit, "digest binary, bucket int, names binary, twice binary")
-    return (emitted.groupBy("bucket").applyInArrow(count, "digest binary, names binary")
-            .groupBy("digest").agg(F.collect_list("names").alias("parts"))
-            .select("digest", F.expr("aggregate(parts, cast('' as binary), (a, b) -> concat(a, b))").alias("repeated")))
+    return emitted.groupBy("bucket").applyInArrow(count, "part long, names binary")
+
+
+def joined(found: pa.Table) -> Known:
+    """All names in the rows of one part."""
+    rows = [np.frombuffer(v.tobytes(), U) for v in byte_views(found["names"])]
+    return Known(np.sort(np.concatenate([np.zeros(0, U), *rows])))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -105,38 +134,44 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")) \
         .withColumn("digest", F.unhex(F.md5("text")))
     copies = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.first("text").alias("text"))
-    texts = materialize(copies, "texts")
+    texts = materialize(number_parts(copies), "texts")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
-    def first(data: np.ndarray) -> np.ndarray:
-        return anchors(data, length)[1]
-
-    def second(data: np.ndarray, seen: np.ndarray) -> np.ndarray:
-        return names(data, length)[np.isin(anchors(data, length)[0], seen)]
-
-    def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for data, seen, copies in zip(byte_views(batch.column("text")), byte_views(batch.column("repeated")),
-                                          batch.column("copies").to_pylist()):
-                found = names(data, length)
-                again = np.isin(found, np.frombuffer(seen.tobytes(), U)) | (copies > 1)
-                edges = np.zeros(len(data) + 1, np.int64)
-                at = np.flatnonzero(again)
-                edges[at] += 1
-                edges[at + length] -= 1
-                gone = np.cumsum(edges[:-1]) > 0
-                spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].any())
-                out.append((len(data), int(gone.sum()), int(spans), data[~gone].tobytes()))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("digest"), *(pa.array([o[k] for o in out], t) for k, t in enumerate(kinds))],
-                ["digest", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    short = _repeated(texts, first, buckets, [])
-    likely = texts.join(short, "digest")
-    long = materialize(_repeated(likely, second, buckets, ["repeated"]), "repeated")
-    stripped = texts.join(long, "digest", "left").select("digest", "text", "copies", "repeated").mapInArrow(
+            part = batch.column("part").to_numpy()
+            data = byte_views(batch.column("text"))
+            edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
+            for a, b in zip(edges, edges[1:]):
+                if a < b:
+                    yield from by_bucket(part[a], [anchors(t, length)[1] for t in data[a:b]], buckets).to_batches()
+
+    def second(group: pa.Table, short: pa.Table) -> pa.Table:
+        seen = joined(short)
+        found = [names(t, length)[seen.among(anchors(t, length)[0])] for t in byte_views(group["text"])] \
+            if len(short) else []
+        return by_bucket(group["part"][0].as_py(), found, buckets)
+
+    def strip(group: pa.Table, long: pa.Table) -> pa.Table:
+        seen, out = joined(long), []
+        for data, copies in zip(byte_views(group["text"]), group["copies"].to_pylist()):
+            again = seen.among(names(data, length)) | (copies > 1)
+            edges = np.zeros(len(data) + 1, np.int64)
+            at = np.flatnonzero(again)
+            edges[at] += 1
+            edges[at + length] -= 1
+            gone = np.cumsum(edges[:-1]) > 0
+            spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].any())
+            out.append((len(data), int(gone.sum()), int(spans), data[~gone].tobytes()))
+        kinds = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
+        return pa.table({"digest": group["digest"],
+                         **{n: pa.array([o[k] for o in out], t) for k, (n, t) in enumerate(kinds.items())}})
+
+    schema = "part long, bucket int, names binary, twice binary"
+    short = repeated(texts.select("text", "part").mapInArrow(first, schema))
+    likely = texts.select("text", "part").groupBy("part").cogroup(short.groupBy("part"))
+    long = materialize(repeated(likely.applyInArrow(second, schema)), "repeated")
+    stripped = texts.groupBy("part").cogroup(long.groupBy("part")).applyInArrow(
         strip, "digest binary, n_bytes long, n_removed long, n_spans long, kept binary")
     return rows.select("key", "digest").join(stripped, "digest").drop("digest").withColumnRenamed("key", key)
