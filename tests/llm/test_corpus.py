@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tvpulse.llm import fingerprints, language, mixing, neardup, neighbours, substrings, tokens, urls
+from tvpulse.llm import fingerprints, language, mixing, neardup, neighbours, quality, substrings, tokens, urls
 
 WORDS = [a + b for a in "ba de ki lo mu ne po ra su ti".split() for b in "na ré shi to 漢 vu".split()]
 
@@ -163,3 +163,17 @@ def test_a_passage_in_many_texts_loads_no_bucket_more_than_others(spark, monkeyp
     for bucket, n in seen[0]:
         loads[bucket] += n
     assert len(loads) > 4 and max(loads.values()) < 1.5 * min(loads.values())
+
+
+def test_quality_pairs_no_word_with_its_own_copies():
+    machine = quality.Machine(0.0, np.random.default_rng(3).normal(0, 0.3, (quality.ROWS, 5)))
+    data = np.frombuffer(b"buy now buy now buy buy cheap", np.uint8)
+    value = Counter()
+    for row, v in zip(*quality.features(data)):
+        value[row] += v
+    rows = sorted(value)
+    logit = sum(machine.table[r, 0] * value[r] for r in rows)
+    for i, a in enumerate(rows):
+        for b in rows[:i]:
+            logit += machine.table[a, 1:] @ machine.table[b, 1:] * value[a] * value[b]
+    assert machine.score(data) == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-6)

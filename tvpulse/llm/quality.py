@@ -49,15 +49,17 @@ ROWS = (1 << WORD_BITS) + STATISTICS * BINS
 
 
 def features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature rows and values of one text; an empty text has its statistics only."""
+    """Distinct feature rows and their values for one text; an empty text has its statistics only.
+
+    A word's value is its share of the text, so a repeated word makes no pairs with its own copies.
+    """
     starts, ends = word_bounds(data)
     words = mix(Hashed(data, BYTE_CODES).ranges(starts, ends))
     bins = np.minimum(np.sqrt(structure(data, starts, ends, words)) * BINS, BINS - 1).astype(np.int64)
-    rows = np.concatenate([(words >> np.uint64(64 - WORD_BITS)).astype(np.int64),
-                           (1 << WORD_BITS) + np.arange(STATISTICS) * BINS + bins])
-    values = np.full(len(rows), WORD_WEIGHT / max(len(words), 1), dtype=np.float32)
-    values[-STATISTICS:] = 1
-    return rows, values
+    distinct, counts = np.unique((words >> np.uint64(64 - WORD_BITS)).astype(np.int64), return_counts=True)
+    rows = np.concatenate([distinct, (1 << WORD_BITS) + np.arange(STATISTICS) * BINS + bins])
+    values = np.concatenate([counts * (WORD_WEIGHT / max(len(words), 1)), np.ones(STATISTICS)])
+    return rows, values.astype(np.float32)
 
 
 @dataclass
@@ -88,8 +90,7 @@ def fit(sample: pa.Table, rank: int = 7, rounds: int = 5, rate: float = 0.05, de
     weight = len(labels) / (2 * np.maximum(np.bincount(labels, minlength=2), 1))
     for _ in range(rounds):
         for i in random.permutation(len(labels)):
-            rows, counts = np.unique(texts[i][0], return_counts=True)
-            values = np.where(rows < 1 << WORD_BITS, counts * texts[i][1][0], 1).astype(np.float32)
+            rows, values = texts[i]
             logit, total, picked = machine.parts(rows, values)
             error = weight[labels[i]] * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels[i])
             slope = np.empty((len(rows), rank + 1), dtype=np.float32)
