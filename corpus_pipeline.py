@@ -23,10 +23,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates (five-word shingles)."""
-    found = neardup.near_duplicates(docs, words=5)
-    gone = found.where(~F.col("kept")).select("doc_id").distinct()
-    once = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(gone, "doc_id", "left_anti")
+    """Keeps the document with the smallest id of each group of near-duplicates (five-word shingles).
+
+    Different texts under one id are different documents.
+    """
+    gone = neardup.near_duplicate_rows(docs, words=5).where(~F.col("kept")).select(F.col("id").alias("_id")).distinct()
+    keyed = docs.where("doc_id is not null").withColumn("_id", neardup.row_id("doc_id", "text"))
+    once = keyed.dropDuplicates(["_id"]).join(gone, "_id", "left_anti")
     return once.select(docs.columns).union(docs.where("doc_id is null"))
 
 

@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tvpulse.llm import fingerprints, language, mixing, neardup, neighbours, quality, substrings, tokens, urls
 
 WORDS = [a + b for a in "ba de ki lo mu ne po ra su ti".split() for b in "na ré shi to 漢 vu".split()]
@@ -177,3 +178,13 @@ def test_quality_pairs_no_word_with_its_own_copies():
         for b in rows[:i]:
             logit += machine.table[a, 1:] @ machine.table[b, 1:] * value[a] * value[b]
     assert machine.score(data) == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-6)
+
+
+def test_different_texts_under_one_id_are_different_documents(spark):
+    a, b, c = prose(41, 90), prose(42, 90), prose(43, 90)
+    rows = [(1, a), (1, b), (1, b), (1, c), (2, b + " end"), (3, c + " end"), (3, prose(44, 90)), (None, a)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, df, "").collect()
+    assert Counter(map(tuple, left)) == Counter([(1, a), (1, b), (1, c), (3, prose(44, 90)), (None, a)])
+    groups = Counter((r.doc_id, r.component_id, r.kept) for r in neardup.near_duplicates(df, words=5).collect())
+    assert groups == {(1, 1, True): 4, (2, 1, False): 1, (3, 1, False): 1, (3, 3, True): 1, (None, None, True): 1}

@@ -59,15 +59,20 @@ def bands(sets: list[np.ndarray]) -> list[np.ndarray]:
     return found
 
 
-def sketch(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """(key, n_shingles, set_id, bands) of each row; equal sets have equal ``set_id``."""
+def row_id(key: str, text: str) -> Column:
+    """The key with a hash of the text, so different texts under one key stay apart; null for a null key."""
+    return F.when(F.col(key).isNotNull(), F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")))
+
+
+def sketch(docs: DataFrame, words: int) -> DataFrame:
+    """(id, n_shingles, set_id, bands) of each row (id, text); equal sets have equal ``set_id``."""
     def compute(texts: list[np.ndarray]) -> dict[str, object]:
         sets = [shingles(word_hashes(t), words) for t in texts]
         ids = [np.array([mix(s).sum(dtype=U), mix(s ^ U(7)).sum(dtype=U)], U).tobytes() for s in sets]
         return {"n_shingles": pa.array([len(s) for s in sets], pa.int64()), "set_id": pa.array(ids, pa.binary()),
                 "bands": pa.array(bands(sets), pa.list_(pa.int64()))}
 
-    return map_texts(docs, {key: key}, text, "n_shingles long, set_id binary, bands array<long>", compute)
+    return map_texts(docs, {"id": "id"}, "text", "n_shingles long, set_id binary, bands array<long>", compute)
 
 
 def buckets(sets: DataFrame) -> DataFrame:
@@ -118,7 +123,7 @@ def open_candidates(shared: DataFrame, groups: DataFrame, percent: int) -> DataF
         .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
 
 
-def verify(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+def verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have 100 * intersection >= percent * union."""
     def sets(texts: list[np.ndarray]) -> dict[str, object]:
         return {"items": pa.array([shingles(word_hashes(t), words).tobytes() for t in texts], pa.binary())}
@@ -135,7 +140,7 @@ def verify(pairs: DataFrame, docs: DataFrame, key: str, text: str, words: int, p
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(used, "id").dropDuplicates(["id"])
+    texts = docs.join(used, "id").dropDuplicates(["id"])
     items = materialize(map_texts(texts, {"id": "id"}, "text", "items binary", sets), "shingles")
     kind = items.schema["id"].dataType.simpleString()
     return (pairs.join(items.select(F.col("id").alias("a"), F.col("items").alias("left")), "a")
@@ -166,30 +171,39 @@ def components(links: DataFrame) -> DataFrame:
         state = seen
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4,
-                    percent: int = 80) -> DataFrame:
-    """(key, n_shingles, component_id, kept) for each row of ``docs``.
-
-    Rows are linked when their sets of ``words``-word shingles overlap by
-    ``percent`` of their union.  ``component_id`` is the smallest key reachable,
-    and ``kept`` marks its row.  A text without words is linked with nothing;
-    a null key stands alone and is kept.  Rows that repeat a key share a result.
-    """
-    found = materialize(sketch(docs, key, text, words).withColumnRenamed(key, "id"), "sketches")
+def near_duplicate_rows(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4,
+                        percent: int = 80) -> DataFrame:
+    """(id, n_shingles, component, kept) for each row of ``docs``, with ``id`` and ``component`` as by ``row_id``."""
+    docs = docs.select(row_id(key, text).alias("id"), F.col(text).alias("text"))
+    found = materialize(sketch(docs, words), "sketches")
     full = found.where("n_shingles > 0 and id is not null")
     sets = materialize(full.groupBy("set_id").agg(F.min(F.struct("id", "n_shingles", "bands")).alias("s"))
                        .select("set_id", "s.id", F.col("s.n_shingles").alias("n"), "s.bands"), "sets")
     shared = buckets(sets)
     pairs = materialize(candidates(shared, percent), "pairs")
-    links = materialize(verify(pairs, docs, key, text, words, percent), "verified")
+    links = materialize(verify(pairs, docs, words, percent), "verified")
     groups = components(links)
     rest = materialize(open_candidates(shared, groups, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        more = materialize(verify(rest, docs, key, text, words, percent), "verified")
+        more = materialize(verify(rest, docs, words, percent), "verified")
         groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
     named = materialize(sets.select("set_id", "id").join(groups, "id", "left")
                         .select("set_id", F.coalesce("component", "id").alias("component")), "components")
     component = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id"))
     return found.join(named, "set_id", "left").select(
-        F.col("id").alias(key), "n_shingles", component.alias("component_id"),
+        "id", "n_shingles", component.alias("component"),
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4,
+                    percent: int = 80) -> DataFrame:
+    """(key, n_shingles, component_id, kept) for each row of ``docs``.
+
+    Rows are linked when their sets of ``words``-word shingles overlap by
+    ``percent`` of their union.  ``component_id`` is the smallest key reachable,
+    and ``kept`` marks its row.  A text without words is linked with nothing;
+    a null key stands alone and is kept.  Rows that repeat a key are judged by
+    their own texts, and share a result only if these are equal.
+    """
+    return near_duplicate_rows(docs, key, text, words, percent).select(
+        F.col("id.key").alias(key), "n_shingles", F.col("component.key").alias("component_id"), "kept")
