@@ -15,11 +15,12 @@ from tvpulse.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without any letter, whose language can't be told."""
+    """Fills in missing languages, and drops documents without any letter, whose language can't be told."""
     model = language.train(queries.table(spark, sf_dir, "documents"), queries.rank_file())
     keyed = docs.withColumn("_row", F.struct(*docs.columns))
     found = language.identify(keyed, model, key="_row")
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select("_row.*")
+    known = found.where(F.col("lang_pred") != language.UNKNOWN).select("_row.*", "lang_pred")
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +50,10 @@ def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return tokens.encode(docs, queries.rank_file()).select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    """Language and token ids of every document."""
+    keyed = docs.withColumn("_row", F.struct("doc_id", "lang"))
+    return tokens.encode(keyed, queries.rank_file(), key="_row").select(
+        "_row.*", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [
@@ -64,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Token ids of the prepared corpus, from the ``documents`` table in ``sf_dir``."""
+    """Languages and token ids of the prepared corpus, from the ``documents`` table in ``sf_dir``."""
     docs = queries.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)

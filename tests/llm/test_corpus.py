@@ -188,3 +188,13 @@ def test_different_texts_under_one_id_are_different_documents(spark):
     assert Counter(map(tuple, left)) == Counter([(1, a), (1, b), (1, c), (3, prose(44, 90)), (None, a)])
     groups = Counter((r.doc_id, r.component_id, r.kept) for r in neardup.near_duplicates(df, words=5).collect())
     assert groups == {(1, 1, True): 4, (2, 1, False): 1, (3, 1, False): 1, (3, 3, True): 1, (None, None, True): 1}
+
+
+def test_missing_languages_are_filled_in_and_reach_the_tokens(spark, scratch):
+    rows = [(1, "the house and the garden", "en"), (2, "das Haus und der Garten", "de"), (3, "the garden", None),
+            (4, "der Garten", None), (5, "12 !", None), (6, "der Garten", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    known = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    found = corpus_pipeline.encode_texts(spark, known, scratch).collect()
+    assert {r.doc_id: r.lang for r in found} == {1: "en", 2: "de", 3: "en", 4: "de", 6: "en"}
