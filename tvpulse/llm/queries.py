@@ -10,7 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvpulse.llm import fingerprints, language, mixing, neardup, neighbours, quality, substrings, tokens, toxicity, urls
+from tvpulse.llm import (
+    alignment, archives, fingerprints, language, mixing, neardup, neighbours, quality, substrings, tokens, toxicity,
+    urls, vectorcodes)
+from tvpulse.session import work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +106,28 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in every document."""
+    models = os.environ["TOKENIZER_DIR"]
+    found = alignment.align_tokens(table(spark, folder, "documents"), os.path.join(models, "byte_bpe_50k.json"),
+                                   os.path.join(models, "piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every vector, and how far it is from the vector."""
+    rows = vectorcodes.integer_vectors(table(spark, folder, "embeddings"))
+    books = vectorcodes.train(rows)
+    found = vectorcodes.with_label_errors(vectorcodes.encode(rows, books))
+    digest = F.lit(books.digest() if books else None).cast("string")
+    return found.select(F.col("key").alias("vec_id"), "code", "error", "label_error", digest.alias("codebooks_sha256"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives of all pages hold for each page, in order of the merged index."""
+    path = archives.write_archives(table(spark, folder, "pages"), work_dir(spark, "archives"))
+    found = archives.capture_index(archives.sorted_runs(spark, path))
+    return found.select(F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        F.col("refers_to").cast("long").alias("refers_to"))
