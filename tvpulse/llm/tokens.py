@@ -49,8 +49,9 @@ class Codec:
         if len(self.known) > CACHED:
             self.known.clear()
         known = self.known
-        for piece in set(pieces) - known.keys():
-            known[piece] = np.array(self.merges.encode_ordinary(piece), dtype="<u4").tobytes()
+        for piece in set(pieces):
+            if piece not in known:
+                known[piece] = np.array(self.merges.encode_ordinary(piece), dtype="<u4").tobytes()
         return b"".join([known[p] for p in pieces])
 
     def encode(self, text: str) -> bytes:
