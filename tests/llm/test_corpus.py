@@ -41,6 +41,18 @@ def test_tokens_equal_the_public_encoder_and_decode_to_the_text(docs):
         assert bytes(r.decoded) == text[r.doc_id].encode()
 
 
+def test_long_runs_without_spaces_are_cut_once_and_stitched():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    codec = tokens.Codec(tokens.read_ranks(path))
+    picked = random.Random(2)
+    mixed = "".join(picked.choice(["漢字", "x1", "'s", "'", "don't", "42", "—", "é", "!?"]) for _ in range(150_000))
+    for text in (mixed, "ab" * 100_000 + "1" + "cd" * 50_000 + " end", " " * 80_000 + "x" + "\n" * 40_000):
+        chunks = list(tokens.cut(text))
+        assert len(chunks) > 1 and sum(len(body) for _, body, _, _ in chunks) < 1.1 * len(text)
+        parts = [dict(zip(("ids", "head", "tail"), tokens.encode_chunk(codec, *c[1:])), step=c[3]) for c in chunks]
+        assert tokens.stitch(parts) == codec.encode(text)
+
+
 def test_repeated_strings_go_and_the_rest_stays(docs):
     length = 200
     data = {r.doc_id: (r.text or "").encode() for r in docs.collect()}

@@ -24,7 +24,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 CHUNK = 1 << 15
 OVERLAP = 1 << 10
 CACHED = 1 << 18
-BREAK = regex.compile(r"\S(?=\s)")
+# No piece of the split pattern goes on after such a character.
+BREAK = regex.compile(r"\p{L}(?=\P{L})|\p{N}(?=\P{N})|\S(?=\s)")
 
 
 def read_ranks(rank_file: str) -> dict[bytes, int]:
@@ -44,18 +45,18 @@ class Codec:
             self.tokens[rank] = token
         self.known: dict[str, bytes] = {}
 
-    def pieces(self, pieces: list[str]) -> bytes:
-        """Ids of consecutive pieces as little-endian unsigned 32-bit integers."""
+    def pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece as little-endian unsigned 32-bit integers."""
         if len(self.known) > CACHED:
             self.known.clear()
         known = self.known
         for piece in set(pieces):
             if piece not in known:
                 known[piece] = np.array(self.merges.encode_ordinary(piece), dtype="<u4").tobytes()
-        return b"".join([known[p] for p in pieces])
+        return [known[p] for p in pieces]
 
     def encode(self, text: str) -> bytes:
-        return self.pieces(self.split.findall(text))
+        return b"".join(self.pieces(self.split.findall(text)))
 
     def decode(self, ids: bytes) -> bytes:
         tokens = self.tokens
@@ -68,32 +69,33 @@ def _codec(rank_lines: bytes) -> Codec:
     return Codec({base64.b64decode(token): int(rank) for token, rank in pairs})
 
 
-def cut(text: str) -> Iterator[tuple[int, str, int]]:
-    """Overlapping chunks: number, body, and how far into it the previous chunk reaches.
+def cut(text: str) -> Iterator[tuple[int, str, int, int]]:
+    """Overlapping chunks: number, body, how far into it the previous chunk reaches, and where in it the next one starts.
 
-    No piece holds white space after another character, so a chunk that ends
-    at such a place shares at least that piece start with the next chunk.
+    Every chunk ends where any scan ends a piece, so it shares at least that
+    piece start with the next chunk.  The next chunk starts shortly before that
+    place, so chunks add up to little more than the text, however long its pieces.
     """
-    reached = 0
-    for number, start in enumerate(range(0, max(len(text), 1), CHUNK)):
+    number = start = reached = 0
+    while True:
         found = BREAK.search(text, start + CHUNK + OVERLAP)
         end = found.end() if found else len(text)
-        yield number, text[start:end + 1], max(reached - start, 0)
+        yield number, text[start:end + 1], reached, end - OVERLAP - start
         if not found:
             return
-        reached = end
+        number, start, reached = number + 1, end - OVERLAP, OVERLAP
 
 
-def encode_chunk(codec: Codec, body: str, reached: int) -> tuple[bytes, bytes, bytes]:
+def encode_chunk(codec: Codec, body: str, reached: int, step: int) -> tuple[bytes, bytes, bytes]:
     """Ids of a chunk, and the piece starts it shares with the previous and the next one.
 
     A shared start is a pair: characters from the later chunk's start, and ids before it.
     """
     pieces = codec.split.findall(body)
-    ids = [codec.pieces([p]) for p in pieces]
+    ids = codec.pieces(pieces)
     ends = np.cumsum([[0, 0], *([len(p), len(i) // 4] for p, i in zip(pieces, ids))], axis=0)[:-1]
     head = ends[ends[:, 0] <= reached]
-    tail = ends[ends[:, 0] >= CHUNK] - [CHUNK, 0]
+    tail = ends[ends[:, 0] >= step] - [step, 0]
     return b"".join(ids), head.astype("<i8").tobytes(), tail.astype("<i8").tobytes()
 
 
@@ -106,7 +108,7 @@ def stitch(chunks: list[dict]) -> bytes:
             break
         tail = np.frombuffer(here["tail"], "<i8").reshape(-1, 2)
         head = np.frombuffer(after["head"], "<i8").reshape(-1, 2)
-        tail = tail[tail[:, 0] >= start - CHUNK]
+        tail = tail[tail[:, 0] >= start - here["step"]]
         _, a, b = np.intersect1d(tail[:, 0], head[:, 0], return_indices=True)
         out.append(here["ids"][4 * first:4 * int(tail[a[0], 1])])
         start, first = head[b[0]].tolist()
@@ -118,20 +120,19 @@ def _encode_long(texts: DataFrame, rank_lines: bytes) -> DataFrame:
     def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for digest, text in zip(batch.column(0), batch.column(1)):
-                for number, body, reached in cut(text.as_py()):
+                for number, body, reached, step in cut(text.as_py()):
                     yield pa.RecordBatch.from_pydict({
                         "digest": [digest.as_py()], "chunk": pa.array([number], pa.int32()), "body": [body],
-                        "reached": pa.array([reached], pa.int32())})
+                        "reached": pa.array([reached], pa.int32()), "step": pa.array([step], pa.int32())})
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(rank_lines)
         for batch in batches:
-            found = [encode_chunk(codec, body.as_py(), reached.as_py())
-                     for body, reached in zip(batch.column("body"), batch.column("reached"))]
+            rows = zip(*(batch.column(n).to_pylist() for n in ("body", "reached", "step")))
+            ids, heads, tails = zip(*(encode_chunk(codec, *row) for row in rows)) if batch.num_rows else ([],) * 3
             yield pa.RecordBatch.from_arrays(
-                [batch.column("digest"), batch.column("chunk"), *(pa.array(c, pa.binary()) for c in zip(*found))]
-                if found else [pa.array([], t) for t in (pa.string(), pa.int32(), *[pa.binary()] * 3)],
-                ["digest", "chunk", "ids", "head", "tail"])
+                [*(batch.column(n) for n in ("digest", "chunk", "step")), *(pa.array(c, pa.binary()) for c in (ids, heads, tails))],
+                ["digest", "chunk", "step", "ids", "head", "tail"])
 
     def join_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,11 +140,11 @@ def _encode_long(texts: DataFrame, rank_lines: bytes) -> DataFrame:
                 [batch.column("digest"), pa.array([stitch(c.as_py()) for c in batch.column("chunks")], pa.binary())],
                 ["digest", "ids"])
 
-    chunks = texts.mapInArrow(cut_texts, "digest string, chunk int, body string, reached int")
+    chunks = texts.mapInArrow(cut_texts, "digest string, chunk int, body string, reached int, step int")
     encoded = chunks.repartition("digest", "chunk").mapInArrow(
-        encode_chunks, "digest string, chunk int, ids binary, head binary, tail binary")
+        encode_chunks, "digest string, chunk int, step int, ids binary, head binary, tail binary")
     return (encoded.groupBy("digest")
-            .agg(F.sort_array(F.collect_list(F.struct("chunk", "ids", "head", "tail"))).alias("chunks"))
+            .agg(F.sort_array(F.collect_list(F.struct("chunk", "step", "ids", "head", "tail"))).alias("chunks"))
             .mapInArrow(join_chunks, "digest string, ids binary"))
 
 
