@@ -73,6 +73,26 @@ def daily_viewers(cells: DataFrame) -> DataFrame:
                                                  F.sum("views").alias("views"))
 
 
+def title_retention(cells: DataFrame) -> DataFrame:
+    """Per title and week of a first view: how many of these viewers watch again in each later week.
+
+    Weeks are named by their Monday and run to the one of ``as_of``; a week without
+    a return has 0 viewers.  ``share`` is a percentage of the cohort.
+    """
+    monday = lambda day: F.date_sub(day, F.weekday(day))
+    weeks = (cells.where(F.col("user_no").isNotNull()).groupBy(*KEY, "user_no")
+             .agg(F.collect_set(monday(F.col("local_date"))).alias("weeks")))
+    active = (weeks.select(*KEY, F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+              .groupBy(*KEY, "cohort_week", "week").agg(F.count(F.lit(1)).alias("viewers")))
+    cohorts = active.groupBy(*KEY, "cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "viewers"))).alias("_m"))
+    every = F.sequence(F.col("cohort_week"), monday(F.col("as_of")), F.expr("interval 7 days"))
+    viewers = F.coalesce(F.try_element_at("_m", F.col("week")), F.lit(0))
+    size = F.try_element_at("_m", F.col("cohort_week"))
+    return cohorts.select("*", F.explode(every).alias("week")).select(
+        *KEY, "cohort_week", "week", viewers.alias("viewers"), share_pct(viewers, size).alias("share"))
+
+
 def _profile_text(counts: DataFrame, key_col: str, value_col: str, first: int, last: int,
                   name: str) -> DataFrame:
     """Shares of ``first..last`` buckets as one '|'-joined text per title.

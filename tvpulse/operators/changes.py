@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tvpulse.operators.joins import lookup_join
 from tvpulse.operators.ordering import positions
+from tvpulse.operators.records import field_cells
 
 FILE = "snapshot_at"
 RETIRED_FIELDS = ("top20_rank", "brand_fit", "audience_female_pct")
@@ -118,6 +119,24 @@ def merge_records(target: DataFrame, records: DataFrame, changed: DataFrame,
     return updated.unionByName(inserted)
 
 
+def last_edits(edits: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """(slug, field, value) as the latest edit of each item's field left it; other fields are ignored."""
+    return (edits.where(F.col("field").isin(*fields)).groupBy("slug", "field")
+            .agg(F.max(F.struct("edit_no", "value")).alias("_last")).select("slug", "field", "_last.value"))
+
+
+def field_drift(target: DataFrame, records: DataFrame, edits: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Fields whose stored value, after the edits made by hand, isn't the record's.
+
+    ``stored`` and ``recorded`` are compared as text; null and '' differ.
+    """
+    edited = last_edits(edits, fields).withColumnRenamed("value", "_edit").withColumn("_edited", F.lit(True))
+    stored = field_cells(target, fields).join(edited, ["slug", "field"], "left").select(
+        "slug", "field", F.when(F.col("_edited"), F.col("_edit")).otherwise(F.col("value")).alias("stored"))
+    recorded = field_cells(records, fields).withColumnRenamed("value", "recorded")
+    return stored.join(recorded, ["slug", "field"]).where(~F.col("stored").eqNullSafe(F.col("recorded")))
+
+
 def sync_summary(total: int, changed: int, removed: int, inserted: int, updated: int,
                  deleted: int, valid: bool) -> dict:
     noop = bool(valid and changed == 0 and removed == 0)

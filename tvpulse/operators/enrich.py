@@ -66,13 +66,16 @@ def first_image_url(status, body, prefix: str = IMAGE_PREFIX) -> F.Column:
 
     Bodies that are not a JSON object, error pages, empty results and a
     first result without a string path all give null; later results are
-    never used.
+    never used.  The parser ignores what follows a complete value, so the body
+    must also be valid as the only element of a list and as a member of an object.
     """
+    alone = (F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1) \
+        & F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "struct<v: string>")["v"].isNotNull()
     doc = F.from_json(body, RESPONSE_SCHEMA)
     first = F.try_element_at(doc["results"], F.lit(1))
     path = F.from_json(first, PATH_SCHEMA)["profile_path"]
     is_text = first.rlike(r'"profile_path"\s*:\s*"')
-    ok = (status == 200) & body.rlike(r"\A\s*\{") & is_text & resolved(path)
+    ok = (status == 200) & body.rlike(r"\A\s*\{") & alone & is_text & resolved(path)
     return F.when(ok, F.concat(F.lit(prefix), path))
 
 

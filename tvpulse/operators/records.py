@@ -8,7 +8,7 @@ at once: per-file logic is keyed by ``snapshot_at``, never by a driver loop.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ from tvpulse.operators.ordering import positions
 
 FILE = "snapshot_at"
 REQUIRED_COLUMNS = ("status", "title", "genre", "poster_url")
+# All text columns of a line-up file.
+LINE_COLUMNS = (
+    "status", "title", "genre", "sub_genres", "rating", "cast", "premiere", "days", "episodes", "poster_url",
+    "synopsis", "preview_url", "platform", "primary_url", "is_original", "is_primary_only", "partner_url",
+    "is_partner_original", "is_partner_only", "is_special", "special_url")
 STATUS_CASES = ("onair", "soon")
 DEFAULT_STATUS = "onair"
 POSTER_HOSTS = ("image.cdn-a.example", "image.cdn-b.example")
@@ -129,18 +134,22 @@ def snapshot_stamps(files: DataFrame, settings: DataFrame, key: str = STAMP_KEY)
 
 def build_catalog_records(lineup: DataFrame, settings: DataFrame,
                           hosts: Sequence[str] = POSTER_HOSTS) -> DataFrame:
-    """One typed record per kept line: ``snapshot_at``, ``line_no``, ``slug`` and the fields."""
+    """One typed record per kept line: ``snapshot_at``, ``line_no``, ``slug`` and the fields.
+
+    Null text reads as '', and so does an optional column that the line-up lacks.
+    """
     require_columns(lineup, REQUIRED_COLUMNS)
+    lineup = lineup.withColumns({c: F.lit(None).cast("string") for c in LINE_COLUMNS if c not in lineup.columns})
     ordered = positions(kept_lines(lineup), [F.col("line_no")], group_by=[FILE], name="sort_order")
     keyed = normalize_release_dates(assign_stable_keys(ordered))
     stamped = keyed.join(snapshot_stamps(lineup, settings), FILE, "left")
     trimmed_or_null = {c: F.nullif(utrim_or_empty(F.col(c)), F.lit(""))
                        for c in ("primary_url", "partner_url", "special_url")}
     values = {
-        "title": F.col("title"), "status": normalized_status(F.col("status")),
-        "genre": F.col("genre"), "sub_genres": F.col("sub_genres"), "rating": F.col("rating"),
-        "cast": F.col("cast"), "premiere": F.col("premiere"),
-        "premiere_month": F.col("premiere_month"), "days": F.col("days"),
+        **{c: F.coalesce(F.col(c), F.lit(""))
+           for c in ("title", "genre", "sub_genres", "rating", "cast", "days", "synopsis")},
+        "status": normalized_status(F.col("status")),
+        "premiere": F.col("premiere"), "premiere_month": F.col("premiere_month"),
         "episodes": digits_int(F.col("episodes")),
         "is_original": flag(F.col("is_original")),
         "is_primary_only": flag(F.col("is_primary_only")),
@@ -150,7 +159,6 @@ def build_catalog_records(lineup: DataFrame, settings: DataFrame,
         "sort_order": F.col("sort_order"),
         "updated_at": F.coalesce(F.col("updated_at"), F.lit("")),
         "platform": platform_label(F.col("platform")),
-        "synopsis": F.col("synopsis"),
         "preview_url": utrim_or_empty(F.col("preview_url")),
         "primary_url": trimmed_or_null["primary_url"],
         "partner_url": trimmed_or_null["partner_url"],
@@ -196,17 +204,48 @@ def fingerprint_rows(records: DataFrame, fields: Sequence[str] = FIELD_NAMES,
     return records.withColumn(name, fingerprint(fields))
 
 
-def encode_enums(df: DataFrame, col: str, cases: Sequence[str], ignore_case: bool = False,
+# How the hosted collection types the fields that aren't plain text.
+ENTRY_TYPES = {
+    "status": "enum", "premiere": "date", "episodes": "number", "sort_order": "number", "is_original": "boolean",
+    "is_primary_only": "boolean", "is_special": "boolean", "is_partner_original": "boolean",
+    "is_partner_only": "boolean", "special_url": "link", "primary_url": "link", "partner_url": "link", "poster": "image"}
+
+
+def field_cells(df: DataFrame, fields: Sequence[str] = FIELD_NAMES) -> DataFrame:
+    """One row per row of ``df`` and field: ``slug``, ``field`` and its ``value`` as text."""
+    cells = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields])
+    return df.select("slug", F.inline(cells))
+
+
+def write_entries(records: DataFrame, case_ids: Mapping[str, str]) -> DataFrame:
+    """The typed entries that a sync sends for ``records``: ``slug``, ``field``, ``type`` and ``value``.
+
+    Status labels become the collection's case ids; a label without one is an error
+    before any entry exists.  A null date or link is sent and clears the stored value;
+    a null episode count or poster isn't sent, so the stored value stays.
+    """
+    encoded, unknown = encode_enums(records, "status", case_ids, ignore_case=True)
+    labels = [r.status for r in unknown.select("status").distinct().limit(10).collect()]
+    if labels:
+        raise ValueError("no case id for status " + ", ".join(map(repr, labels)))
+    kinds = F.create_map(*[F.lit(x) for pair in ENTRY_TYPES.items() for x in pair])
+    left_out = F.col("field").isin(*KEEP_ON_NULL) & F.col("value").isNull()
+    return field_cells(encoded).where(~left_out).select(
+        "slug", "field", F.coalesce(F.try_element_at(kinds, F.col("field")), F.lit("string")).alias("type"), "value")
+
+
+def encode_enums(df: DataFrame, col: str, cases: Sequence[str] | Mapping[str, str], ignore_case: bool = False,
                  out: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Replace labels in ``col`` by their 1-based case ids.
+    """Replace labels in ``col`` by their case ids: those given, or else their 1-based places.
 
     Returns (encoded rows, rows whose label is not a case).  A sync fails
     on any violation, so callers check the second frame before writing.
     Case matching ignores letter case when ``ignore_case`` is set.
     """
     spark = df.sparkSession
-    table = spark.createDataFrame([(c, i) for i, c in enumerate(cases, start=1)],
-                                  "_label string, _case_id int")
+    named = isinstance(cases, Mapping)
+    table = spark.createDataFrame(list(cases.items()) if named else [(c, i) for i, c in enumerate(cases, start=1)],
+                                  f"_label string, _case_id {'string' if named else 'int'}")
     key = F.lower(F.col(col)) if ignore_case else F.col(col)
     if ignore_case:
         table = table.withColumn("_label", F.lower(F.col("_label")))

@@ -155,6 +155,12 @@ def daily_title_viewers(spark: SparkSession, source: str,
     return job.named(A.daily_viewers(job.cells(as_of)))
 
 
+def title_retention(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Weekly cohorts of each title's viewers, and how many of them come back in later weeks."""
+    job = AudienceJob(spark, source)
+    return job.named(A.title_retention(job.cells(as_of)))
+
+
 def profile_rows(spark: SparkSession, source: str, as_of=REPORT_DATE, **floors) -> DataFrame:
     """Report rows with ``as_of`` and ``total_uv``, not yet ordered."""
     return AudienceJob(spark, source).profile_rows(as_of, **floors)

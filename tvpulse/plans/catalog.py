@@ -19,12 +19,14 @@ from tvpulse.operators import records as R
 from tvpulse.operators.joins import lookup_join
 from tvpulse.plans.sync import SyncSpec, replay
 from tvpulse.session import materialize, work_dir
-from tvpulse.sources.tables import scan_table
+from tvpulse.sources.csv_files import read_checked_csv, read_optional_csv
+from tvpulse.sources.tables import scan_collection, scan_table
 from tvpulse.sources.versioned import SyncState, VersionedTable
 
 FILE = R.FILE
 LATEST_LINEUP = dt.datetime(2026, 5, 30, 20, tzinfo=dt.timezone.utc)
 SCHEMA_VERSION = "lineup-v3"
+STATUS_CASE_IDS = {"onair": "case-1", "soon": "case-2"}
 COLLECTION_COLUMNS = ["item_id", "slug"] + R.FIELD_NAMES
 
 
@@ -57,6 +59,19 @@ def catalog_records(spark: SparkSession, source: str,
     return all_records(spark, source, snapshot_at).select("slug", *R.FIELD_NAMES)
 
 
+def records_from_files(spark: SparkSession, lineups: str, settings: str) -> DataFrame:
+    """Typed records of every line-up file as editors deliver them.
+
+    Both paths hold CSV files in folders named ``snapshot_at=<landing time>``.  A
+    line-up without a settings file gets an empty data stamp.
+    """
+    lines = read_checked_csv(spark, lineups, R.REQUIRED_COLUMNS)
+    keys = read_optional_csv(spark, settings, "snapshot_at timestamp, line_no long, key string, value string",
+                             required=("key", "value"))
+    at = F.col(FILE).cast("timestamp")
+    return R.build_catalog_records(lines.withColumn(FILE, at), keys.withColumn(FILE, at)).select(FILE, "slug", *R.FIELD_NAMES)
+
+
 def lineup_snapshot_validation(spark: SparkSession, source: str) -> DataFrame:
     """Per line-up file, whether it may be synced and why not."""
     rows, _ = _lineup(spark, source)
@@ -105,7 +120,7 @@ def schema_after_evolution(target: DataFrame) -> DataFrame:
 
 def catalog_schema_evolution(spark: SparkSession, source: str) -> DataFrame:
     """The collection's fields after the schema step: kept or added."""
-    return schema_after_evolution(scan_table(spark, source, "catalog_items"))
+    return schema_after_evolution(scan_collection(spark, source))
 
 
 def _valid_fingerprints(spark, source):
@@ -139,7 +154,7 @@ def removed_slugs(spark: SparkSession, source: str) -> DataFrame:
 def catalog_sync_runs(spark: SparkSession, source: str, force: bool = False) -> DataFrame:
     """One summary row per line-up file of a replay of all files in order."""
     validation, fps = _valid_fingerprints(spark, source)
-    initial = scan_table(spark, source, "catalog_items")
+    initial = scan_collection(spark, source)
     return C.runs_summary(validation, fps, initial, force).select(
         FILE, "valid", "total", "changed", "removed", "inserted", "updated", "deleted", "noop")
 
@@ -157,7 +172,7 @@ def catalog_upsert_plan(spark: SparkSession, source: str,
     recs, valid = _one_file(spark, source, snapshot_at)
     if not valid:
         recs = recs.limit(0)
-    items = scan_table(spark, source, "catalog_items")
+    items = scan_collection(spark, source)
     return C.plan_upserts(recs.select("slug"), items).select("slug", "action", "item_id")
 
 
@@ -165,7 +180,7 @@ def catalog_stale_items(spark: SparkSession, source: str,
                         snapshot_at: dt.datetime = LATEST_LINEUP) -> DataFrame:
     """Items a sync of one file would delete, hand-made items included."""
     recs, valid = _one_file(spark, source, snapshot_at)
-    items = scan_table(spark, source, "catalog_items")
+    items = scan_collection(spark, source)
     if not valid:
         return items.select("item_id", "slug").limit(0)
     return C.find_stale_rows(items, recs).select("item_id", "slug")
@@ -175,7 +190,7 @@ def catalog_apply_snapshot(spark: SparkSession, source: str,
                            snapshot_at: dt.datetime = LATEST_LINEUP) -> DataFrame:
     """The collection after one forced sync of one file onto the collection as found."""
     recs, valid = _one_file(spark, source, snapshot_at)
-    items = scan_table(spark, source, "catalog_items")
+    items = scan_collection(spark, source)
     if not valid:
         return items
     evolved = C.evolve_schema(items, R.RECORD_FIELDS, C.RETIRED_FIELDS)
@@ -185,6 +200,28 @@ def catalog_apply_snapshot(spark: SparkSession, source: str,
     return merged.select(*COLLECTION_COLUMNS)
 
 
+def catalog_write_entries(spark: SparkSession, source: str, snapshot_at: dt.datetime = LATEST_LINEUP,
+                          case_ids: dict[str, str] = STATUS_CASE_IDS) -> DataFrame:
+    """The typed field entries that a forced sync of one file sends to the hosted collection."""
+    recs, valid = _one_file(spark, source, snapshot_at)
+    return R.write_entries(recs if valid else recs.limit(0), case_ids)
+
+
+def lineup_field_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Fields of the hosted catalog that no sync would repair, as the saved fingerprints are unchanged.
+
+    They were edited by hand after the last sync, or kept an older value because
+    the record has none.
+    """
+    root = work_dir(spark, "catalog")
+    sync_catalog(spark, source, f"{root}/collection", f"{root}/state")
+    synced = SyncState(spark, f"{root}/state", SCHEMA_VERSION).saved_at()
+    collection = VersionedTable(spark, f"{root}/collection").read()
+    if synced is None or collection is None:
+        return spark.createDataFrame([], "slug string, field string, stored string, recorded string")
+    return C.field_drift(collection, all_records(spark, source, synced), scan_table(spark, source, "catalog_edits"), R.FIELD_NAMES)
+
+
 def sync_catalog(spark: SparkSession, source: str, collection_root: str, state_root: str,
                  force: bool = False, publish: bool = True) -> list[dict]:
     """Replay every line-up file in order into the collection at ``collection_root``.
@@ -198,7 +235,7 @@ def sync_catalog(spark: SparkSession, source: str, collection_root: str, state_r
     recs.write.partitionBy(FILE).parquet(staged)
     recs = spark.read.parquet(staged)
     validation = R.validate_snapshots(rows, recs)
-    initial = scan_table(spark, source, "catalog_items")
+    initial = scan_collection(spark, source)
     return replay(spark, recs, validation, collection_root, state_root, initial,
                   catalog_spec(), force, publish)
 
@@ -208,7 +245,7 @@ def catalog_sync(spark: SparkSession, source: str, force: bool = False) -> DataF
     root = work_dir(spark, "catalog")
     sync_catalog(spark, source, f"{root}/collection", f"{root}/state", force)
     current = VersionedTable(spark, f"{root}/collection").read()
-    return (current if current is not None else scan_table(spark, source, "catalog_items")) \
+    return (current if current is not None else scan_collection(spark, source)) \
         .select(*COLLECTION_COLUMNS)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from tvpulse.operators.records import fingerprint
 from tvpulse.plans.audience import REPORT_DATE, AudienceJob
 from tvpulse.plans.sync import SyncSpec, replay
 from tvpulse.session import materialize, work_dir
-from tvpulse.sources.batches import assign_batches
+from tvpulse.sources.batches import LOST, OK, Batch, Sink, arrived
 from tvpulse.sources.tables import scan_table
 from tvpulse.sources.versioned import VersionedTable
 
@@ -29,7 +31,29 @@ COLLECTION_SCHEMA = T.StructType(
     + [T.StructField(n, T.IntegerType() if t == "int" else T.StringType()) for n, t in K.RANK_FIELDS])
 
 
-def ranking_spec(sink=None) -> SyncSpec:
+def accept(kind: str, rows: list[dict]) -> None:
+    """A collection in this process that acknowledges every batch."""
+
+
+def recorded_collection(answers: list) -> Sink:
+    """A collection that answers each attempt at a batch as recorded; without a record it acknowledges.
+
+    ``answers`` are rows of one run.  'lost' means that the batch arrived but its
+    answer did not; anything else but 'ok' that nothing arrived.
+    """
+    known = {(r.kind, r.batch, r.attempt): r.answer for r in answers}
+
+    def send(kind: str, batch: Batch) -> None:
+        answer = known.get((kind, batch.number, batch.attempt), OK)
+        if answer == LOST:
+            raise TimeoutError("no answer came")
+        if answer != OK:
+            raise ConnectionRefusedError(answer or "refused")
+
+    return send
+
+
+def ranking_spec(sink: Sink | None = None) -> SyncSpec:
     """Ranking writes leave out null and '' values, so such a field keeps the old value."""
     return SyncSpec(fields=K.RANK_FIELDS, schema_version=SCHEMA_VERSION,
                     keeps_old=lambda f, v: v.isNull() | (v.cast("string") == ""), sink=sink)
@@ -102,13 +126,29 @@ def ranking_sync_runs(spark: SparkSession, source: str, force: bool = False) ->
 
 
 def ranking_write_batches(spark: SparkSession, source: str, size: int = 200) -> DataFrame:
-    """Batches of the upserts and deletes of every changing ranking run."""
-    validation, valid = _accepted(spark, source)
-    runs = C.accepted_runs(validation)
-    ups = C.changes_per_run(valid, runs).select(FILE, F.lit("upsert").alias("kind"), "slug")
-    dels = C.removed_per_run(valid, runs).select(FILE, F.lit("delete").alias("kind"), "slug")
-    return assign_batches(ups.unionByName(dels), size, group_by=[FILE, "kind"]) \
-        .select(FILE, "kind", "slug", "batch")
+    """The batches that the ranking runs send to a collection which acknowledges them all."""
+    return _deliveries(spark, source, lambda stamp: accept, size).drop("attempts")
+
+
+def ranking_outbox(spark: SparkSession, source: str) -> DataFrame:
+    """What arrived of each ranking run at a collection with recorded outages, and how often it was sent.
+
+    ``sink_answers`` holds the collection's answers; it is a fixed log of a few dozen rows.
+    """
+    answers = scan_table(spark, source, "sink_answers").collect()
+    return _deliveries(spark, source, lambda stamp: recorded_collection([r for r in answers if r[FILE] == stamp]))
+
+
+def _deliveries(spark: SparkSession, source: str, sink_of: Callable[[dt.datetime], Sink], size: int = 200) -> DataFrame:
+    """One row per run, kind and slug that arrived, replaying all uploads onto an empty collection."""
+    root = work_dir(spark, "ranking-outbox")
+    spec = ranking_spec()
+    spec.batch_size = size
+    sync_ranking(spark, source, f"{root}/collection", f"{root}/state", spec=spec, sink_of=sink_of)
+    empty = spark.createDataFrame([], "snapshot_at timestamp, kind string, slug string, batch int, attempts int")
+    runs = [arrived(log).select(F.lit(stamp).cast("timestamp").alias(FILE), "kind", "slug", "batch",
+                                F.size("outcomes").alias("attempts")) for stamp, log in spec.outbox]
+    return reduce(DataFrame.unionByName, runs, empty)
 
 
 def ranking_changed_slots(spark: SparkSession, source: str) -> DataFrame:
@@ -131,8 +171,12 @@ def title_rank_movement(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sync_ranking(spark: SparkSession, source: str, collection_root: str, state_root: str,
-                 force: bool = False, publish: bool = True, sink=None) -> list[dict]:
-    """Replay every rank upload in order into the ranking collection."""
+                 force: bool = False, publish: bool = True, sink: Sink | None = None,
+                 spec: SyncSpec | None = None, sink_of: Callable[[dt.datetime], Sink] | None = None) -> list[dict]:
+    """Replay every rank upload in order into the ranking collection.
+
+    ``sink`` receives the write batches; ``sink_of`` names another one for each run.
+    """
     ranks, recs = _records(spark, source)
     staged = work_dir(spark, "ranking-records")
     recs.write.partitionBy(FILE).parquet(staged)
@@ -140,13 +184,13 @@ def sync_ranking(spark: SparkSession, source: str, collection_root: str, state_r
     validation = K.validate_uploads(ranks, recs)
     empty = spark.createDataFrame([], COLLECTION_SCHEMA)
     return replay(spark, recs, validation, collection_root, state_root, empty,
-                  ranking_spec(sink), force, publish)
+                  spec or ranking_spec(sink), force, publish, sink_of)
 
 
 def ranking_sync(spark: SparkSession, source: str, force: bool = False) -> DataFrame:
-    """The ranking collection after syncing every rank upload in order."""
+    """The ranking collection after syncing every rank upload in order, sent in batches."""
     root = work_dir(spark, "ranking")
-    sync_ranking(spark, source, f"{root}/collection", f"{root}/state", force)
+    sync_ranking(spark, source, f"{root}/collection", f"{root}/state", force, sink=accept)
     current = VersionedTable(spark, f"{root}/collection").read()
     return current if current is not None else spark.createDataFrame([], COLLECTION_SCHEMA)
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tvpulse.operators import changes as C
-from tvpulse.session import cut_lineage
+from tvpulse.session import cut_lineage, materialize
+from tvpulse.sources.batches import ATTEMPTS, RETRY_WAIT_SECONDS, Sink, arrived, deliver
 from tvpulse.sources.versioned import SyncState, VersionedTable
 
 FILE = "snapshot_at"
@@ -30,8 +31,10 @@ class SyncSpec:
     keeps_old: Callable[[str, Column], Column]
     retired: Sequence[str] = ()
     batch_size: int = 200
-    sink: Callable[[str, list[dict]], None] | None = None
-    extra: dict = field(default_factory=dict)
+    sink: Sink | None = None
+    attempts: int = ATTEMPTS
+    retry_wait: float = RETRY_WAIT_SECONDS
+    outbox: list[tuple[dt.datetime, DataFrame]] = field(default_factory=list)
 
     @property
     def names(self) -> list[str]:
@@ -47,6 +50,12 @@ def sync_run(spark: SparkSession, records: DataFrame, valid: bool, stamp: dt.dat
     ``publish`` off nothing at all is written.  The collection version is
     written before the state, so a failure in between leaves a state that
     is older than the collection and the next run re-sends those changes.
+
+    With a sink, the changed records go to the hosted collection first, in the
+    order of their lines, then its stale items by slug.  If a batch fails for
+    good, the run fails: it sends nothing more and saves no state, while what
+    arrived stays in the collection, so the next run sends the rest.  Every run's
+    delivery log is added to ``spec.outbox``.
     """
     total = records.count()
     if not valid:
@@ -75,21 +84,35 @@ def sync_run(spark: SparkSession, records: DataFrame, valid: bool, stamp: dt.dat
         total, n_changed, n_removed, plan["i"] or 0, plan["u"] or 0, n_deleted, True))
     if not publish:
         return dict(summary, published=False)
-    nxt = C.merge_records(evolved, records, changed, spec.names, spec.keeps_old,
-                          F.lit(stamp).cast("timestamp"))
+    kept, complete = records, True
     if spec.sink is not None:
-        from tvpulse.sources.batches import write_in_batches
-        write_in_batches(changed.select("slug", *spec.names), "upsert", spec.sink, spec.batch_size)
-        write_in_batches(stale.select("slug"), "delete", spec.sink, spec.batch_size)
-    collection.write(nxt)
-    state.save(records.select("slug", "fingerprint"), stamp)
-    return dict(summary, published=True)
+        log, complete = _send(changed, stale, spec)
+        spec.outbox.append((stamp, log))
+        received = materialize(arrived(log), "received").select("kind", "slug")
+        changed = changed.join(received.where("kind = 'upsert'"), "slug", "left_semi")
+        kept = evolved.select("slug").join(received.where("kind = 'delete'"), "slug", "left_anti")
+    collection.write(C.merge_records(evolved, kept, changed, spec.names, spec.keeps_old,
+                                     F.lit(stamp).cast("timestamp")))
+    if complete:
+        state.save(records.select("slug", "fingerprint"), stamp)
+    return dict(summary, published=complete)
+
+
+def _send(changed: DataFrame, stale: DataFrame, spec: SyncSpec) -> tuple[DataFrame, bool]:
+    """Deliver a run's writes; the log of what was sent, and whether all of it was acknowledged."""
+    options = dict(size=spec.batch_size, attempts=spec.attempts, wait=spec.retry_wait)
+    log, complete = deliver(changed.select("line_no", "slug", *spec.names), "upsert", spec.sink, "line_no", **options)
+    if complete:
+        deletes, complete = deliver(stale.select("slug"), "delete", spec.sink, "slug", **options)
+        log = log.unionByName(deletes)
+    return log, complete
 
 
 def replay(spark: SparkSession, records: DataFrame, validation: DataFrame,
            collection_root: str, state_root: str, initial: DataFrame, spec: SyncSpec,
-           force: bool = False, publish: bool = True) -> list[dict]:
-    """Run ``sync_run`` for each file in ``snapshot_at`` order.
+           force: bool = False, publish: bool = True,
+           sink_of: Callable[[dt.datetime], Sink] | None = None) -> list[dict]:
+    """Run ``sync_run`` for each file in ``snapshot_at`` order, each with its own sink if ``sink_of`` names one.
 
     Files at or before the state's last save are skipped, so a restarted
     replay resumes where the last run that saved left off.  The driver
@@ -104,6 +127,8 @@ def replay(spark: SparkSession, records: DataFrame, validation: DataFrame,
         if last is not None and stamp <= last:
             continue
         recs = records.where(F.col(FILE) == F.lit(stamp))
+        if sink_of:
+            spec.sink = sink_of(stamp)
         log.append(sync_run(spark, recs, bool(row["valid"]), stamp, collection, state,
                             initial, spec, force, publish))
     return log

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tvpulse.operators.records import LINE_COLUMNS
+
 S = T.StringType()
 L = T.LongType()
 
@@ -43,11 +45,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
     "lineup_rows": T.StructType(
         [T.StructField("snapshot_at", T.TimestampType()), T.StructField("line_no", L)]
-        + [T.StructField(c, S) for c in (
-            "status", "title", "genre", "sub_genres", "rating", "cast", "premiere",
-            "days", "episodes", "poster_url", "synopsis", "preview_url", "platform",
-            "primary_url", "is_original", "is_primary_only", "partner_url",
-            "is_partner_original", "is_partner_only", "is_special", "special_url")]
+        + [T.StructField(c, S) for c in LINE_COLUMNS]
     ),
     "lineup_settings": T.StructType([
         T.StructField("snapshot_at", T.TimestampType()),
@@ -93,6 +91,19 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("key", S),
         T.StructField("value", S),
     ]),
+    "catalog_edits": T.StructType([
+        T.StructField("edit_no", L),
+        T.StructField("slug", S),
+        T.StructField("field", S),
+        T.StructField("value", S),
+    ]),
+    "sink_answers": T.StructType([
+        T.StructField("snapshot_at", T.TimestampType()),
+        T.StructField("kind", S),
+        T.StructField("batch", L),
+        T.StructField("attempt", L),
+        T.StructField("answer", S),
+    ]),
     "person_search": T.StructType([
         T.StructField("query", S),
         T.StructField("http_status", T.IntegerType()),
@@ -101,6 +112,25 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Tables filled from editors' files need only these columns; the others read as null where they are missing.
+NEEDED_COLUMNS = {
+    "lineup_rows": ["snapshot_at", "line_no", "status", "title", "genre", "poster_url"],
+    "rank_uploads": ["snapshot_at", "line_no", "gender", "age", "rank", "title", "main_genre"],
+}
+
+
+def scan_collection(spark: SparkSession, source: str, name: str = "catalog_items") -> DataFrame:
+    """The items of a hosted collection with the fields it has at present.
+
+    Syncs add fields and drop retired ones, so only the item's id and slug are certain.
+    """
+    items = spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
+    missing = [c for c in ("item_id", "slug") if c not in items.columns]
+    if missing:
+        raise ValueError(f"{name} lacks columns: {', '.join(missing)}")
+    return items
+
+
 def scan_table(spark: SparkSession, source: str, name: str,
                columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` under folder ``source`` with its declared schema.
@@ -111,7 +141,7 @@ def scan_table(spark: SparkSession, source: str, name: str,
     """
     path = f"{source.rstrip('/')}/{name}.parquet"
     stored = spark.read.parquet(path).columns
-    missing = [c for c in columns or SCHEMAS[name].names if c not in stored]
+    missing = [c for c in columns or NEEDED_COLUMNS.get(name, SCHEMAS[name].names) if c not in stored]
     if missing:
         raise ValueError(f"{name} lacks columns: {', '.join(missing)}")
     df = spark.read.schema(SCHEMAS[name]).parquet(path)
