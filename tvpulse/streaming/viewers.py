@@ -3,11 +3,13 @@
 Streaming aggregation cannot count distinct values directly, so the state
 is the exact set of (title, viewer) keys with their view counts: the
 stream is grouped by those keys in update mode, and each micro-batch's
-updated keys are written to the sink folder under their epoch number.  A
-retried epoch overwrites its own folder, and the checkpoint records which
-epochs are done, so a restart neither loses nor double-counts rows.  The
-per-title result is read from the sink: the latest count of each key,
-then counted per title.
+updated keys are appended to the sink folder.  Counts only grow, so a
+retried micro-batch that appends the same keys again changes nothing, and a
+restart neither loses nor double-counts rows.  The per-title result is read
+from the sink: the highest count of each key, then counted per title.
+
+Keys hold the title itself.  Numbers given to titles would shift when new
+titles appear, and saved counts would move to other titles.
 """
 
 from __future__ import annotations
@@ -20,36 +22,32 @@ from pyspark.sql import functions as F
 from tvpulse.operators import views as V
 
 LATENESS_DAYS = 7
+# Files of one landing date may still come while those of the next two do.
+SLACK = "2 days"
 
 
-def _epoch_sink(path: str):
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
-    return write
+def _titled(log_stream: DataFrame, redirects: DataFrame, meta: DataFrame, as_of: dt.date) -> DataFrame:
+    names = V.title_names(meta)
+    return V.name_titles(V.titled_views(log_stream, redirects, meta, as_of, names=names), names)
 
 
-def start_title_viewers(log_stream: DataFrame, redirects: DataFrame, meta: DataFrame,
-                        as_of: dt.date, sink: str, checkpoint: str, trigger: dict | None = None):
-    """Start the running (title, viewer) count; returns the StreamingQuery."""
-    views = V.titled_views(log_stream, redirects, meta, as_of)
-    keyed = views.groupBy("title_id", "user_no").agg(F.count(F.lit(1)).alias("views"))
-    return (keyed.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(_epoch_sink(sink))
+def _start(keyed: DataFrame, sink: str, checkpoint: str, trigger: dict | None):
+    return (keyed.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, epoch: batch.write.mode("append").parquet(sink))
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _latest(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
-    updates = spark.read.parquet(sink)
-    return updates.groupBy(*keys).agg(F.max("views").alias("views"))
+def start_title_viewers(log_stream: DataFrame, redirects: DataFrame, meta: DataFrame,
+                        as_of: dt.date, sink: str, checkpoint: str, trigger: dict | None = None):
+    """Start the running (title, viewer) count; returns the StreamingQuery."""
+    views = _titled(log_stream, redirects, meta, as_of)
+    return _start(views.groupBy("title", "user_no").agg(F.count(F.lit(1)).alias("views")), sink, checkpoint, trigger)
 
 
-def read_title_viewers(spark: SparkSession, sink: str, meta: DataFrame) -> DataFrame:
+def read_title_viewers(spark: SparkSession, sink: str) -> DataFrame:
     """Per title: distinct non-null viewers and view rows so far."""
-    latest = _latest(spark, sink, ["title_id", "user_no"])
-    per_title = latest.groupBy("title_id").agg(F.count("user_no").alias("total_uv"),
-                                               F.sum("views").alias("views"))
-    return V.name_titles(per_title, V.title_names(meta)).select("title", "total_uv", "views")
+    latest = spark.read.parquet(sink).groupBy("title", "user_no").agg(F.max("views").alias("views"))
+    return latest.groupBy("title").agg(F.count("user_no").alias("total_uv"), F.sum("views").alias("views"))
 
 
 def start_daily_viewers(log_stream: DataFrame, redirects: DataFrame, meta: DataFrame,
@@ -57,26 +55,21 @@ def start_daily_viewers(log_stream: DataFrame, redirects: DataFrame, meta: DataF
                         lateness_days: int = LATENESS_DAYS, trigger: dict | None = None):
     """Start the per-date count, accepting rows landing up to ``lateness_days`` late.
 
-    A row counts only if its landing date ``dt`` is at most
-    ``lateness_days`` after its local date.  The stream arrives in landing
-    order, so the watermark on the local date (with two days of margin for
-    the UTC+9 shift) never passes a row that still counts, and the state of
-    older dates is dropped.
+    A row counts only if its landing date ``dt`` is at most ``lateness_days``
+    after its local date.  Rows arrive in order of landing, so counts are kept per
+    landing date and leave the state once the stream is ``SLACK`` past it, however
+    late their views are.  The reader adds the landing dates up.
     """
-    views = V.titled_views(log_stream, redirects, meta, as_of)
-    landed = F.to_date(F.col("dt"), "yyyy-MM-dd")
-    counted = views.where(F.datediff(landed, F.col("local_date")) <= lateness_days) \
-        .withColumn("event_day", F.col("local_date").cast("timestamp"))
-    keyed = (counted.withWatermark("event_day", f"{lateness_days + 2} days")
-             .groupBy("title_id", "event_day", "user_no").agg(F.count(F.lit(1)).alias("views")))
-    return (keyed.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(_epoch_sink(sink))
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def read_daily_viewers(spark: SparkSession, sink: str, meta: DataFrame) -> DataFrame:
-    latest = _latest(spark, sink, ["title_id", "event_day", "user_no"])
-    per_day = latest.groupBy("title_id", F.to_date("event_day").alias("local_date")).agg(
+    landed = F.try_to_date(F.col("dt"), "yyyy-MM-dd").cast("timestamp")
+    stream = log_stream.withColumn("landed", landed).withWatermark("landed", SLACK)
+    views = _titled(stream, redirects, meta, as_of).where(F.datediff("landed", "local_date") <= lateness_days)
+    keyed = views.groupBy("landed", "title", "local_date", "user_no").agg(F.count(F.lit(1)).alias("views"))
+    return _start(keyed, sink, checkpoint, trigger)
+
+
+def read_daily_viewers(spark: SparkSession, sink: str) -> DataFrame:
+    """Per title and local date: distinct non-null viewers and view rows so far."""
+    keys = ["title", "local_date", "user_no"]
+    latest = spark.read.parquet(sink).groupBy("landed", *keys).agg(F.max("views").alias("views"))
+    return latest.groupBy(*keys).agg(F.sum("views").alias("views")).groupBy("title", "local_date").agg(
         F.count("user_no").alias("uv"), F.sum("views").alias("views"))
-    return V.name_titles(per_day, V.title_names(meta)).select("title", "local_date", "uv", "views")
