@@ -7,6 +7,8 @@ ranking as text files, which become keyed records ``gender-age-NN``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,25 +40,48 @@ def _map(mapping: dict, c, default):
     return expr.otherwise(default)
 
 
-def segment_top_titles(demo: DataFrame, metadata: DataFrame, names: DataFrame,
-                       n: int = TOP_N) -> DataFrame:
-    """Top ``n`` titles by distinct viewers in each gender x age segment.
+def segment_audience(demo: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The viewers of each title in every segment that their views fall in.
 
-    A viewer counts in every segment their views fall in; viewers of
-    unknown gender or age count only in the 'all' levels.  Each level is
-    counted from the viewers themselves, since distinct counts do not add
-    up.  The per-segment top-n is taken by a ranked window that Spark
-    limits per partition before the shuffle.
+    Viewers of unknown gender or age count only in the 'all' levels.  A viewer
+    whose age changes within the window can occur twice in a segment.
     """
     g, a = F.col("gender"), F.col("age_group")
     age_code = _map(AGE_CODES, a, None)
-    keyed = demo.select(*KEY, "user_no", "gender", "age_group").distinct().select(
-        *KEY, "user_no",
+    held = [*KEY, "user_no", *keep]
+    keyed = demo.select(*held, "gender", "age_group").distinct().select(
+        *held,
         F.explode(F.filter(F.array(F.lit(ALL_GENDERS), F.when(g.isin("F", "M"), g)),
                            lambda x: x.isNotNull())).alias("seg_gender"),
         F.filter(F.array(F.lit(ALL_AGES), age_code), lambda x: x.isNotNull()).alias("_ages"))
-    keyed = keyed.select(*KEY, "user_no", "seg_gender", F.explode("_ages").alias("seg_age"))
-    uv = keyed.groupBy("as_of", "seg_gender", "seg_age", "title_id").agg(
+    return keyed.select(*held, "seg_gender", F.explode("_ages").alias("seg_age"))
+
+
+def daily_reach(demo: DataFrame, top: DataFrame, names: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Unique viewers of each ranked title and segment on every date from ``first`` to ``last``.
+
+    ``change`` is the difference from the day before; dates without a view count 0.
+    """
+    listed = lookup_join(top.select("gender", "age", "rank", "title"), names, ["title"])
+    days = listed.select("*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("local_date"))
+    audience = segment_audience(lookup_join(demo, listed.select("title_id").distinct(), ["title_id"], "left_semi"), ("local_date",))
+    uv = audience.groupBy(F.col("seg_gender").alias("gender"), F.col("seg_age").alias("age"), "title_id", "local_date") \
+        .agg(F.count_distinct("user_no").alias("uv"))
+    slot = Window.partitionBy("gender", "age", "title").orderBy("local_date")
+    filled = days.join(uv, ["gender", "age", "title_id", "local_date"], "left").fillna(0, ["uv"])
+    return filled.select("gender", "age", "rank", "title", "local_date", "uv",
+                         (F.col("uv") - F.lag("uv").over(slot)).alias("change"))
+
+
+def segment_top_titles(demo: DataFrame, metadata: DataFrame, names: DataFrame,
+                       n: int = TOP_N) -> DataFrame:
+    """Top ``n`` titles by distinct viewers in each gender x age segment.
+
+    Each level is counted from the viewers themselves, since distinct counts
+    do not add up.  The per-segment top-n is taken by a ranked window that
+    Spark limits per partition before the shuffle.
+    """
+    uv = segment_audience(demo).groupBy("as_of", "seg_gender", "seg_age", "title_id").agg(
         F.count_distinct("user_no").alias("uv")).where(F.col("uv") > 0)
     uv = name_titles(uv, names)
     w = Window.partitionBy("as_of", "seg_gender", "seg_age").orderBy(F.col("uv").desc(), F.col("title"))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tvpulse.operators import enrich as E
 from tvpulse.plans.audience import REPORT_DATE, profile_rows
+from tvpulse.plans.catalog import LATEST_LINEUP, all_records
 from tvpulse.session import cut_lineage, work_dir
 from tvpulse.sources.keyed_json import read_keyed_json, write_keyed_json
 from tvpulse.sources.tables import scan_table
@@ -54,17 +57,17 @@ def image_cache_json_export(spark: SparkSession, source: str, output: str | None
 
 
 def refresh_image_cache(spark: SparkSession, source: str, cache_root: str,
-                        resolver=None) -> dict:
+                        search=None) -> dict:
     """Look up the on-air cast names the cache misses and write the new cache once.
 
-    Without a resolver the recorded person-search responses answer the
-    lookups.  Returns the coverage of the new cache.
+    ``search`` asks a person-search service (see ``enrich.look_up_images``); without
+    it the recorded responses answer.  Returns the coverage of the new cache.
     """
     misses = cast_cache_misses(spark, source)
-    if resolver is None:
+    if search is None:
         fetched = E.lookup_recorded(misses, scan_table(spark, source, "person_search"))
     else:
-        fetched = E.lookup_keys(misses, resolver)
+        fetched = E.look_up_images(misses, search).select("name", F.col("image_url").alias("value"))
     fetched = cut_lineage(fetched)
     store = VersionedTable(spark, cache_root)
     current = store.read()
@@ -76,10 +79,18 @@ def refresh_image_cache(spark: SparkSession, source: str, cache_root: str,
     return {"total": row["total"], "resolved": row["resolved"]}
 
 
-def cast_image_enrichment(spark: SparkSession, source: str) -> DataFrame:
+def upcoming_cast_lookups(spark: SparkSession, source: str, search,
+                          snapshot_at: dt.datetime = LATEST_LINEUP) -> DataFrame:
+    """Picture lookups for the cast of titles coming soon whose images the cache lacks, one row per name."""
+    soon = all_records(spark, source, snapshot_at).where(F.col("status") == "soon")
+    names = E.find_cache_misses(E.explode_names(soon, "cast"), scan_table(spark, source, "image_cache"))
+    return E.look_up_images(names, search)
+
+
+def cast_image_enrichment(spark: SparkSession, source: str, search=None) -> DataFrame:
     """The image cache after refreshing the cast of on-air report titles."""
     root = work_dir(spark, "image-cache")
-    refresh_image_cache(spark, source, root)
+    refresh_image_cache(spark, source, root, search)
     return VersionedTable(spark, root).read()
 
 
