@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tvpulse.llm import (
     alignment, archives, fingerprints, language, mixing, neardup, neighbours, quality, substrings, tokens, toxicity,
     urls, vectorcodes)
-from tvpulse.session import work_dir
+from tvpulse.session import materialize, work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,10 +30,15 @@ def remainder(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
-def labelled(spark: SparkSession, folder: str, label: str, learn: Column) -> DataFrame:
-    """(text, label) of the labelled documents that a model may learn from."""
+def labelled(spark: SparkSession, folder: str, label: str, learn: Column, per_label: int) -> DataFrame:
+    """(text, label) of labelled documents that a model may learn from: at most ``per_label`` of each label.
+
+    They are chosen by a hash of their ids, so only the chosen texts leave their scan.
+    """
     marks = table(spark, folder, "labels").where(learn).select("doc_id", label)
-    return table(spark, folder, "documents").where(learn).select("doc_id", "text").join(marks, "doc_id")
+    chosen = [marks.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label) for value in (0, 1)]
+    texts = table(spark, folder, "documents").select("doc_id", "text")
+    return materialize(texts.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id"), "labelled-texts")
 
 
 def judged(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
@@ -43,13 +48,13 @@ def judged(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; every fifth document is held out from learning."""
-    machine = quality.train(labelled(spark, folder, "quality", remainder(5) != 0))
+    machine = quality.train(labelled(spark, folder, "quality", remainder(5) != 0, 1500))
     return judged(quality.score_quality(table(spark, folder, "documents"), machine), remainder(5) == 0, 0.3)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document; a third of the documents is held out from learning."""
-    network = toxicity.train(labelled(spark, folder, "toxic", remainder(3) != 1))
+    network = toxicity.train(labelled(spark, folder, "toxic", remainder(3) != 1, 1000))
     return judged(toxicity.score_toxicity(table(spark, folder, "documents"), network), remainder(3) == 1, 0.7)
 
 
