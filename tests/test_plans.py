@@ -32,3 +32,15 @@ def test_audience_report_runs_without_python(spark, data_dir):
     text = plan_text(rows)
     assert not any(node in text for node in PYTHON_NODES)
     assert "BroadcastHashJoin" in text
+
+
+def test_the_report_reads_the_watch_log_once(spark, data_dir, monkeypatch):
+    from tvpulse.operators import audience as A
+
+    written = []
+    whole = A.materialize
+    monkeypatch.setattr(A, "materialize", lambda df, name: written.append(plan_text(df)) or whole(df, name))
+    for as_of in (audience.REPORT_DATE, [audience.REPORT_DATE, audience.REPORT_DATE.replace(day=30)]):
+        rows = audience.profile_rows(spark, os.path.join(data_dir, "sf0.01"), as_of)
+        assert "watch_log.parquet" not in plan_text(rows)
+    assert len(written) == 2 and all("watch_log.parquet" in text for text in written)

@@ -14,6 +14,9 @@ absorbs repeated log rows.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,8 @@ from tvpulse.functions.shares import share_pct, share_tenths, tenths_text
 from tvpulse.functions.timefmt import iso_weekday, whole_years
 from tvpulse.operators.joins import lookup_join
 from tvpulse.operators.ordering import positions
-from tvpulse.operators.views import TITLE_TYPES, name_titles, title_names
+from tvpulse.operators.views import TITLE_TYPES, name_titles, split_windows, title_names
+from tvpulse.session import materialize
 
 # Labels of the report, as the site shows them.
 UNKNOWN_GENDER = "알 수 없음"  # stored gender is null
@@ -223,15 +227,13 @@ REPORT_COLUMNS = (["title", "genre", "sub_genres", "band", "reach", "branded"]
                   + [c for c, _, _ in SEGMENT_COLUMNS] + ["cast_info", "hour_dist", "dow_dist"])
 
 
-def assemble_profile(shares: DataFrame, bands: DataFrame, metadata: DataFrame,
-                     hours: DataFrame, weekdays: DataFrame, names: DataFrame) -> DataFrame:
+def assemble_profile(profiles: DataFrame, bands: DataFrame, metadata: DataFrame, names: DataFrame) -> DataFrame:
     """The report rows: one per title and metadata row, with ``total_uv``.
 
     Empty segments print as 0.0, missing metadata as ''.  ``branded`` is a
     flag editors fill in later and is always 0 here.
     """
-    base = bands.join(shares.drop("total_uv"), KEY)
-    base = base.join(hours, KEY, "left").join(weekdays, KEY, "left")
+    base = bands.join(profiles.drop("total_uv"), KEY)
     meta = lookup_join(name_titles(base, names), metadata, ["title"], "left")
     return meta.select(
         "as_of", "title", "total_uv",
@@ -252,16 +254,22 @@ def report_order() -> list[Column]:
 def audience_profile(views: DataFrame, users: DataFrame, meta: DataFrame,
                      pivot_floor: int = PIVOT_FLOOR, report_floor: int = REPORT_FLOOR,
                      bands: list[tuple[str, int]] = SIZE_BANDS,
-                     names: DataFrame | None = None) -> DataFrame:
-    """The full report from titled views (see ``views.titled_views``)."""
+                     names: DataFrame | None = None, windows: Sequence[dt.date] | None = None) -> DataFrame:
+    """The full report from titled views (see ``views.titled_views``).
+
+    One row per title is written before titles are ranked against each other, so
+    the watch log is read once.  With ``windows`` there is a report for each of
+    these dates; views are reduced and joined to viewers before they are split up.
+    """
     cells = viewing_cells(views)
-    totals = title_viewers(cells)
-    segments = segment_viewers(attach_demographics(cells, users))
-    shares = demographic_shares(segments, totals, pivot_floor)
-    ranked = title_bands(shares, report_floor, bands)
-    return assemble_profile(shares, ranked, title_metadata(meta),
-                            hour_profile(hourly_viewers(cells)),
-                            weekday_profile(weekday_viewers(cells)),
+    demo = attach_demographics(cells, users)
+    if windows:
+        cells, demo = split_windows(cells, windows), split_windows(demo, windows)
+    shares = demographic_shares(segment_viewers(demo), title_viewers(cells), pivot_floor)
+    profiles = materialize(
+        shares.where(F.col("total_uv") >= report_floor).join(hour_profile(hourly_viewers(cells)), KEY, "left")
+        .join(weekday_profile(weekday_viewers(cells)), KEY, "left"), "title-profiles")
+    return assemble_profile(profiles, title_bands(profiles, report_floor, bands), title_metadata(meta),
                             names if names is not None else title_names(meta))
 
 

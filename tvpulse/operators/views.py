@@ -46,9 +46,9 @@ def qualify_views(log: DataFrame, as_of: dt.date | Sequence[dt.date],
     """Watch-log rows that count as views, with local time and ``as_of``.
 
     The window holds the local dates ``as_of - days`` .. ``as_of`` (both
-    included, so ``days + 1`` dates).  Given several as-of dates, a view is
-    repeated once per window it falls in, tagged with that ``as_of``; this
-    lets one pass compute reports for a range of days.
+    included, so ``days + 1`` dates).  Given several as-of dates, all views that
+    fall in any of their windows are kept once, with the last ``as_of``;
+    ``split_windows`` assigns them to the windows once they are reduced.
     """
     dates = _as_dates(as_of)
     first, last = dates[0], dates[-1]
@@ -61,12 +61,14 @@ def qualify_views(log: DataFrame, as_of: dt.date | Sequence[dt.date],
              .where(F.try_element_at(F.col("log_type_cnt"), F.lit(counter)) > 0))
     views = localize_event_time(views, offset_hours).where(
         F.col("local_date").between(F.lit(first - dt.timedelta(days=days)), F.lit(last)))
-    if len(dates) == 1:
-        return views.withColumn("as_of", F.lit(first))
-    window_ends = F.array(*[F.lit(d) for d in dates])
-    return views.withColumn("as_of", F.explode(F.filter(
-        window_ends,
-        lambda d: (d >= F.col("local_date")) & (F.date_sub(d, days) <= F.col("local_date")))))
+    return views.withColumn("as_of", F.lit(last))
+
+
+def split_windows(rows: DataFrame, as_of: Sequence[dt.date], days: int = WINDOW_DAYS) -> DataFrame:
+    """Each row once per window that its ``local_date`` falls in, tagged with that window's ``as_of``."""
+    ends = F.filter(F.array(*[F.lit(d) for d in _as_dates(as_of)]),
+                    lambda d: (d >= F.col("local_date")) & (F.date_sub(d, days) <= F.col("local_date")))
+    return rows.withColumn("as_of", F.explode(ends))
 
 
 def distinct_redirects(redirects: DataFrame) -> DataFrame:

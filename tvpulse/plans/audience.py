@@ -71,8 +71,8 @@ class AudienceJob:
                                     A.title_viewers(cells), floor)
 
     def profile_rows(self, as_of=REPORT_DATE, **floors) -> DataFrame:
-        return A.audience_profile(self.views(as_of), self.users, self.meta,
-                                  names=self.names, **floors)
+        return A.audience_profile(self.views(as_of), self.users, self.meta, names=self.names,
+                                  windows=None if isinstance(as_of, dt.date) else as_of, **floors)
 
 
 def qualified_views(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
@@ -201,8 +201,7 @@ def profile_history(spark: SparkSession, source: str, as_of: dt.date = REPORT_DA
                     days: int = HISTORY_DAYS) -> DataFrame:
     """The report for each of the last ``days`` as-of dates, in one pass.
 
-    Each view is tagged with every window it falls in, so all reports share
-    one scan and one set of shuffles; floors and ranks apply per as_of.
+    All reports share one scan and one join to viewers; floors and ranks apply per as_of.
     """
     dates = [as_of - dt.timedelta(days=k) for k in range(days)]
     rows = profile_rows(spark, source, dates)

@@ -57,13 +57,15 @@ def image_cache_json_export(spark: SparkSession, source: str, output: str | None
 
 
 def refresh_image_cache(spark: SparkSession, source: str, cache_root: str,
-                        search=None) -> dict:
+                        search=None, onair: DataFrame | None = None) -> dict:
     """Look up the on-air cast names the cache misses and write the new cache once.
 
     ``search`` asks a person-search service (see ``enrich.look_up_images``); without
-    it the recorded responses answer.  Returns the coverage of the new cache.
+    it the recorded responses answer.  ``onair`` are the on-air report rows, if
+    already known.  Returns the coverage of the new cache.
     """
-    misses = cast_cache_misses(spark, source)
+    onair = _onair_rows(spark, source) if onair is None else onair
+    misses = E.find_cache_misses(E.explode_names(onair), scan_table(spark, source, "image_cache"))
     if search is None:
         fetched = E.lookup_recorded(misses, scan_table(spark, source, "person_search"))
     else:
@@ -87,17 +89,18 @@ def upcoming_cast_lookups(spark: SparkSession, source: str, search,
     return E.look_up_images(names, search)
 
 
-def cast_image_enrichment(spark: SparkSession, source: str, search=None) -> DataFrame:
+def cast_image_enrichment(spark: SparkSession, source: str, search=None, onair: DataFrame | None = None) -> DataFrame:
     """The image cache after refreshing the cast of on-air report titles."""
     root = work_dir(spark, "image-cache")
-    refresh_image_cache(spark, source, root, search)
+    refresh_image_cache(spark, source, root, search, onair)
     return VersionedTable(spark, root).read()
 
 
 def cast_image_cards(spark: SparkSession, source: str) -> DataFrame:
     """Per on-air title, its cast names with the image URL after enrichment."""
-    cache = cast_image_enrichment(spark, source)
-    names = E.explode_names(_onair_rows(spark, source), keep=("title",))
+    onair = cut_lineage(_onair_rows(spark, source))
+    cache = cast_image_enrichment(spark, source, onair=onair)
+    names = E.explode_names(onair, keep=("title",))
     urls = cache.select(F.col("key").alias("name"),
                         F.when(E.resolved(F.col("value")), F.col("value")).alias("image_url"))
     return names.join(urls, "name", "left").select("title", "name", "image_url")

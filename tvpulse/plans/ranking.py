@@ -14,15 +14,16 @@ from tvpulse.operators import audience as A
 from tvpulse.operators import changes as C
 from tvpulse.operators import ranking as K
 from tvpulse.operators.joins import lookup_join
+from tvpulse.operators.ordering import positions
 from tvpulse.operators.reach import plan_reach
 from tvpulse.operators.records import fingerprint
 from tvpulse.operators.views import WINDOW_DAYS
 from tvpulse.plans.audience import REPORT_DATE, AudienceJob
-from tvpulse.plans.sync import SyncSpec, replay
+from tvpulse.plans.sync import SyncSpec, replay, sync_run
 from tvpulse.session import materialize, work_dir
 from tvpulse.sources.batches import LOST, OK, Batch, Sink, arrived
 from tvpulse.sources.tables import scan_table
-from tvpulse.sources.versioned import VersionedTable
+from tvpulse.sources.versioned import SyncState, VersionedTable
 
 FILE = K.FILE
 DEFAULT_UPLOAD = dt.datetime(2026, 5, 29, 20, tzinfo=dt.timezone.utc)
@@ -217,9 +218,15 @@ def ranking_sync(spark: SparkSession, source: str, force: bool = False) -> DataF
 def ranking_from_views(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """The ranking collection built straight from viewing, synced onto an empty collection."""
     top = segment_top_titles(spark, source, as_of)
-    recs = K.build_ranking_records(K.rank_file_rows(top))
+    stamp = dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)
+    numbered = positions(K.rank_file_rows(top), [F.col("gender"), F.col("age"), F.col("rank").cast("int")], name="line_no")
+    ranks = materialize(numbered.withColumn(FILE, F.lit(stamp).cast("timestamp")), "rank-file")
+    recs = materialize(K.build_ranking_records(ranks).withColumn("fingerprint", fingerprint(FIELDS)), "rank-records")
+    valid = K.validate_uploads(ranks, recs).agg(F.bool_and("valid")).first()[0]
+    root = work_dir(spark, "ranking")
+    collection = VersionedTable(spark, f"{root}/collection")
     empty = spark.createDataFrame([], COLLECTION_SCHEMA)
-    spec = ranking_spec()
-    merged = C.merge_records(empty, recs, recs, FIELDS, spec.keeps_old,
-                             F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp"))
-    return merged.select("slug", *FIELDS)
+    sync_run(spark, recs, bool(valid), stamp, collection, SyncState(spark, f"{root}/state", SCHEMA_VERSION), empty,
+             ranking_spec(accept))
+    current = collection.read()
+    return (empty if current is None else current).select("slug", *FIELDS)
