@@ -76,3 +76,13 @@ def test_retention_follows_each_cohort_to_the_last_week(spark):
     found = {(r.title_id, (r.cohort_week - DAY).days, (r.week - DAY).days): (r.viewers, r.share) for r in A.title_retention(cells).collect()}
     assert found == {(1, 0, 0): (2, 100.0), (1, 0, 7): (1, 50.0), (1, 0, 14): (0, 0.0), (1, 7, 7): (1, 100.0), (1, 7, 14): (0, 0.0),
                      (2, 14, 14): (1, 100.0)}
+
+
+def test_forecast_follows_the_recent_level_and_the_weekday(spark):
+    # Made-up counts: Sundays draw three times as many; the first title doubled 14 days ago, the second stopped then.
+    days = [DAY - dt.timedelta(days=k) for k in range(1, 29)]
+    rows = [(days[0], 1, d, (20 if k < 14 else 10) * (3 if d.weekday() == 6 else 1)) for k, d in enumerate(days)]
+    rows += [(days[0], 2, d, 5 * (3 if d.weekday() == 6 else 1)) for d in days[14:]]
+    daily = spark.createDataFrame(rows, "as_of date, title_id long, local_date date, uv long")
+    found = {(r.title_id, (r.local_date - DAY).days): round(r.expected_uv, 6) for r in A.daily_forecast(daily).collect()}
+    assert found == {(t, k): (20.0 if t == 1 else 0.0) * (3 if k == 6 else 1) for t in (1, 2) for k in range(7)}

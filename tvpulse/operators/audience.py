@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvpulse.functions.shares import share_pct, share_tenths, tenths_text
@@ -42,6 +42,7 @@ SEGMENT_COLUMNS = [(f"{g.lower()}{a[:2]}", g, a) for g in ("F", "M") for a, _, _
 SIZE_BANDS = [("초대형", 1_000_000), ("대형", 400_000), ("중형", 100_000)]
 SMALLEST_BAND = "소형"
 PIVOT_FLOOR = 30
+LEVEL_DAYS = 14
 REPORT_FLOOR = 10_000
 
 KEY = ["as_of", "title_id"]
@@ -97,6 +98,28 @@ def title_retention(cells: DataFrame) -> DataFrame:
         *KEY, "cohort_week", "week", viewers.alias("viewers"), share_pct(viewers, size).alias("share"))
 
 
+def daily_forecast(daily: DataFrame, days: int = 7, level_days: int = LEVEL_DAYS, weeks: int = 4) -> DataFrame:
+    """Expected unique viewers per title on each of the ``days`` dates after ``as_of``.
+
+    ``daily`` holds daily viewers up to ``as_of``.  A title is expected to draw its
+    average of the last ``level_days``, dates without a view included, times how its
+    weekday compares with the others of the same week.  That comparison is the median
+    of the last ``weeks`` over all titles, so a week in which viewing jumps doesn't
+    pass for a weekday's habit.
+    """
+    ahead = daily.select("as_of").distinct().withColumn("local_date", F.explode(F.expr(
+        f"sequence(date_add(as_of, 1), date_add(as_of, {days}))")))
+    age = F.datediff("as_of", "local_date")
+    total = daily.where(age < 7 * weeks).groupBy("as_of", "local_date").agg(F.sum("uv").alias("uv"))
+    in_week = F.sum("uv").over(Window.partitionBy("as_of", F.floor(age / 7)))
+    habit = (total.select("as_of", F.weekday("local_date").alias("_day"), (7 * F.col("uv") / in_week).alias("_factor"))
+             .groupBy("as_of", "_day").agg(F.median("_factor").alias("_factor")))
+    slots = ahead.withColumn("_day", F.weekday("local_date")).join(habit, ["as_of", "_day"], "left")
+    levels = daily.groupBy(*KEY).agg((F.sum(F.when(age < level_days, F.col("uv")).otherwise(0)) / level_days).alias("_level"))
+    return levels.join(slots, "as_of").select(
+        *KEY, "local_date", (F.col("_level") * F.coalesce("_factor", F.lit(1.0))).alias("expected_uv"))
+
+
 def _profile_text(counts: DataFrame, key_col: str, value_col: str, first: int, last: int,
                   name: str) -> DataFrame:
     """Shares of ``first..last`` buckets as one '|'-joined text per title.
@@ -283,11 +306,11 @@ def demographic_coverage(demo: DataFrame, totals: DataFrame) -> DataFrame:
     g, a, u = F.col("gender"), F.col("age_group"), F.col("user_no")
     unknown_gender = ~F.col("matched") | F.col("stored_gender").isNull() \
         | ~F.col("stored_gender").isin("F", "M")
-    per_title = demo.groupBy(*KEY).agg(
-        F.count_distinct(F.when(~F.col("matched"), u)).alias("unmatched_uv"),
-        F.count_distinct(F.when(unknown_gender, u)).alias("unknown_gender_uv"),
-        F.count_distinct(F.when(a == OTHER_AGE, u)).alias("unknown_age_uv"),
-        F.count_distinct(F.when(g.isin("F", "M") & (a != OTHER_AGE), u)).alias("known_uv"))
+    flags = {"unmatched_uv": ~F.col("matched"), "unknown_gender_uv": unknown_gender, "unknown_age_uv": a == OTHER_AGE,
+             "known_uv": g.isin("F", "M") & (a != OTHER_AGE)}
+    per_viewer = demo.where(u.isNotNull()).groupBy(*KEY, "user_no").agg(
+        *[F.max(F.coalesce(flag, F.lit(False))).alias(name) for name, flag in flags.items()])
+    per_title = per_viewer.groupBy(*KEY).agg(*[F.count_if(F.col(name)).alias(name) for name in flags])
     return totals.select(*KEY, "total_uv").join(per_title, KEY, "left").select(
         *KEY, "total_uv",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
@@ -304,9 +327,9 @@ def genre_audience_shares(cells: DataFrame, demo: DataFrame, metadata: DataFrame
     seg = lookup_join(demo.select(*KEY, "user_no", "gender", "age_group").distinct(),
                       genres, ["title_id"])
     g, a = F.col("gender"), F.col("age_group")
-    counts = seg.groupBy("as_of", "genre").agg(*[
-        F.count_distinct(F.when((g == gender) & (a == group), F.col("user_no"))).alias(name)
-        for name, gender, group in SEGMENT_COLUMNS])
+    per_segment = seg.groupBy("as_of", "genre", "gender", "age_group").agg(F.count_distinct("user_no").alias("uv"))
+    counts = per_segment.groupBy("as_of", "genre").agg(*[
+        F.max(F.when((g == gender) & (a == group), F.col("uv"))).alias(name) for name, gender, group in SEGMENT_COLUMNS])
     joined = totals.join(counts, ["as_of", "genre"], "left")
     return joined.select("as_of", "genre", "total_uv", *[
         F.coalesce(share_pct(F.col(n), F.col("total_uv")), F.lit(0.0)).alias(n)

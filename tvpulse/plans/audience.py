@@ -155,6 +155,25 @@ def daily_title_viewers(spark: SparkSession, source: str,
     return job.named(A.daily_viewers(job.cells(as_of)))
 
 
+def audience_forecast(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE, days: int = 7) -> DataFrame:
+    """Expected daily viewers of each title for the ``days`` after ``as_of``, with a test on the last known days.
+
+    The test forecasts the days up to ``as_of`` from the window that ends before them;
+    ``actual_uv`` holds what they drew.
+    """
+    job = AudienceJob(spark, source)
+    ends = [as_of - dt.timedelta(days=days), as_of]
+    cells = A.viewing_cells(job.views(ends))
+    known = A.daily_viewers(cells)
+    daily = materialize(V.split_windows(known.drop("as_of"), ends), "daily-viewers")
+    ahead = A.daily_forecast(daily, days)
+    actual = daily.where(F.col("as_of") == F.lit(as_of)).select(
+        F.lit(ends[0]).alias("as_of"), "title_id", "local_date", F.col("uv").alias("actual_uv"))
+    tested = F.when(F.col("as_of") == F.lit(ends[0]), F.coalesce("actual_uv", F.lit(0)))
+    both = ahead.join(actual, ["as_of", "title_id", "local_date"], "left").withColumn("actual_uv", tested)
+    return V.name_titles(both, job.names).select("as_of", "title", "local_date", "expected_uv", "actual_uv")
+
+
 def title_retention(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Weekly cohorts of each title's viewers, and how many of them come back in later weeks."""
     job = AudienceJob(spark, source)

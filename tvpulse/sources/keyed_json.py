@@ -29,8 +29,8 @@ def write_keyed_json(df: DataFrame, path: str) -> str:
         F.when(F.col("_pos") == 1, member).otherwise(F.concat(F.lit(","), member)).alias("value"))
     spark = df.sparkSession
     ends = spark.createDataFrame([(0, 0, "{"), (2, 0, "}")], "_part int, _pos int, value string")
-    lines = ends.unionByName(body).orderBy("_part", "_pos").select("value")
-    lines.coalesce(1).write.option("lineSep", "\n").text(path)
+    lines = ends.unionByName(body).repartition(1).sortWithinPartitions("_part", "_pos").select("value")
+    lines.write.option("lineSep", "\n").text(path)
     return path
 
 

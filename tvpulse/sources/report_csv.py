@@ -31,10 +31,13 @@ def _printed(df: DataFrame) -> DataFrame:
 def export_report_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` in its current order as exactly one CSV file under ``path``.
 
+    Merging partitions keeps no order on a cluster, so rows are numbered where they
+    lie and sorted by these numbers in the writer's task.
     The report holds one row per title, so a single writer task is bounded
     by the catalog's size, not the log's.  Returns the folder written.
     """
-    (_printed(df).coalesce(1).write.options(**CSV_OPTIONS)
+    numbered = _printed(df).withColumn("_at", F.monotonically_increasing_id())
+    (numbered.repartition(1).sortWithinPartitions("_at").drop("_at").write.options(**CSV_OPTIONS)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("quoteAll", "false").option("lineSep", "\n").csv(path))
     return path
