@@ -210,3 +210,31 @@ def test_missing_languages_are_filled_in_and_reach_the_tokens(spark, scratch):
     known = corpus_pipeline.keep_known_languages(spark, docs, scratch)
     found = corpus_pipeline.encode_texts(spark, known, scratch).collect()
     assert {r.doc_id: r.lang for r in found} == {1: "en", 2: "de", 3: "en", 4: "de", 6: "en"}
+
+
+STAGE_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, lang_pred string, _id int, row string, id int, kept int"
+
+
+def test_stages_take_empty_tables_and_any_further_columns(spark, scratch):
+    passage = prose(51, 60)
+    # The characters before the passage differ in their first byte only, so a part of each is repeated.
+    texts = [f"漢 \ufffd é{passage} {prose(53, 40)}", f"{prose(54, 40)} ĩ{passage}漢", prose(52, 90), prose(52, 90), None, "12"]
+    rows = [(i, t, "en" if i < 3 else None, "s", len(t or ""), "x", 7, "r", 8, 9) for i, t in enumerate(texts)]
+    for name, docs in (("full", spark.createDataFrame(rows, STAGE_COLUMNS)), ("empty", spark.createDataFrame([], STAGE_COLUMNS))):
+        docs.write.parquet(f"{scratch}/{name}/documents.parquet")
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            columns = docs.columns
+            docs = stage(spark, docs, f"{scratch}/{name}").checkpoint()
+            assert docs.columns == columns
+            if stage is corpus_pipeline.cut_repeated_passages:
+                left = {r.doc_id: r.text for r in docs.collect()}
+                assert left == ({} if name == "empty" else {
+                    0: f"漢 \ufffd  {prose(53, 40)}", 1: f"{prose(54, 40)} 漢", 2: prose(52, 90)})
+        assert corpus_pipeline.encode_texts(spark, docs, "").columns == ["doc_id", "lang", "n_tokens", "ids"]
+
+
+def test_no_language_is_learned_from_nothing(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    learn = spark.createDataFrame([("the house", None), (None, "en")], "text string, lang string")
+    asked = spark.createDataFrame([(1, "the garden")], "doc_id long, text string")
+    assert [tuple(r) for r in language.identify(asked, language.train(learn, path)).collect()] == [(1, "und", 0.0)]

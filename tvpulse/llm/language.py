@@ -164,18 +164,22 @@ def fit(sample: pa.Table, pieces: np.ndarray, rounds: int = 4, smoothing: float
 
 
 def train(labelled: DataFrame, rank_file: str, text: str = "text", language: str = "lang",
-          per_language: int = 400) -> Model:
-    """Fit a model on at most ``per_language`` texts of each language, chosen by hash."""
-    return fit(sample_per_label(labelled, language, text, per_language), read_pieces(rank_file))
+          per_language: int = 400) -> Model | None:
+    """Fit a model on at most ``per_language`` texts of each language, chosen by hash; none without such texts."""
+    sample = sample_per_label(labelled, language, text, per_language)
+    return fit(sample, read_pieces(rank_file)) if sample.num_rows else None
 
 
-def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: Model | None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, lang_pred, score) for each row of ``docs``, from its whole text.
 
     ``score`` is the probability of the predicted language among the learned
-    ones.  A null text, and one without any letter, is ``und`` with score 0.
-    Repeated rows each get their row.
+    ones.  A null text, and one without any letter, is ``und`` with score 0, and so
+    is every text without a model.  Repeated rows each get their row.
     """
+    if model is None:
+        return docs.select(key, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+
     def compute(texts: list[np.ndarray]) -> dict[str, object]:
         words, lengths, where, sizes = distinct_words(texts)
         scores = word_scores(model, words, lengths)

@@ -122,14 +122,22 @@ def joined(found: pa.Table) -> Known:
     return Known(np.sort(np.concatenate([np.zeros(0, U), *rows])))
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
+def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` widened to every UTF-8 character of which some byte is gone."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, starts), np.diff(np.append(starts, len(data)))) if len(data) else gone
+
+
+def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text",
+                   characters: bool = False) -> DataFrame:
     """(key, n_bytes, n_removed, n_spans, kept) for each row of ``docs``.
 
     Each byte covered by a string of ``length`` bytes that also starts anywhere
     else, in the same text or another, is removed; ``kept`` holds the other
     bytes.  All strings are judged on the input.  A null text is an empty one.
     Of a text that occurs in several rows, every row loses all of it if it has
-    ``length`` bytes; shorter texts stay whole.
+    ``length`` bytes; shorter texts stay whole.  With ``characters``, a character of
+    which some byte is removed goes entirely, so that ``kept`` is text again.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")) \
         .withColumn("digest", F.unhex(F.md5("text")))
@@ -162,6 +170,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
             edges[at] += 1
             edges[at + length] -= 1
             gone = np.cumsum(edges[:-1]) > 0
+            if characters:
+                gone = whole_characters(data, gone)
             spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].any())
             out.append((len(data), int(gone.sum()), int(spans), data[~gone].tobytes()))
         kinds = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()}
