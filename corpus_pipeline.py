@@ -7,20 +7,31 @@ most the stage at hand.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tvpulse.llm import language, mixing, neardup, queries, substrings, tokens
 from tvpulse.session import materialize
 
 
+def row_of(columns: list[str]) -> Column:
+    """The named columns as one, so that no name can clash with those that an operator adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fills in missing languages, and drops documents without any letter, whose language can't be told."""
+    """Fills in missing languages, and drops documents without any letter, whose language can't be told.
+
+    If no document tells its language, none can be learned, and missing ones stay missing.
+    """
     model = language.train(queries.table(spark, sf_dir, "documents"), queries.rank_file())
-    keyed = docs.withColumn("_row", F.struct(*docs.columns))
-    found = language.identify(keyed, model, key="_row")
-    known = found.where(F.col("lang_pred") != language.UNKNOWN).select("_row.*", "lang_pred")
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    rows = docs.select(row_of(docs.columns), "text")
+    known = language.identify(rows, model, key="row").where(F.col("lang_pred") != language.UNKNOWN)
+    own = {c: F.col("row")[c] for c in docs.columns}
+    own["lang"] = F.coalesce(own["lang"], "lang_pred")
+    return known.select(*[value.alias(c) for c, value in own.items()])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,20 +39,20 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Different texts under one id are different documents.
     """
-    gone = neardup.near_duplicate_rows(docs, words=5).where(~F.col("kept")).select(F.col("id").alias("_id")).distinct()
-    keyed = docs.where("doc_id is not null").withColumn("_id", neardup.row_id("doc_id", "text"))
-    once = keyed.dropDuplicates(["_id"]).join(gone, "_id", "left_anti")
-    return once.select(docs.columns).union(docs.where("doc_id is null"))
+    gone = neardup.near_duplicate_rows(docs, words=5).where(~F.col("kept")).select("id").distinct()
+    keyed = docs.where("doc_id is not null").select(row_of(docs.columns), neardup.row_id("doc_id", "text").alias("id"))
+    once = keyed.dropDuplicates(["id"]).join(gone, "id", "left_anti")
+    return once.select("row.*").union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts 200-byte strings that occur more than once out of the texts; a split character goes too."""
-    keyed = docs.withColumn("_row", F.struct(*[c for c in docs.columns if c != "text"]))
-    found = substrings.remove_repeats(keyed, key="_row")
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.expr("make_valid_utf8(cast(kept as string))"), "�", "")) \
-        .otherwise(F.col("kept").cast("string"))
-    rows = found.select("_row.*", text.alias("text"))
-    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    rows = docs.select(row_of([c for c in docs.columns if c != "text"]), "text")
+    found = substrings.remove_repeats(rows, key="row", characters=True)
+    text = F.col("kept").cast("string")
+    own = {c: F.col("row")[c] for c in docs.columns if c not in ("text", "n_chars")}
+    own |= {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return found.select(*[own[c].alias(c) for c in docs.columns])
 
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +62,9 @@ def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Language and token ids of every document."""
-    keyed = docs.withColumn("_row", F.struct("doc_id", "lang"))
-    return tokens.encode(keyed, queries.rank_file(), key="_row").select(
-        "_row.*", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    rows = docs.select(row_of(["doc_id", "lang"]), "text")
+    return tokens.encode(rows, queries.rank_file(), key="row").select(
+        "row.*", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [
