@@ -24,8 +24,8 @@ def byte_views(column: pa.Array) -> list[np.ndarray]:
 
 
 def map_texts(df: DataFrame, keys: dict[str, str | Column], text: str | Column, result: str,
-              compute: Callable[[list[np.ndarray]], dict[str, object]]) -> DataFrame:
-    """One output row per input row: the ``keys`` columns and what ``compute`` returns.
+              compute: Callable[[list[np.ndarray]], dict[str, object]], keep_text: bool = False) -> DataFrame:
+    """One output row per input row: the ``keys`` columns, ``text`` if it is kept, and what ``compute`` returns.
 
     ``compute`` gets a batch of texts as byte arrays and returns one value per
     text for each column of the DDL string ``result``.  Only the named columns
@@ -33,14 +33,15 @@ def map_texts(df: DataFrame, keys: dict[str, str | Column], text: str | Column,
     """
     as_column = lambda c: F.col(c) if isinstance(c, str) else c
     slim = df.select(*[as_column(c).alias(n) for n, c in keys.items()], as_column(text).alias("_text"))
-    schema = ", ".join([f"`{n}` {t}" for n, t in slim.dtypes[:-1]] + [result])
-    names = list(keys)
+    kept = slim.withColumnRenamed("_text", "text") if keep_text else slim.drop("_text")
+    schema = ", ".join([f"`{n}` {t}" for n, t in kept.dtypes] + [result])
+    names = kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = compute(byte_views(batch.column("_text")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(n) for n in names] + [v if isinstance(v, pa.Array) else pa.array(v) for v in found.values()],
+                batch.columns[:len(names)] + [v if isinstance(v, pa.Array) else pa.array(v) for v in found.values()],
                 names + list(found))
 
     return slim.mapInArrow(run, schema)

@@ -170,15 +170,19 @@ def train(labelled: DataFrame, rank_file: str, text: str = "text", language: str
     return fit(sample, read_pieces(rank_file)) if sample.num_rows else None
 
 
-def identify(docs: DataFrame, model: Model | None, key: str = "doc_id", text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, model: Model | None, key: str = "doc_id", text: str = "text",
+             keep_text: bool = False) -> DataFrame:
     """(key, lang_pred, score) for each row of ``docs``, from its whole text.
 
     ``score`` is the probability of the predicted language among the learned
     ones.  A null text, and one without any letter, is ``und`` with score 0, and so
-    is every text without a model.  Repeated rows each get their row.
+    is every text without a model.  Repeated rows each get their row.  With
+    ``keep_text`` there is a column ``text`` as well, which saves sending long texts
+    to Python twice.
     """
+    texts = ["text"] if keep_text else []
     if model is None:
-        return docs.select(key, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(key, *[F.col(text).alias(t) for t in texts], F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def compute(texts: list[np.ndarray]) -> dict[str, object]:
         words, lengths, where, sizes = distinct_words(texts)
@@ -191,8 +195,9 @@ def identify(docs: DataFrame, model: Model | None, key: str = "doc_id", text: st
         return {"language": [model.languages[b] for b in best], "likelihood": share}
 
     lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
-    found = map_texts(docs, {key: key, "lettered": lettered}, text, "language string, likelihood double", compute)
+    found = map_texts(docs, {key: key, "lettered": lettered}, text, "language string, likelihood double", compute,
+                      keep_text)
     return found.select(
-        key,
+        key, *texts,
         F.when(F.col("lettered"), F.col("language")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(F.col("lettered"), F.col("likelihood")).otherwise(0.0).alias("score"))
