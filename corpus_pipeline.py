@@ -27,9 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.train(queries.table(spark, sf_dir, "documents"), queries.rank_file())
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = docs.select(row_of(docs.columns), "text")
-    known = language.identify(rows, model, key="row").where(F.col("lang_pred") != language.UNKNOWN)
-    own = {c: F.col("row")[c] for c in docs.columns}
+    rows = docs.select(row_of([c for c in docs.columns if c != "text"]), "text")
+    known = language.identify(rows, model, key="row", keep_text=True).where(F.col("lang_pred") != language.UNKNOWN)
+    own = {c: F.col("text") if c == "text" else F.col("row")[c] for c in docs.columns}
     own["lang"] = F.coalesce(own["lang"], "lang_pred")
     return known.select(*[value.alias(c) for c, value in own.items()])
 
