@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TOGETHER = 8 << 20
+
 
 def byte_views(column: pa.Array) -> list[np.ndarray]:
     """Each value of a string or binary column as UTF-8 bytes, without copying; null as empty."""
@@ -27,8 +29,9 @@ def map_texts(df: DataFrame, keys: dict[str, str | Column], text: str | Column,
               compute: Callable[[list[np.ndarray]], dict[str, object]], keep_text: bool = False) -> DataFrame:
     """One output row per input row: the ``keys`` columns, ``text`` if it is kept, and what ``compute`` returns.
 
-    ``compute`` gets a batch of texts as byte arrays and returns one value per
-    text for each column of the DDL string ``result``.  Only the named columns
+    ``compute`` gets texts as byte arrays, together until they hold ``TOGETHER``
+    bytes, which bounds its memory, and returns one value per text for each column
+    of the DDL string ``result``.  Only the named columns
     reach Python, so other columns of ``df`` may have any name.
     """
     as_column = lambda c: F.col(c) if isinstance(c, str) else c
@@ -39,10 +42,15 @@ def map_texts(df: DataFrame, keys: dict[str, str | Column], text: str | Column,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = compute(byte_views(batch.column("_text")))
-            yield pa.RecordBatch.from_arrays(
-                batch.columns[:len(names)] + [v if isinstance(v, pa.Array) else pa.array(v) for v in found.values()],
-                names + list(found))
+            texts = byte_views(batch.column("_text"))
+            groups = np.cumsum([len(t) for t in texts], dtype=np.int64) // TOGETHER
+            starts = np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
+            for start, end in zip(starts, [*starts[1:], len(texts)]):
+                found = compute(texts[start:end])
+                yield pa.RecordBatch.from_arrays(
+                    [c.slice(start, end - start) for c in batch.columns[:len(names)]]
+                    + [v if isinstance(v, pa.Array) else pa.array(v) for v in found.values()],
+                    names + list(found))
 
     return slim.mapInArrow(run, schema)
 
