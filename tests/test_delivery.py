@@ -5,8 +5,6 @@ import glob
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from tvpulse.operators.records import fingerprint
 from tvpulse.plans import ranking
 from tvpulse.plans.sync import replay

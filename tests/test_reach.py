@@ -4,7 +4,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tvpulse.operators import audience as A
 from tvpulse.operators import ranking as K

@@ -3,8 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from tests.test_sync import T1, T2, items, lineup, settings
 from tvpulse.sources.tables import SCHEMAS
 from tvpulse.sources.versioned import VersionedTable
