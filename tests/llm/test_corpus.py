@@ -238,3 +238,19 @@ def test_no_language_is_learned_from_nothing(spark):
     learn = spark.createDataFrame([("the house", None), (None, "en")], "text string, lang string")
     asked = spark.createDataFrame([(1, "the garden")], "doc_id long, text string")
     assert [tuple(r) for r in language.identify(asked, language.train(learn, path)).collect()] == [(1, "und", 0.0)]
+
+
+def test_open_candidates_hold_every_link_but_not_all_pairs_of_a_common_passage(spark):
+    picked = random.Random(17)
+    passage = list(range(70))
+    sets = [passage + [1000 * i + k for k in range(1, 31)] for i in range(1, 150)]
+    for i in range(40):
+        near = [v for v in sets[i] if picked.random() > 0.08]
+        sets.append(near + [10**6 + 100 * i + k for k in range(picked.randrange(12))])
+    links = {(i, j) for i in range(len(sets)) for j in range(i)
+             if 100 * len({*sets[i]} & {*sets[j]}) >= 80 * len({*sets[i]} | {*sets[j]})}
+    items = spark.createDataFrame(list(enumerate(sets)), "row long, items array<long>")
+    apart = items.selectExpr("row", "size(items) as n", "row as component")
+    found = {tuple(p) for p in neardup.open_candidates(apart, items, 80).collect()}
+    assert 20 < len(links) and links <= found and len(found) < 2 * len(links)
+    assert {tuple(p) for p in neardup.verify(spark.createDataFrame(list(found), "a long, b long"), items, 80).collect()} == links

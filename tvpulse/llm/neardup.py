@@ -8,8 +8,6 @@ slots' values: long texts stop after a step or two.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +19,9 @@ from tvpulse.session import materialize
 
 SLOTS = 151
 BAND = 5
-NEIGHBOURS = 4
+FIRSTS = 3
 TOGETHER = 1 << 17
+FILTER_BITS = 1 << 25
 U = np.uint64
 
 
@@ -75,77 +74,86 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
     return map_texts(docs, {"id": "id"}, "text", "n_shingles long, set_id binary, bands array<long>", compute)
 
 
-def buckets(sets: DataFrame) -> DataFrame:
-    """(id, n, band, first, size): every set in each band that it shares with others."""
-    rows = materialize(sets.select("id", "n", F.explode("bands").alias("band")), "bands")
-    shared = rows.groupBy("band").agg(F.min(F.struct("id", "n")).alias("first"),
-                                      F.count(F.lit(1)).alias("size")).where("size > 1")
-    return materialize(rows.join(shared, "band"), "buckets")
+def likely(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``column`` is probably among ``keys``, so that a join with them shuffles few others.
 
+    The keys' hashes set bits in a map of ``FILTER_BITS``, which bounds what is
+    broadcast.  More keys than that let more rows pass, but never stop a right one.
+    """
+    bit = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    words = keys.select(bit.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
+    return rows.withColumn("bit", bit).withColumn("word", F.shiftright("bit", 6)).join(F.broadcast(words), "word") \
+        .where("bit_get(bits, cast(bit % 64 as int)) = 1").drop("bit", "word", "bits")
 
-def alike(n: Column, other: Column, percent: int) -> Column:
-    """Whether two sets of these sizes can overlap by ``percent`` of their union."""
-    return 100 * F.least(n, other) >= percent * F.greatest(n, other)
 
+def buckets(sets: DataFrame) -> DataFrame:
+    """(row, n, band, first): every set in each band that it shares with others, and the band's first set."""
+    rows = sets.select("row", "n", F.explode("bands").alias("band"))
+    shared = materialize(rows.groupBy("band").agg(F.min(F.struct("row", "n")).alias("first"),
+                                                  F.count(F.lit(1)).alias("size")).where("size > 1").drop("size"), "bands")
+    return materialize(likely(rows, "band", shared).join(shared, "band"), "buckets")
 
-def candidates(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets that share a band: each set with the band's first one and with its neighbours.
 
-    Neighbours follow an order by hash that differs from band to band.  This
-    covers every pair of a small bucket and joins most of a large one.
-    """
-    # A bucket is cut into parts of about a thousand sets, so no window holds a large one whole.
-    part = F.pmod(F.xxhash64("id", "band"), F.greatest(F.lit(1), F.ceil(F.col("size") / 1000)))
-    order = Window.partitionBy("band", "part").orderBy(F.xxhash64("band", "id"), "id")
-    others = F.array("first", *[F.lag(F.struct("id", "n"), k).over(order) for k in range(1, NEIGHBOURS + 1)])
-    pairs = shared.withColumn("part", part).withColumn("others", others) \
-        .select("id", "n", F.explode(F.array_distinct("others")).alias("other"))
-    return pairs.where((F.col("other.id") != F.col("id")) & alike(F.col("n"), F.col("other.n"), percent)) \
-        .select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b")).distinct()
+def shingle_sets(docs: DataFrame, sets: DataFrame, used: DataFrame, words: int) -> DataFrame:
+    """(row, items): the full shingle sets of the ``used`` rows, each computed once."""
+    def compute(texts: list[np.ndarray]) -> dict[str, object]:
+        return {"items": pa.array([shingles(word_hashes(t), words).view(np.int64) for t in texts], pa.list_(pa.int64()))}
 
+    wanted = materialize(sets.select("row", "id").join(used, "row"), "wanted")
+    texts = likely(docs, "id", wanted).join(wanted, "id").dropDuplicates(["id"])
+    return materialize(map_texts(texts, {"row": "row"}, "text", "items array<long>", compute), "shingles")
 
-def open_candidates(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of sets that share a large bucket and are in different ``groups`` (id, component) so far.
 
-    Together with ``candidates`` no pair that shares a band stays unseen, unless
-    other links join it anyway.
+def candidates(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b): each set with those ``FIRSTS`` first sets of its bands that it shares most bands with."""
+    n, other = F.col("n"), F.col("first.n")
+    fits = 100 * F.least(n, other) >= percent * F.greatest(n, other)
+    votes = shared.where((F.col("row") != F.col("first.row")) & fits) \
+        .groupBy(F.col("row").alias("a"), F.col("first.row").alias("b")).agg(F.count(F.lit(1)).alias("votes"))
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("votes"), "b"))
+    return votes.withColumn("place", place).where(F.col("place") <= FIRSTS).select("a", "b")
+
+
+def open_sets(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """(row, n, component) of the sets that share a band with a set of another group (id, component)."""
+    known = materialize(shared.select("row", "n", "band").join(groups.withColumnRenamed("id", "row"), "row", "left")
+                        .withColumn("component", F.coalesce("component", "row")), "grouped")
+    split = known.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return known.join(split.where("low != high").select("band"), "band").select("row", "n", "component").distinct()
+
+
+def open_candidates(sets: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (row, n, component) in different groups that can still be alike; none is missed.
+
+    Each set's shingles are put in one order, rarest first.  Of two sets that
+    overlap enough, the first shingle in common stands near the start of both,
+    so only these starts are joined, and where it stands bounds the overlap.  Sets that
+    merely share a frequent passage begin with shingles of their own and don't meet.
     """
-    large = shared.where(F.col("size") > NEIGHBOURS + 1).select("band", "id", "n")
-    known = large.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    main = known.groupBy("band", "component").agg(F.count(F.lit(1)).alias("sets")).groupBy("band").agg(
-        F.max_by("component", F.struct("sets", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    split = materialize(known.join(main.where("parts > 1").drop("parts"), "band"), "split")
-    # The largest group of a bucket meets only the other sets, never itself.
-    x, y = split.where("component != main").alias("x"), split.alias("y")
-    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.id") > F.col("y.id"))
-    apart = F.col("x.component") != F.col("y.component")
-    return x.join(y, (F.col("x.band") == F.col("y.band")) & apart & once & alike(F.col("x.n"), F.col("y.n"), percent)) \
-        .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-
-
-def verify(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    each = materialize(sets.join(items, "row").select("row", "n", "component", F.explode("items").alias("item")), "items")
+    common = each.groupBy("item").agg(F.count(F.lit(1)).alias("times"), F.min("component").alias("low"),
+                                      F.max("component").alias("high")).where("times > 1")
+    of_set = Window.partitionBy("row")
+    # Shingles that no other set has come first without being looked at.
+    place = F.col("n") - F.count(F.lit(1)).over(of_set) + F.row_number().over(of_set.orderBy("times", "item"))
+    starts = materialize(each.join(common, "item").withColumn("left", F.col("n") - place + 1)
+                         .where((100 * F.col("left") >= percent * F.col("n")) & (F.col("low") != F.col("high")))
+                         .select("item", "row", "n", "component", "left"), "starts")
+    short = starts.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).alias("x")
+    x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
+    enough = (100 + percent) * F.least(x("left"), y("left")) >= percent * (x("n") + y("n"))
+    once = (x("n") < y("n")) | ((x("n") == y("n")) & (x("row") < y("row")))
+    return short.join(starts.alias("y"), (x("item") == y("item")) & (x("component") != y("component")) & once & enough) \
+        .select(F.greatest(x("row"), y("row")).alias("a"), F.least(x("row"), y("row")).alias("b")).distinct()
+
+
+def verify(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have 100 * intersection >= percent * union."""
-    def sets(texts: list[np.ndarray]) -> dict[str, object]:
-        return {"items": pa.array([shingles(word_hashes(t), words).tobytes() for t in texts], pa.binary())}
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(v.as_py(), U) for v in (x, y))
-                both = np.concatenate([x, y])
-                both.sort()
-                same = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * same >= percent * (len(both) - same))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    used = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.join(used, "id").dropDuplicates(["id"])
-    items = materialize(map_texts(texts, {"id": "id"}, "text", "items binary", sets), "shingles")
-    kind = items.schema["id"].dataType.simpleString()
-    return (pairs.join(items.select(F.col("id").alias("a"), F.col("items").alias("left")), "a")
-            .join(items.select(F.col("id").alias("b"), F.col("items").alias("right")), "b")
-            .mapInArrow(check, f"a {kind}, b {kind}"))
+    same = F.size(F.array_intersect("left", "right"))
+    return pairs.join(items.select(F.col("row").alias("a"), F.col("items").alias("left")), "a") \
+        .join(items.select(F.col("row").alias("b"), F.col("items").alias("right")), "b") \
+        .where(100 * same >= percent * (F.size("left") + F.size("right") - same)).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -175,22 +183,23 @@ def near_duplicate_rows(docs: DataFrame, key: str = "doc_id", text: str = "text"
                         percent: int = 80) -> DataFrame:
     """(id, n_shingles, component, kept) for each row of ``docs``, with ``id`` and ``component`` as by ``row_id``."""
     docs = docs.select(row_id(key, text).alias("id"), F.col(text).alias("text"))
-    found = materialize(sketch(docs, words), "sketches")
+    found = materialize(sketch(docs, words).withColumn("row", F.monotonically_increasing_id()), "sketches")
     full = found.where("n_shingles > 0 and id is not null")
-    sets = materialize(full.groupBy("set_id").agg(F.min(F.struct("id", "n_shingles", "bands")).alias("s"))
-                       .select("set_id", "s.id", F.col("s.n_shingles").alias("n"), "s.bands"), "sets")
+    sets = materialize(full.groupBy("set_id").agg(F.min(F.struct("id", "row", "n_shingles", "bands")).alias("s"))
+                       .select("set_id", "s.id", "s.row", F.col("s.n_shingles").alias("n"), "s.bands"), "sets")
     shared = buckets(sets)
-    pairs = materialize(candidates(shared, percent), "pairs")
-    links = materialize(verify(pairs, docs, words, percent), "verified")
-    groups = components(links)
-    rest = materialize(open_candidates(shared, groups, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    items = shingle_sets(docs, sets, shared.select("row").distinct(), words)
+    groups = components(verify(candidates(shared, percent), items, percent))
+    rest = materialize(verify(open_candidates(open_sets(shared, groups), items, percent), items, percent), "verified")
     if not rest.isEmpty():
-        more = materialize(verify(rest, docs, words, percent), "verified")
-        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
-    named = materialize(sets.select("set_id", "id").join(groups, "id", "left")
-                        .select("set_id", F.coalesce("component", "id").alias("component")), "components")
+        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest))
+    members = groups.select(F.col("id").alias("row"), "component").union(groups.select("component", "component")).distinct()
+    linked = materialize(sets.select("set_id", "id", "row").join(members, "row"), "linked")
+    least = linked.groupBy("component").agg(F.min("id").alias("least"))
+    named = sets.select("set_id", "id").join(linked.join(least, "component").select("set_id", "least"), "set_id", "left") \
+        .select("set_id", F.coalesce("least", "id").alias("component"))
     component = F.when((F.col("n_shingles") > 0) & F.col("id").isNotNull(), F.col("component")).otherwise(F.col("id"))
-    return found.join(named, "set_id", "left").select(
+    return found.join(materialize(named, "components"), "set_id", "left").select(
         "id", "n_shingles", component.alias("component"),
         F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
 
