@@ -45,3 +45,14 @@ def test_viewers_are_shuffled_once_however_they_are_counted(spark):
 def test_an_hour_without_known_viewers_counts_none(spark):
     rows = spark.createDataFrame([(DAY, 1, 7, DAY, 3), (DAY, 1, None, DAY, 5)], VIEWS)
     assert {(r.local_hour, r.hour_uv) for r in A.hourly_viewers(A.viewing_cells(rows)).collect()} == {(3, 1), (5, 0)}
+
+
+def test_a_plan_keeps_one_row_per_title_and_viewer(spark, monkeypatch):
+    kept = {}
+    whole = reach.materialize
+    monkeypatch.setattr(reach, "materialize", lambda df, name: kept.setdefault(name, whole(df, name)))
+    demo = spark.createDataFrame([(DAY, 1, 1, DAY, "F", "10대"), (DAY, 1, 1, DAY, "F", "20대"), (DAY, 1, 2, DAY, None, "기타")], DEMO)
+    plan = reach.plan_segments(K.segment_audience(demo), K.SEGMENTS)
+    assert {(r.gender, r.age, r.uv) for r in plan.collect()} == {
+        ("MF", "", 2), ("MF", "10", 1), ("MF", "20", 1), ("F", "", 1), ("F", "10", 1), ("F", "20", 1)}
+    assert kept["segment-audience"].count() == 2

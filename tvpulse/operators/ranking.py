@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tvpulse.functions.text import WHITE, nonblank
-from tvpulse.operators.audience import AGE_CODES, KEY
+from tvpulse.operators.audience import KEY, has_bit, segment_bits
 from tvpulse.operators.joins import lookup_join
 from tvpulse.operators.views import name_titles
 
@@ -33,6 +33,10 @@ RANK_FIELDS = [("title", "string"), ("gender", "string"), ("age", "string"),
                ("rank", "int"), ("genre", "string")]
 
 
+# Segments in the order of their bits (see ``audience.segment_bits``).
+SEGMENTS = [(gender, age) for gender in GENDER_LABELS for age in AGE_LABELS]
+
+
 def _map(mapping: dict, c, default):
     expr = F
     for k, v in mapping.items():
@@ -41,20 +45,17 @@ def _map(mapping: dict, c, default):
 
 
 def segment_audience(demo: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The viewers of each title in every segment that their views fall in.
+    """The viewers of each title, once, with a bit of ``segments`` for every segment that their views fall in."""
+    return demo.where(F.col("user_no").isNotNull()).groupBy(*KEY, "user_no", *keep).agg(
+        F.bit_or(segment_bits(F.col("gender"), F.col("age_group"))).alias("segments"))
 
-    Viewers of unknown gender or age count only in the 'all' levels.  A viewer
-    whose age changes within the window can occur twice in a segment.
-    """
-    g, a = F.col("gender"), F.col("age_group")
-    age_code = _map(AGE_CODES, a, None)
-    held = [*KEY, "user_no", *keep]
-    keyed = demo.select(*held, "gender", "age_group").distinct().select(
-        *held,
-        F.explode(F.filter(F.array(F.lit(ALL_GENDERS), F.when(g.isin("F", "M"), g)),
-                           lambda x: x.isNotNull())).alias("seg_gender"),
-        F.filter(F.array(F.lit(ALL_AGES), age_code), lambda x: x.isNotNull()).alias("_ages"))
-    return keyed.select(*held, "seg_gender", F.explode("_ages").alias("seg_age"))
+
+def segment_sizes(audience: DataFrame, by: list[str], segments: list[tuple] = SEGMENTS) -> DataFrame:
+    """(by, gender, age, uv): rows of ``audience`` in each segment; segments without any are left out."""
+    counted = audience.groupBy(*by).agg(F.array(*[
+        F.struct(F.lit(gender).cast("string").alias("gender"), F.lit(age).cast("string").alias("age"), F.count_if(has_bit("segments", k)).alias("uv"))
+        for k, (gender, age) in enumerate(segments)]).alias("_sizes"))
+    return counted.select(*by, F.inline("_sizes")).where(F.col("uv") > 0)
 
 
 def daily_reach(demo: DataFrame, top: DataFrame, names: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -64,9 +65,8 @@ def daily_reach(demo: DataFrame, top: DataFrame, names: DataFrame, first: dt.dat
     """
     listed = lookup_join(top.select("gender", "age", "rank", "title"), names, ["title"])
     days = listed.select("*", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("local_date"))
-    audience = segment_audience(lookup_join(demo, listed.select("title_id").distinct(), ["title_id"], "left_semi"), ("local_date",))
-    uv = audience.groupBy(F.col("seg_gender").alias("gender"), F.col("seg_age").alias("age"), "title_id", "local_date") \
-        .agg(F.count_distinct("user_no").alias("uv"))
+    seen = lookup_join(demo, listed.select("title_id").distinct(), ["title_id"], "left_semi")
+    uv = segment_sizes(segment_audience(seen, ("local_date",)), ["title_id", "local_date"])
     slot = Window.partitionBy("gender", "age", "title").orderBy("local_date")
     filled = days.join(uv, ["gender", "age", "title_id", "local_date"], "left").fillna(0, ["uv"])
     return filled.select("gender", "age", "rank", "title", "local_date", "uv",
@@ -81,16 +81,13 @@ def segment_top_titles(demo: DataFrame, metadata: DataFrame, names: DataFrame,
     do not add up.  The per-segment top-n is taken by a ranked window that
     Spark limits per partition before the shuffle.
     """
-    uv = segment_audience(demo).groupBy("as_of", "seg_gender", "seg_age", "title_id").agg(
-        F.count_distinct("user_no").alias("uv")).where(F.col("uv") > 0)
-    uv = name_titles(uv, names)
-    w = Window.partitionBy("as_of", "seg_gender", "seg_age").orderBy(F.col("uv").desc(), F.col("title"))
+    uv = name_titles(segment_sizes(segment_audience(demo), KEY), names)
+    w = Window.partitionBy("as_of", "gender", "age").orderBy(F.col("uv").desc(), F.col("title"))
     top = uv.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     genre = metadata.groupBy("title").agg(
         F.min(F.struct("genre", "sub_genres")).alias("_m"))
     out = lookup_join(top, genre, ["title"], "left")
-    return out.select("as_of", F.col("seg_gender").alias("gender"), F.col("seg_age").alias("age"),
-                      F.col("rank").cast("int"), "title", "uv",
+    return out.select("as_of", "gender", "age", F.col("rank").cast("int"), "title", "uv",
                       F.coalesce(F.col("_m.genre"), F.lit("")).alias("main_genre"),
                       F.coalesce(F.col("_m.sub_genres"), F.lit("")).alias("sub_genre"))
 

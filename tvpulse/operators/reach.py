@@ -11,17 +11,20 @@ The driver holds bounds and picks of the leading titles, never viewers.
 from __future__ import annotations
 
 import heapq
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tvpulse.functions.shares import share_pct
 from tvpulse.operators.ordering import positions
+from tvpulse.operators.ranking import segment_sizes
 from tvpulse.session import materialize
 
 SEGMENT = ["gender", "age"]
 COUNTED_AT_ONCE = 24
 PAGE = 256
+SEGMENTS_AT_ONCE = 32
 
 
 class SegmentPlan:
@@ -67,31 +70,52 @@ class SegmentPlan:
         heapq.heapify(self.heap)
 
 
-def added_viewers(audience: DataFrame, asked: list[tuple]) -> DataFrame:
+def added_viewers(viewers: DataFrame, segments: list[tuple], asked: list[tuple]) -> DataFrame:
     """Viewers whom each asked title would add to the picks of its segment.
 
     ``asked`` rows are (gender, age, title_id, picked): a few titles per segment.
     """
-    rows = audience.sparkSession.createDataFrame(asked, "gender string, age string, title_id long, picked boolean")
-    viewers = audience.where(F.col("title_id").isin(sorted({a[2] for a in asked}))).join(F.broadcast(rows), [*SEGMENT, "title_id"])
-    new = viewers.groupBy(*SEGMENT, "user_no").agg(
-        F.max("picked").alias("reached"), F.collect_set("title_id").alias("titles")).where(~F.col("reached"))
-    return new.select(*SEGMENT, F.explode("titles").alias("title_id")).groupBy(*SEGMENT, "title_id").count()
+    bits: dict[int, list[int]] = {}
+    for gender, age, title, picked in asked:
+        bits.setdefault(title, [0, 0])[picked] |= 1 << segments.index((gender, age))
+    titles = viewers.sparkSession.createDataFrame([(t, *b) for t, b in bits.items()], "title_id long, asked long, picked long")
+    seen = viewers.join(F.broadcast(titles), "title_id")
+    picked = F.col("segments").bitwiseAND(F.col("picked"))
+    reached = seen.where(picked != 0).groupBy("user_no").agg(F.bit_or(picked).alias("reached"))
+    new = F.col("segments").bitwiseAND(F.col("asked")).bitwiseAND(F.bitwise_not(F.coalesce("reached", F.lit(0).cast("long"))))
+    return segment_sizes(seen.where("asked != 0").join(reached, "user_no", "left").select("title_id", new.alias("segments")),
+                         ["title_id"], segments)
 
 
 def plan_reach(audience: DataFrame, picks: int = 10) -> DataFrame:
-    """Up to ``picks`` titles per segment from (gender, age, title_id, user_no) rows, which may repeat.
-
+    """``plan_segments`` for (gender, age, title_id, user_no) rows, which may repeat, of any segments."""
+    found = sorted((tuple(r) for r in audience.select(*SEGMENT).distinct().collect()), key=str) or [("", "")]
+    plans = []
+    for start in range(0, len(found), SEGMENTS_AT_ONCE):
+        segments = found[start:start + SEGMENTS_AT_ONCE]
+        bit = F.lit(0).cast("long")
+        for k, (gender, age) in enumerate(segments):
+            bit = F.when(F.col("gender").eqNullSafe(gender) & F.col("age").eqNullSafe(age), F.lit(1 << k).cast("long")).otherwise(bit)
+        viewers = audience.where(F.col("user_no").isNotNull()).groupBy("title_id", "user_no").agg(F.bit_or(bit).alias("segments"))
+        plans.append(plan_segments(viewers, segments, picks))
+    return reduce(DataFrame.unionByName, plans)
+
+
+def plan_segments(viewers: DataFrame, segments: list[tuple], picks: int = 10) -> DataFrame:
+    """Up to ``picks`` titles for each of ``segments``, given as (gender, age).
+
+    ``viewers`` holds every viewer of a title once: ``title_id``, ``user_no`` and ``segments``,
+    in which bit k is set if the viewer belongs to the k-th segment.
     Ties go to the smaller ``title_id``, which follows the order of titles.  A plan ends
     early when no title adds a viewer.  ``uv`` is the title's audience, ``added`` the viewers
     not reached before, ``reach`` all viewers so far and ``share`` their percentage of the segment.
     """
-    spark = audience.sparkSession
-    audience = materialize(audience.where(F.col("user_no").isNotNull()).distinct()
-                           .repartitionByRange("title_id").sortWithinPartitions("title_id"), "segment-audience")
-    sizes = audience.groupBy(*SEGMENT, "title_id").agg(F.count(F.lit(1)).alias("uv"))
+    spark = viewers.sparkSession
+    viewers = materialize(viewers.select("title_id", "user_no", "segments"), "segment-audience")
+    sizes = segment_sizes(viewers, ["title_id"], segments)
     ranked = materialize(positions(sizes, [F.desc("uv"), F.col("title_id")], group_by=SEGMENT, name="place"), "title-audiences")
-    totals = audience.groupBy(*SEGMENT).agg(F.count_distinct("user_no").alias("_total"))
+    everyone = viewers.groupBy("user_no").agg(F.bit_or("segments").alias("segments"))
+    totals = segment_sizes(everyone, [], segments).withColumnRenamed("uv", "_total")
     plans = {(r.gender, r.age): SegmentPlan(picks) for r in ranked.select(*SEGMENT).distinct().collect()}
     page = 0
     reading = dict(plans)
@@ -111,8 +135,8 @@ def plan_reach(audience: DataFrame, picks: int = 10) -> DataFrame:
             for gender, age, title, picked in asked:
                 if not picked:
                     counts.setdefault((gender, age), {})[title] = 0
-            for row in added_viewers(audience, asked).collect():
-                counts[row.gender, row.age][row.title_id] = row["count"]
+            for row in added_viewers(viewers, segments, asked).collect():
+                counts[row.gender, row.age][row.title_id] = row.uv
             for key, added in counts.items():
                 plans[key].recount(added)
         for plan in plans.values():

@@ -15,7 +15,7 @@ from tvpulse.operators import changes as C
 from tvpulse.operators import ranking as K
 from tvpulse.operators.joins import lookup_join
 from tvpulse.operators.ordering import positions
-from tvpulse.operators.reach import plan_reach
+from tvpulse.operators.reach import plan_segments
 from tvpulse.operators.records import fingerprint
 from tvpulse.operators.views import WINDOW_DAYS
 from tvpulse.plans.audience import REPORT_DATE, AudienceJob
@@ -99,7 +99,8 @@ def segment_leaderboard(spark: SparkSession, source: str, gender: str = "MF", ag
 def segment_reach_trend(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE, n: int = K.TOP_N) -> DataFrame:
     """Daily unique viewers of every title in the 21 segment rankings over the analysis window."""
     job = AudienceJob(spark, source)
-    demo = materialize(job.demo(job.cells(as_of)), "segment-views")
+    views = job.demo(job.cells(as_of)).select(*A.KEY, "user_no", "local_date", "gender", "age_group")
+    demo = A.by_user(materialize(views, "segment-views"), job.tasks)
     top = materialize(K.segment_top_titles(demo, A.title_metadata(job.meta), job.names, n), "segment-ranking")
     return K.daily_reach(demo, top, job.names, as_of - dt.timedelta(days=WINDOW_DAYS), as_of)
 
@@ -107,9 +108,8 @@ def segment_reach_trend(spark: SparkSession, source: str, as_of: dt.date = REPOR
 def campaign_reach_plan(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE, picks: int = 10) -> DataFrame:
     """Per segment, the titles to book one after another to reach the most distinct viewers."""
     job = AudienceJob(spark, source)
-    audience = K.segment_audience(job.demo(job.cells(as_of))).select(
-        F.col("seg_gender").alias("gender"), F.col("seg_age").alias("age"), "title_id", "user_no")
-    return job.named(plan_reach(audience, picks)).select(
+    viewers = K.segment_audience(job.demo(job.cells(as_of)))
+    return job.named(plan_segments(viewers, K.SEGMENTS, picks)).select(
         "gender", "age", "step", "title", "uv", "added", "reach", "share")
 
 
