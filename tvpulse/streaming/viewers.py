@@ -1,12 +1,12 @@
 """Streaming unique viewers.
 
 Streaming aggregation cannot count distinct values directly, so the state
-is the exact set of (title, viewer) keys with their view counts: the
-stream is grouped by those keys in update mode, and each micro-batch's
-updated keys are appended to the sink folder.  Counts only grow, so a
-retried micro-batch that appends the same keys again changes nothing, and a
-restart neither loses nor double-counts rows.  The per-title result is read
-from the sink: the highest count of each key, then counted per title.
+is the exact set of (title, viewer) keys with their view counts.  For titles it
+is kept in the sink folder: each micro-batch appends its own keys and counts
+under its number, so a batch costs as much as its rows, however many viewers came
+before, and no executor holds them in memory.  A retried micro-batch appends the
+same rows again, of which the reader takes one; a restart neither loses nor
+double-counts rows.  Daily counts leave the stream's own state by landing date.
 
 Keys hold the title itself.  Numbers given to titles would shift when new
 titles appear, and saved counts would move to other titles.
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tvpulse.operators import views as V
+from tvpulse.session import tasks_for
 
 LATENESS_DAYS = 7
 # Files of one landing date may still come while those of the next two do.
@@ -40,14 +41,21 @@ def _start(keyed: DataFrame, sink: str, checkpoint: str, trigger: dict | None):
 def start_title_viewers(log_stream: DataFrame, redirects: DataFrame, meta: DataFrame,
                         as_of: dt.date, sink: str, checkpoint: str, trigger: dict | None = None):
     """Start the running (title, viewer) count; returns the StreamingQuery."""
-    views = _titled(log_stream, redirects, meta, as_of)
-    return _start(views.groupBy("title", "user_no").agg(F.count(F.lit(1)).alias("views")), sink, checkpoint, trigger)
+    def keep(batch: DataFrame, number: int) -> None:
+        counts = batch.groupBy("title", "user_no").agg(F.count(F.lit(1)).alias("views"))
+        counts.withColumn("batch", F.lit(number).cast("long")).write.mode("append").parquet(sink)
+
+    views = _titled(log_stream, redirects, meta, as_of).select("title", "user_no")
+    return (views.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep)
+            .trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_title_viewers(spark: SparkSession, sink: str) -> DataFrame:
     """Per title: distinct non-null viewers and view rows so far."""
-    latest = spark.read.parquet(sink).groupBy("title", "user_no").agg(F.max("views").alias("views"))
-    return latest.groupBy("title").agg(F.count("user_no").alias("total_uv"), F.sum("views").alias("views"))
+    kept = spark.read.parquet(sink)
+    once = kept.repartition(tasks_for(kept), "title", "user_no").groupBy("title", "user_no", "batch").agg(F.max("views").alias("views"))
+    return once.groupBy("title", "user_no").agg(F.sum("views").alias("views")).groupBy("title").agg(
+        F.count("user_no").alias("total_uv"), F.sum("views").alias("views"))
 
 
 def start_daily_viewers(log_stream: DataFrame, redirects: DataFrame, meta: DataFrame,
