@@ -58,6 +58,13 @@ def test_a_plan_keeps_one_row_per_title_and_viewer(spark, monkeypatch):
     assert kept["segment-audience"].count() == 2
 
 
+def test_repeated_rows_are_dealt_out_before_they_are_grouped(spark):
+    log = spark.createDataFrame([("2026-05-10-01", 1, "MOVIE", "M1", None, {"01": 1}, "2026-05-10")] * 3, SCHEMAS["watch_log"])
+    found = Q.duplicate_log_rows(log, 5)
+    assert len([s for s in shuffles(found) if "user_no" in s]) == 1 and ", 5)" in shuffles(found)[0]
+    assert [tuple(r) for r in found.collect()] == [("2026-05-10", 3, 1, 2)]
+
+
 def test_a_batch_of_the_title_stream_costs_only_its_own_rows(spark, scratch):
     meta = spark.createDataFrame([("M1", "MOVIE", None, "film", None, None, None)], SCHEMAS["content_meta"])
     redirects = spark.createDataFrame([], SCHEMAS["media_redirects"])

@@ -51,9 +51,13 @@ def comparable_log_row(log: DataFrame) -> DataFrame:
                       F.array_sort(F.map_entries(F.col("log_type_cnt"))).alias("counters"))
 
 
-def duplicate_log_rows(log: DataFrame) -> DataFrame:
-    """Rows, distinct rows and exact repeats per landing date."""
-    copies = comparable_log_row(log).groupBy(*[c for c in LOG_COLUMNS if c != "log_type_cnt"],
+def duplicate_log_rows(log: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Rows, distinct rows and exact repeats per landing date.
+
+    Nearly all rows differ, so they are dealt out over ``tasks`` before they are grouped.
+    """
+    spread = comparable_log_row(log).repartition(*([tasks] if tasks else []), "utc_time", "user_no", "media_code")
+    copies = spread.groupBy(*[c for c in LOG_COLUMNS if c != "log_type_cnt"],
                                              "counters").agg(F.count(F.lit(1)).alias("_n"))
     return copies.groupBy("dt").agg(F.sum("_n").alias("rows"),
                                     F.count(F.lit(1)).alias("distinct_rows")) \

@@ -8,7 +8,7 @@ from tvpulse.operators import audience as A
 from tvpulse.operators import graph as G
 from tvpulse.operators import quality as Q
 from tvpulse.operators import views as V
-from tvpulse.session import work_dir
+from tvpulse.session import tasks_for, work_dir
 from tvpulse.sources.tables import scan_table
 
 
@@ -32,7 +32,8 @@ def late_arrivals(spark: SparkSession, source: str) -> DataFrame:
 
 def duplicate_log_rows(spark: SparkSession, source: str) -> DataFrame:
     """Rows, distinct rows and exact repeats of the log per landing date."""
-    return Q.duplicate_log_rows(scan_table(spark, source, "watch_log"))
+    log = scan_table(spark, source, "watch_log")
+    return Q.duplicate_log_rows(log, tasks_for(log))
 
 
 def user_meta_conflicts(spark: SparkSession, source: str) -> DataFrame:
