@@ -10,6 +10,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tests.test_plans import plan_text
+from tvpulse import session
 from tvpulse.llm import fingerprints, language, mixing, neardup, neighbours, quality, substrings, tokens, urls
 
 WORDS = [a + b for a in "ba de ki lo mu ne po ra su ti".split() for b in "na ré shi to 漢 vu".split()]
@@ -254,3 +256,20 @@ def test_open_candidates_hold_every_link_but_not_all_pairs_of_a_common_passage(s
     found = {tuple(p) for p in neardup.open_candidates(apart, items, 80).collect()}
     assert 20 < len(links) and links <= found and len(found) < 2 * len(links)
     assert {tuple(p) for p in neardup.verify(spark.createDataFrame(list(found), "a long, b long"), items, 80).collect()} == links
+
+
+def test_texts_stay_in_place_while_repeats_are_looked_for(spark):
+    texts = [(i, f"{prose(500 + i, 60)}{prose(7, 60)}") for i in range(50)]
+    found = substrings.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"))
+    plan = plan_text(found)
+    assert all(r.n_removed >= len(prose(7, 60).encode()) for r in found.collect())
+    # Only the answers are dealt out by part.
+    assert "Bucketed: true" in plan and plan.count("Arguments: hashpartitioning(part") == 1
+
+
+def test_a_written_table_leaves_no_shuffle_setting_behind(spark):
+    before = spark.conf.get(session.DROP_SHUFFLES, None)
+    rows = session.materialize(spark.range(100).withColumn("part", F.col("id") % 7), "parts", by="part", buckets=3)
+    assert spark.conf.get(session.DROP_SHUFFLES, None) == before
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("parts_")]
+    assert {r["count"] for r in rows.groupBy("part").count().collect()} == {14, 15}

@@ -3,8 +3,10 @@
 Two positions have equal names at length 2h if their names at h, and those h
 bytes further on, are equal.  Names are 64-bit hashes here, so each task finds
 them for its own texts.  Each part of the texts sends its distinct names to
-buckets, where all parts' names meet, and gets back those that are repeated.  A
-position whose name is unique drops out before the next, longer name is looked at.
+buckets, where all parts' names meet, and gets back one bit for each: whether it is
+repeated.  A position whose name is unique drops out before the next, longer name
+is looked at.  Texts are stored by part and stay where they are; parts name their
+texts again to read the answers, which takes less room than to send names back.
 
 The first round stands for each long string by the smallest of the short names
 inside it.  Equal strings share that name, so one whose name is unique is unique.
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,7 @@ from tvpulse.session import materialize
 
 BUCKET_BYTES = 8 << 20
 PART_BYTES = 4 << 20
+TASK_BYTES = 16 << 20
 SLOT_BITS = 21
 U = np.uint64
 
@@ -88,10 +92,15 @@ def number_parts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(number, ", ".join(f"{n} {t}" for n, t in texts.dtypes) + ", part long")
 
 
+def dealt(found: list[np.ndarray], buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct names of a part's texts in order, how often each occurs, and where each bucket's begin."""
+    every, times = np.unique(np.concatenate([np.zeros(0, U), *found]), return_counts=True)
+    return every, times, np.searchsorted(every >> U(32), np.arange(buckets + 1, dtype=U) * U(2**32 // buckets + 1))
+
+
 def by_bucket(part: int, found: list[np.ndarray], buckets: int) -> pa.Table:
     """The distinct names of a part's texts, one row per bucket, and which of them occur twice in the part."""
-    every, times = np.unique(np.concatenate([np.zeros(0, U), *found]), return_counts=True)
-    cuts = np.searchsorted(every >> U(32), np.arange(buckets + 1, dtype=U) * U(2**32 // buckets + 1))
+    every, times, cuts = dealt(found, buckets)
     used = np.flatnonzero(np.diff(cuts))
     return pa.table({
         "part": pa.array([part] * len(used), pa.int64()), "bucket": pa.array(used, pa.int32()),
@@ -100,26 +109,41 @@ def by_bucket(part: int, found: list[np.ndarray], buckets: int) -> pa.Table:
 
 
 def repeated(emitted: DataFrame) -> DataFrame:
-    """(part, names): of the rows of ``by_bucket``, the names that occur in several rows or twice in one.
+    """(part, bucket, again): a bit for each name in the rows of ``by_bucket``, set if it occurs in several rows or twice in one.
 
-    A name has one entry per part however many texts share it, so no bucket outgrows the others.
+    Rows without a repeated name are left out.  A name has one entry per part however
+    many texts share it, so no bucket outgrows the others.
     """
     def count(group: pa.Table) -> pa.Table:
         rows = [np.frombuffer(v.tobytes(), U) for v in byte_views(group["names"])]
         every = np.sort(np.concatenate(rows))
-        again = Known(np.unique(every[1:][every[1:] == every[:-1]]))
-        out = [row[again.among(row) | (np.unpackbits(twice, count=len(row)) > 0)].tobytes()
-               for row, twice in zip(rows, byte_views(group["twice"]))]
-        found = pa.table({"part": group["part"], "names": pa.array(out, pa.binary())})
-        return found.filter(pa.array([len(o) > 0 for o in out], pa.bool_()))
+        shared = Known(np.unique(every[1:][every[1:] == every[:-1]]))
+        again = [shared.among(row) | (np.unpackbits(twice, count=len(row)) > 0)
+                 for row, twice in zip(rows, byte_views(group["twice"]))]
+        found = pa.table({"part": group["part"], "bucket": group["bucket"],
+                          "again": pa.array([np.packbits(a).tobytes() for a in again], pa.binary())})
+        return found.filter(pa.array([bool(a.any()) for a in again], pa.bool_()))
 
-    return emitted.groupBy("bucket").applyInArrow(count, "part long, names binary")
+    return emitted.groupBy("bucket").applyInArrow(count, "part long, bucket int, again binary")
 
 
-def joined(found: pa.Table) -> Known:
-    """All names in the rows of one part."""
-    rows = [np.frombuffer(v.tobytes(), U) for v in byte_views(found["names"])]
-    return Known(np.sort(np.concatenate([np.zeros(0, U), *rows])))
+def answered(found: list[np.ndarray], buckets: int, answers: pa.Table) -> Known:
+    """Those of a part's names that ``answers``, the part's rows of ``repeated``, tell to be repeated."""
+    every, _, cuts = dealt(found, buckets)
+    again = np.zeros(len(every), bool)
+    for bucket, bits in zip(answers["bucket"].to_pylist(), byte_views(answers["again"])):
+        again[cuts[bucket]:cuts[bucket + 1]] = np.unpackbits(bits, count=cuts[bucket + 1] - cuts[bucket])
+    return Known(every[again])
+
+
+def likely_names(data: list[np.ndarray], length: int, buckets: int, answers: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """For each of a part's texts, where a string of ``length`` bytes holds a repeated short name, and the names of these strings."""
+    if not len(answers):
+        return [np.zeros(0, np.int64)] * len(data), [np.zeros(0, U)] * len(data)
+    found = [anchors(t, length) for t in data]
+    seen = answered([places for _, places in found], buckets, answers)
+    at = [np.flatnonzero(seen.among(least)) for least, _ in found]
+    return at, [names(t, length)[a] if len(a) else np.zeros(0, U) for t, a in zip(data, at)]
 
 
 def whole_characters(data: np.ndarray, gone: np.ndarray) -> np.ndarray:
@@ -142,31 +166,25 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")) \
         .withColumn("digest", F.unhex(F.md5("text")))
     copies = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.first("text").alias("text"))
-    texts = materialize(number_parts(copies), "texts")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, 1 + size // TASK_BYTES)
+    texts = materialize(number_parts(copies), "texts", by="part", buckets=tasks)
 
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part = batch.column("part").to_numpy()
-            data = byte_views(batch.column("text"))
-            edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
-            for a, b in zip(edges, edges[1:]):
-                if a < b:
-                    yield from by_bucket(part[a], [anchors(t, length)[1] for t in data[a:b]], buckets).to_batches()
+    def first(group: pa.Table) -> pa.Table:
+        return by_bucket(group["part"][0].as_py(), [anchors(t, length)[1] for t in byte_views(group["text"])], buckets)
 
     def second(group: pa.Table, short: pa.Table) -> pa.Table:
-        seen = joined(short)
-        found = [names(t, length)[seen.among(anchors(t, length)[0])] for t in byte_views(group["text"])] \
-            if len(short) else []
-        return by_bucket(group["part"][0].as_py(), found, buckets)
-
-    def strip(group: pa.Table, long: pa.Table) -> pa.Table:
-        seen, out = joined(long), []
-        for data, copies in zip(byte_views(group["text"]), group["copies"].to_pylist()):
-            again = seen.among(names(data, length)) | (copies > 1)
+        return by_bucket(group["part"][0].as_py(), likely_names(byte_views(group["text"]), length, buckets, short)[1], buckets)
+
+    def strip(group: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, out = byte_views(group["text"]), []
+        short, long = (answers.filter(pc.equal(answers["round"], k)) for k in (1, 2))
+        places, found = likely_names(texts, length, buckets, short if len(long) else long)
+        seen = answered(found, buckets, long)
+        for data, copies, likely, named in zip(texts, group["copies"].to_pylist(), places, found):
             edges = np.zeros(len(data) + 1, np.int64)
-            at = np.flatnonzero(again)
+            at = np.arange(max(0, len(data) - length + 1)) if copies > 1 else likely[seen.among(named)]
             edges[at] += 1
             edges[at + length] -= 1
             gone = np.cumsum(edges[:-1]) > 0
@@ -179,9 +197,10 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
                          **{n: pa.array([o[k] for o in out], t) for k, (n, t) in enumerate(kinds.items())}})
 
     schema = "part long, bucket int, names binary, twice binary"
-    short = repeated(texts.select("text", "part").mapInArrow(first, schema))
-    likely = texts.select("text", "part").groupBy("part").cogroup(short.groupBy("part"))
-    long = materialize(repeated(likely.applyInArrow(second, schema)), "repeated")
-    stripped = texts.groupBy("part").cogroup(long.groupBy("part")).applyInArrow(
+    parts = texts.select("text", "part").groupBy("part")
+    short = materialize(repeated(parts.applyInArrow(first, schema)), "repeated-short")
+    long = materialize(repeated(parts.cogroup(short.groupBy("part")).applyInArrow(second, schema)), "repeated-long")
+    answers = short.withColumn("round", F.lit(1)).union(long.withColumn("round", F.lit(2)))
+    stripped = texts.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
         strip, "digest binary, n_bytes long, n_removed long, n_spans long, kept binary")
     return rows.select("key", "digest").join(stripped, "digest").drop("digest").withColumnRenamed("key", key)

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 500_000
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -61,14 +62,33 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, by: str | None = None, buckets: int = 1) -> DataFrame:
     """Write ``df`` as a Parquet table in a new shared work folder and read it back.
 
     Like a checkpoint this cuts lineage and survives executor loss, and the
     read-back plan is a plain file scan: it carries none of the derived
     constraints of the plan that built the rows, which keeps later plans
     over wide, expression-heavy records small.
+
+    What the write shuffled leaves the executors' disks when it ends, as nothing
+    reads it again.  With ``by``, rows are stored in ``buckets`` by that column, so
+    that grouping them by it moves none.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        if by is None:
+            df.write.parquet(path)
+            return spark.read.parquet(path)
+        table = path.rsplit("/", 1)[1].replace("-", "_")
+        df.write.bucketBy(buckets, by).option("path", path).saveAsTable(table)
+        stored = spark.table(table)
+        # Only the catalog's entry goes; the files stay.
+        spark.sql(f"DROP TABLE {table}")
+        return stored
+    finally:
+        if before is None:
+            spark.conf.unset(DROP_SHUFFLES)
+        else:
+            spark.conf.set(DROP_SHUFFLES, before)
