@@ -78,3 +78,25 @@ def test_a_batch_of_the_title_stream_costs_only_its_own_rows(spark, scratch):
     # A retried batch appends its rows a second time.
     spark.read.parquet(f"{scratch}/sink").where("batch = 0").write.mode("append").parquet(f"{scratch}/sink")
     assert [tuple(r) for r in SV.read_title_viewers(spark, f"{scratch}/sink").collect()] == [("film", 3, 5)]
+
+
+def test_reports_for_several_dates_share_one_stored_row_per_viewer_and_day(spark, monkeypatch):
+    stored = {}
+    whole = A.materialize
+    monkeypatch.setattr(A, "materialize", lambda df, name, **how: stored.setdefault(name, whole(df, name, **how)))
+    windows = [DAY, DAY + dt.timedelta(days=1), DAY + dt.timedelta(days=40)]
+    users = spark.createDataFrame([(u, dt.date(1990, 1, 1), "F") for u in range(40)], SCHEMAS["user_meta"])
+    meta = spark.createDataFrame([("M1", "MOVIE", None, "film", "g", None, None)], SCHEMAS["content_meta"])
+    names = spark.createDataFrame([(0, "film")], "title_id long, title string")
+    report = A.audience_profile(views(spark), users, meta, 1, 1, names=names, windows=windows, tasks=5)
+    # The 14 viewers of the film on that day, and its views without a known viewer, count in two of the three windows.
+    assert {(r.as_of, r.total_uv, r.f30) for r in report.collect()} == {(DAY, 14, 100.0), (windows[1], 14, 100.0)}
+    assert stored["viewing-cells"].count() == 41
+
+
+def test_windows_beyond_the_bits_of_a_number_are_counted_too(spark, monkeypatch):
+    monkeypatch.setattr(A, "WINDOWS_AT_ONCE", 2)
+    rows = spark.createDataFrame([(DAY, 1, u, DAY + dt.timedelta(days=u), 3) for u in range(4)] + [(DAY, 2, None, DAY, 3)], VIEWS)
+    windows = [DAY + dt.timedelta(days=k) for k in range(5)]
+    found = {(r.title_id, (r.as_of - DAY).days): r.uv for r in A.window_viewers(rows, windows, "uv", days=1).collect()}
+    assert found == {(1, 0): 1, (1, 1): 2, (1, 2): 2, (1, 3): 2, (1, 4): 1, (2, 0): 0, (2, 1): 0}

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tvpulse.functions.shares import share_pct, share_tenths, tenths_text
 from tvpulse.functions.timefmt import whole_years
 from tvpulse.operators.joins import lookup_join
 from tvpulse.operators.ordering import positions
-from tvpulse.operators.views import TITLE_TYPES, name_titles, split_windows, title_names
+from tvpulse.operators.views import TITLE_TYPES, WINDOW_DAYS, name_titles, title_names
 from tvpulse.session import materialize
 
 # Labels of the report, as the site shows them.
@@ -44,6 +45,7 @@ SMALLEST_BAND = "소형"
 PIVOT_FLOOR = 30
 LEVEL_DAYS = 14
 REPORT_FLOOR = 10_000
+WINDOWS_AT_ONCE = 60
 
 KEY = ["as_of", "title_id"]
 
@@ -96,6 +98,27 @@ def daily_viewers(cells: DataFrame) -> DataFrame:
                                                  F.sum("views").alias("views"))
 
 
+def window_viewers(rows: DataFrame, windows: Sequence[dt.date], name: str, by: Sequence[str] = (),
+                   days: int = WINDOW_DAYS) -> DataFrame:
+    """UV per title and the columns ``by`` in each of the ``windows`` that end on these dates.
+
+    The windows of a viewer are bits of one number.  Only counts are split up by window,
+    so the viewers take no more rows than for a single one.
+    """
+    dates = sorted(set(windows))
+    if len(dates) > WINDOWS_AT_ONCE:
+        return window_viewers(rows, dates[:WINDOWS_AT_ONCE], name, by, days).union(
+            window_viewers(rows, dates[WINDOWS_AT_ONCE:], name, by, days))
+    day, none = F.col("local_date"), F.lit(0).cast("long")
+    bits = reduce(Column.bitwiseOR, [F.when(day.between(d - dt.timedelta(days=days), d), F.lit(1 << k).cast("long")).otherwise(none)
+                                     for k, d in enumerate(dates)])
+    viewers = rows.groupBy("title_id", *by, "user_no").agg(F.bit_or(bits).alias("_windows"))
+    counts = viewers.groupBy("title_id", *by, "_windows").agg(F.count("user_no").alias("_n"))
+    ends = F.array(*[F.when(has_bit("_windows", k), F.lit(d)) for k, d in enumerate(dates)])
+    return (counts.withColumn("as_of", F.explode(ends)).where(F.col("as_of").isNotNull())
+            .groupBy(*KEY, *by).agg(F.sum("_n").alias(name)))
+
+
 def title_retention(cells: DataFrame) -> DataFrame:
     """Per title and week of a first view: how many of these viewers watch again in each later week.
 
@@ -309,18 +332,25 @@ def audience_profile(views: DataFrame, users: DataFrame, meta: DataFrame,
                      tasks: int | None = None) -> DataFrame:
     """The full report from titled views (see ``views.titled_views``).
 
-    One row per title is written before titles are ranked against each other, so
-    the watch log is read once.  With ``windows`` there is a report for each of
-    these dates; views are reduced and joined to viewers before they are split up.
+    Viewing cells are stored by user, so the watch log is read once and every count finds
+    its viewers in place.  One row per title is written before titles are ranked against
+    each other.  With ``windows`` there is a report for each of these dates.
     """
-    cells = viewing_cells(views, tasks)
+    tasks = tasks or int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cells = materialize(viewing_cells(views, tasks), "viewing-cells", by="user_no", buckets=tasks)
     demo = attach_demographics(cells, users, tasks)
     if windows:
-        cells, demo = split_windows(cells, windows), split_windows(demo, windows)
-    shares = demographic_shares(segment_viewers(demo), title_viewers(cells), pivot_floor)
+        hours = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: F.getbit("hours", h) == 1)
+        segments = window_viewers(demo, windows, "uv", ["gender", "age_group"])
+        totals = window_viewers(cells, windows, "total_uv")
+        hourly = window_viewers(cells.withColumn("local_hour", F.explode(hours)), windows, "hour_uv", ["local_hour"])
+        daily = window_viewers(cells.withColumn("weekday", F.weekday("local_date") + 1), windows, "dow_uv", ["weekday"])
+    else:
+        segments, totals, hourly, daily = segment_viewers(demo), title_viewers(cells), hourly_viewers(cells), weekday_viewers(cells)
+    shares = demographic_shares(segments, totals, pivot_floor)
     profiles = materialize(
-        shares.where(F.col("total_uv") >= report_floor).join(hour_profile(hourly_viewers(cells)), KEY, "left")
-        .join(weekday_profile(weekday_viewers(cells)), KEY, "left"), "title-profiles")
+        shares.where(F.col("total_uv") >= report_floor).join(hour_profile(hourly), KEY, "left")
+        .join(weekday_profile(daily), KEY, "left"), "title-profiles")
     return assemble_profile(profiles, title_bands(profiles, report_floor, bands), title_metadata(meta),
                             names if names is not None else title_names(meta))
 
