@@ -80,10 +80,10 @@ def test_a_batch_of_the_title_stream_costs_only_its_own_rows(spark, scratch):
     assert [tuple(r) for r in SV.read_title_viewers(spark, f"{scratch}/sink").collect()] == [("film", 3, 5)]
 
 
-def test_reports_for_several_dates_share_one_stored_row_per_viewer_and_day(spark, monkeypatch):
-    stored = {}
+def test_reports_for_several_dates_count_viewers_once(spark, monkeypatch):
+    written = []
     whole = A.materialize
-    monkeypatch.setattr(A, "materialize", lambda df, name, **how: stored.setdefault(name, whole(df, name, **how)))
+    monkeypatch.setattr(A, "materialize", lambda df, name: written.append(plan_text(df)) or whole(df, name))
     windows = [DAY, DAY + dt.timedelta(days=1), DAY + dt.timedelta(days=40)]
     users = spark.createDataFrame([(u, dt.date(1990, 1, 1), "F") for u in range(40)], SCHEMAS["user_meta"])
     meta = spark.createDataFrame([("M1", "MOVIE", None, "film", "g", None, None)], SCHEMAS["content_meta"])
@@ -91,7 +91,9 @@ def test_reports_for_several_dates_share_one_stored_row_per_viewer_and_day(spark
     report = A.audience_profile(views(spark), users, meta, 1, 1, names=names, windows=windows, tasks=5)
     # The 14 viewers of the film on that day, and its views without a known viewer, count in two of the three windows.
     assert {(r.as_of, r.total_uv, r.f30) for r in report.collect()} == {(DAY, 14, 100.0), (windows[1], 14, 100.0)}
-    assert stored["viewing-cells"].count() == 41
+    # No viewer is repeated for the dates that a view counts for: no row with a user is tagged with several of them.
+    tagged = [block for block in written[0].split("\n\n") if "Generate" in block and "as_of" in block]
+    assert tagged and not any("user_no" in block for block in tagged)
 
 
 def test_windows_beyond_the_bits_of_a_number_are_counted_too(spark, monkeypatch):

@@ -332,12 +332,11 @@ def audience_profile(views: DataFrame, users: DataFrame, meta: DataFrame,
                      tasks: int | None = None) -> DataFrame:
     """The full report from titled views (see ``views.titled_views``).
 
-    Viewing cells are stored by user, so the watch log is read once and every count finds
-    its viewers in place.  One row per title is written before titles are ranked against
-    each other.  With ``windows`` there is a report for each of these dates.
+    One row per title is written before titles are ranked against each other, so
+    the watch log is read once.  With ``windows`` there is a report for each of
+    these dates; viewers are counted for all of them at once.
     """
-    tasks = tasks or int(views.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = materialize(viewing_cells(views, tasks), "viewing-cells", by="user_no", buckets=tasks)
+    cells = viewing_cells(views, tasks)
     demo = attach_demographics(cells, users, tasks)
     if windows:
         hours = F.filter(F.sequence(F.lit(0), F.lit(23)), lambda h: F.getbit("hours", h) == 1)
