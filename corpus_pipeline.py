@@ -37,12 +37,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates (five-word shingles).
 
-    Different texts under one id are different documents.
+    Different texts under one id are different documents.  Only those that occur
+    more than once are gathered, so the other texts stay where they are.
     """
-    gone = neardup.near_duplicate_rows(docs, words=5).where(~F.col("kept")).select("id").distinct()
+    found = neardup.near_duplicate_rows(docs, words=5).where("id is not null").groupBy("id").agg(
+        F.bool_and("kept").alias("kept"), F.count(F.lit(1)).alias("copies"))
+    other = materialize(found.where("not kept or copies > 1").select("id", "kept"), "not-single")
     keyed = docs.where("doc_id is not null").select(row_of(docs.columns), neardup.row_id("doc_id", "text").alias("id"))
-    once = keyed.dropDuplicates(["id"]).join(gone, "id", "left_anti")
-    return once.select("row.*").union(docs.where("doc_id is null"))
+    single = keyed.join(other.select("id"), "id", "left_anti")
+    once = keyed.join(other.where("kept").select("id"), "id", "left_semi").dropDuplicates(["id"])
+    return single.union(once).select("row.*").union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -258,6 +258,22 @@ def test_open_candidates_hold_every_link_but_not_all_pairs_of_a_common_passage(s
     assert {tuple(p) for p in neardup.verify(spark.createDataFrame(list(found), "a long, b long"), items, 80).collect()} == links
 
 
+def test_variants_of_a_text_do_not_all_meet_each_other(spark, monkeypatch):
+    # Made-up variants that resemble only the text with the largest id.
+    picked, base = random.Random(8), prose(22, 123).split(" ")
+    texts = []
+    for i in range(120):
+        words = list(base)
+        for at in picked.sample(range(4, 119, 6), 3):
+            words[at] = f"w{i}"
+        texts.append((i, " ".join(words)))
+    df = spark.createDataFrame([*texts, (120, " ".join(base))], "doc_id long, text string")
+    compared, verify = [], neardup.verify
+    monkeypatch.setattr(neardup, "verify", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+    assert {r.component_id for r in neardup.near_duplicates(df).collect()} == {0}
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_texts_stay_in_place_while_repeats_are_looked_for(spark):
     texts = [(i, f"{prose(500 + i, 60)}{prose(7, 60)}") for i in range(50)]
     found = substrings.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string"))

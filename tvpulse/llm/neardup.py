@@ -123,13 +123,13 @@ def open_sets(shared: DataFrame, groups: DataFrame) -> DataFrame:
     return known.join(split.where("low != high").select("band"), "band").select("row", "n", "component").distinct()
 
 
-def open_candidates(sets: DataFrame, items: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of ``sets`` (row, n, component) in different groups that can still be alike; none is missed.
+def starts(sets: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """(item, row, n, component, left, weight): the shingles that ``sets`` (row, n, component) of different groups can first share.
 
     Each set's shingles are put in one order, rarest first.  Of two sets that
-    overlap enough, the first shingle in common stands near the start of both,
-    so only these starts are joined, and where it stands bounds the overlap.  Sets that
-    merely share a frequent passage begin with shingles of their own and don't meet.
+    overlap enough, the first shingle in common stands near the start of both, with
+    ``left`` shingles from there on.  Sets that merely share a frequent passage begin
+    with shingles of their own.  ``weight`` tells how much of a set occurs in others.
     """
     each = materialize(sets.join(items, "row").select("row", "n", "component", F.explode("items").alias("item")), "items")
     common = each.groupBy("item").agg(F.count(F.lit(1)).alias("times"), F.min("component").alias("low"),
@@ -137,17 +137,65 @@ def open_candidates(sets: DataFrame, items: DataFrame, percent: int) -> DataFram
     of_set = Window.partitionBy("row")
     # Shingles that no other set has come first without being looked at.
     place = F.col("n") - F.count(F.lit(1)).over(of_set) + F.row_number().over(of_set.orderBy("times", "item"))
-    starts = materialize(each.join(common, "item").withColumn("left", F.col("n") - place + 1)
-                         .where((100 * F.col("left") >= percent * F.col("n")) & (F.col("low") != F.col("high")))
-                         .select("item", "row", "n", "component", "left"), "starts")
-    short = starts.where((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).alias("x")
+    return materialize(each.join(common, "item").withColumn("left", F.col("n") - place + 1)
+                       .withColumn("weight", F.sum("times").over(of_set))
+                       .where((100 * F.col("left") >= percent * F.col("n")) & (F.col("low") != F.col("high")))
+                       .select("item", "row", "n", "component", "left", "weight"), "starts")
+
+
+def meet_typical(begun: DataFrame) -> DataFrame:
+    """Pairs (a, b): each set with the one that has most in common with others, for each of its ``starts``."""
+    typical = begun.groupBy("item").agg(F.max_by(F.struct("row", "component"), F.struct("weight", "row")).alias("typical"))
+    return begun.join(typical, "item").where("component != typical.component") \
+        .select(F.col("row").alias("a"), F.col("typical.row").alias("b")).distinct()
+
+
+def meet_all(begun: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different groups that share one of their ``starts`` and can still be alike; none is missed.
+
+    Where they share it bounds their overlap.  The largest group of a shingle meets
+    the other groups, but not itself, so its size alone makes no more pairs.
+    """
+    largest = begun.groupBy("item", "component").agg(F.count(F.lit(1)).alias("size")).groupBy("item").agg(
+        F.max_by("component", F.struct("size", "component")).alias("largest"), F.count(F.lit(1)).alias("groups"))
+    mixed = materialize(begun.join(largest.where("groups > 1"), "item").select(
+        "item", "row", "n", "component", "left", "largest",
+        ((100 + percent) * F.col("left") >= 2 * percent * F.col("n")).alias("short")), "mixed")
     x, y = (lambda c: F.col(f"x.{c}")), (lambda c: F.col(f"y.{c}"))
     enough = (100 + percent) * F.least(x("left"), y("left")) >= percent * (x("n") + y("n"))
-    once = (x("n") < y("n")) | ((x("n") == y("n")) & (x("row") < y("row")))
-    return short.join(starts.alias("y"), (x("item") == y("item")) & (x("component") != y("component")) & once & enough) \
+    first = (x("n") < y("n")) | ((x("n") == y("n")) & (x("row") < y("row")))
+    once = first | (y("component") == y("largest"))
+    return mixed.where("component != largest").alias("x").join(
+        mixed.alias("y"), (x("item") == y("item")) & (x("component") != y("component")) & once
+        & F.when(first, x("short")).otherwise(y("short")) & enough) \
         .select(F.greatest(x("row"), y("row")).alias("a"), F.least(x("row"), y("row")).alias("b")).distinct()
 
 
+def open_candidates(sets: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (row, n, component) in different groups that can still be alike; none is missed."""
+    return meet_all(starts(sets, items, percent), percent)
+
+
+def link_open(sets: DataFrame, groups: DataFrame, items: DataFrame, percent: int) -> DataFrame:
+    """``groups`` (id, component), joined by every link between ``sets`` (row, n, component) of different ones.
+
+    The variants of a text resemble the most typical one more than each other, so most of them join
+    their group through it.  Only what is still apart then meets all others.
+    """
+    def joined(links: DataFrame) -> DataFrame:
+        return components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(links))
+
+    begun = starts(sets, items, percent)
+    links = materialize(verify(meet_typical(begun), items, percent), "verified")
+    if not links.isEmpty():
+        groups = joined(links)
+        now = groups.select(F.col("id").alias("row"), F.col("component").alias("now"))
+        begun = materialize(begun.join(now, "row", "left").withColumn("component", F.coalesce("now", "component"))
+                            .drop("now"), "starts")
+    links = materialize(verify(meet_all(begun, percent), items, percent), "verified")
+    return groups if links.isEmpty() else joined(links)
+
+
 def verify(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have 100 * intersection >= percent * union."""
     same = F.size(F.array_intersect("left", "right"))
@@ -190,9 +238,7 @@ def near_duplicate_rows(docs: DataFrame, key: str = "doc_id", text: str = "text"
     shared = buckets(sets)
     items = shingle_sets(docs, sets, shared.select("row").distinct(), words)
     groups = components(verify(candidates(shared, percent), items, percent))
-    rest = materialize(verify(open_candidates(open_sets(shared, groups), items, percent), items, percent), "verified")
-    if not rest.isEmpty():
-        groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest))
+    groups = link_open(open_sets(shared, groups), groups, items, percent)
     members = groups.select(F.col("id").alias("row"), "component").union(groups.select("component", "component")).distinct()
     linked = materialize(sets.select("set_id", "id", "row").join(members, "row"), "linked")
     least = linked.groupBy("component").agg(F.min("id").alias("least"))
