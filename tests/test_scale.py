@@ -80,6 +80,21 @@ def test_a_batch_of_the_title_stream_costs_only_its_own_rows(spark, scratch):
     assert [tuple(r) for r in SV.read_title_viewers(spark, f"{scratch}/sink").collect()] == [("film", 3, 5)]
 
 
+def test_a_batch_of_the_daily_stream_costs_only_its_own_rows(spark, scratch):
+    meta = spark.createDataFrame([("M1", "MOVIE", None, "film", None, None, None)], SCHEMAS["content_meta"])
+    redirects = spark.createDataFrame([], SCHEMAS["media_redirects"])
+    for users in ([1, 1, 2, None], [2, 3]):
+        rows = [("2026-05-10-01", u, "MOVIE", "M1", None, {"01": 1}, "2026-05-10") for u in users]
+        spark.createDataFrame(rows, SCHEMAS["watch_log"]).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        stream = spark.readStream.schema(SCHEMAS["watch_log"]).parquet(f"{scratch}/log")
+        query = SV.start_daily_viewers(stream, redirects, meta, dt.date(2026, 5, 31), f"{scratch}/sink", f"{scratch}/checkpoint")
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    # A retried batch appends its rows a second time.
+    spark.read.parquet(f"{scratch}/sink").where("batch = 0").write.mode("append").parquet(f"{scratch}/sink")
+    assert [tuple(r) for r in SV.read_daily_viewers(spark, f"{scratch}/sink").collect()] == [("film", dt.date(2026, 5, 10), 3, 6)]
+
+
 def test_reports_for_several_dates_count_viewers_once(spark, monkeypatch):
     written = []
     whole = A.materialize

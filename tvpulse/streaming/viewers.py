@@ -1,12 +1,12 @@
 """Streaming unique viewers.
 
-Streaming aggregation cannot count distinct values directly, so the state
-is the exact set of (title, viewer) keys with their view counts.  For titles it
-is kept in the sink folder: each micro-batch appends its own keys and counts
-under its number, so a batch costs as much as its rows, however many viewers came
-before, and no executor holds them in memory.  A retried micro-batch appends the
-same rows again, of which the reader takes one; a restart neither loses nor
-double-counts rows.  Daily counts leave the stream's own state by landing date.
+Streaming aggregation cannot count distinct values directly, so the jobs keep
+the exact set of keys (a viewer of a title, or of a title on a date) with their
+view counts.  They are kept in the sink folder: each micro-batch appends its own
+keys and counts under its number, so a batch costs as much as its rows, however
+many viewers came before, and no executor holds them in memory.  A retried
+micro-batch appends the same rows again, of which the reader takes one; a restart
+neither loses nor double-counts rows.
 
 Keys hold the title itself.  Numbers given to titles would shift when new
 titles appear, and saved counts would move to other titles.
@@ -23,8 +23,6 @@ from tvpulse.operators import views as V
 from tvpulse.session import tasks_for
 
 LATENESS_DAYS = 7
-# Files of one landing date may still come while those of the next two do.
-SLACK = "2 days"
 
 
 def _titled(log_stream: DataFrame, redirects: DataFrame, meta: DataFrame, as_of: dt.date) -> DataFrame:
@@ -32,30 +30,33 @@ def _titled(log_stream: DataFrame, redirects: DataFrame, meta: DataFrame, as_of:
     return V.name_titles(V.titled_views(log_stream, redirects, meta, as_of, names=names), names)
 
 
-def _start(keyed: DataFrame, sink: str, checkpoint: str, trigger: dict | None):
-    return (keyed.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, epoch: batch.write.mode("append").parquet(sink))
+def _start(views: DataFrame, sink: str, checkpoint: str, trigger: dict | None):
+    """Append the distinct rows of each micro-batch of ``views``, and how often each came, to ``sink``."""
+    def keep(batch: DataFrame, number: int) -> None:
+        counts = batch.groupBy(*batch.columns).agg(F.count(F.lit(1)).alias("views"))
+        counts.withColumn("batch", F.lit(number).cast("long")).write.mode("append").parquet(sink)
+
+    return (views.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def _read(spark: SparkSession, sink: str, by: list[str], name: str) -> DataFrame:
+    """Distinct non-null viewers, as ``name``, and view rows so far per value of ``by``."""
+    kept, keys = spark.read.parquet(sink), [*by, "user_no"]
+    once = kept.repartition(tasks_for(kept), "title", "user_no").groupBy(*keys, "batch").agg(F.max("views").alias("views"))
+    return once.groupBy(*keys).agg(F.sum("views").alias("views")).groupBy(*by).agg(
+        F.count("user_no").alias(name), F.sum("views").alias("views"))
+
+
 def start_title_viewers(log_stream: DataFrame, redirects: DataFrame, meta: DataFrame,
                         as_of: dt.date, sink: str, checkpoint: str, trigger: dict | None = None):
     """Start the running (title, viewer) count; returns the StreamingQuery."""
-    def keep(batch: DataFrame, number: int) -> None:
-        counts = batch.groupBy("title", "user_no").agg(F.count(F.lit(1)).alias("views"))
-        counts.withColumn("batch", F.lit(number).cast("long")).write.mode("append").parquet(sink)
-
-    views = _titled(log_stream, redirects, meta, as_of).select("title", "user_no")
-    return (views.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return _start(_titled(log_stream, redirects, meta, as_of).select("title", "user_no"), sink, checkpoint, trigger)
 
 
 def read_title_viewers(spark: SparkSession, sink: str) -> DataFrame:
     """Per title: distinct non-null viewers and view rows so far."""
-    kept = spark.read.parquet(sink)
-    once = kept.repartition(tasks_for(kept), "title", "user_no").groupBy("title", "user_no", "batch").agg(F.max("views").alias("views"))
-    return once.groupBy("title", "user_no").agg(F.sum("views").alias("views")).groupBy("title").agg(
-        F.count("user_no").alias("total_uv"), F.sum("views").alias("views"))
+    return _read(spark, sink, ["title"], "total_uv")
 
 
 def start_daily_viewers(log_stream: DataFrame, redirects: DataFrame, meta: DataFrame,
@@ -64,20 +65,14 @@ def start_daily_viewers(log_stream: DataFrame, redirects: DataFrame, meta: DataF
     """Start the per-date count, accepting rows landing up to ``lateness_days`` late.
 
     A row counts only if its landing date ``dt`` is at most ``lateness_days``
-    after its local date.  Rows arrive in order of landing, so counts are kept per
-    landing date and leave the state once the stream is ``SLACK`` past it, however
-    late their views are.  The reader adds the landing dates up.
+    after its local date, so what is kept of a date is complete, and grows no
+    more, once that many landing dates have followed it.
     """
-    landed = F.try_to_date(F.col("dt"), "yyyy-MM-dd").cast("timestamp")
-    stream = log_stream.withColumn("landed", landed).withWatermark("landed", SLACK)
-    views = _titled(stream, redirects, meta, as_of).where(F.datediff("landed", "local_date") <= lateness_days)
-    keyed = views.groupBy("landed", "title", "local_date", "user_no").agg(F.count(F.lit(1)).alias("views"))
-    return _start(keyed, sink, checkpoint, trigger)
+    landed = F.try_to_date(F.col("dt"), "yyyy-MM-dd")
+    views = _titled(log_stream, redirects, meta, as_of).where(F.datediff(landed, "local_date") <= lateness_days)
+    return _start(views.select("title", "local_date", "user_no"), sink, checkpoint, trigger)
 
 
 def read_daily_viewers(spark: SparkSession, sink: str) -> DataFrame:
     """Per title and local date: distinct non-null viewers and view rows so far."""
-    keys = ["title", "local_date", "user_no"]
-    latest = spark.read.parquet(sink).groupBy("landed", *keys).agg(F.max("views").alias("views"))
-    return latest.groupBy(*keys).agg(F.sum("views").alias("views")).groupBy("title", "local_date").agg(
-        F.count("user_no").alias("uv"), F.sum("views").alias("views"))
+    return _read(spark, sink, ["title", "local_date"], "uv")
