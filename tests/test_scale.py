@@ -9,6 +9,7 @@ from tvpulse.operators import audience as A
 from tvpulse.operators import quality as Q
 from tvpulse.operators import ranking as K
 from tvpulse.operators import reach
+from tvpulse.plans import ranking
 from tvpulse.sources.tables import SCHEMAS
 from tvpulse.streaming import viewers as SV
 
@@ -95,6 +96,21 @@ def test_a_batch_of_the_daily_stream_costs_only_its_own_rows(spark, scratch):
     assert [tuple(r) for r in SV.read_daily_viewers(spark, f"{scratch}/sink").collect()] == [("film", dt.date(2026, 5, 10), 3, 6)]
 
 
+def test_daily_reach_reads_viewers_where_they_are_stored(spark, monkeypatch, scratch):
+    tables = {"watch_log": [("2026-05-10-01", u, "MOVIE", "M1", None, {"01": 1}, "2026-05-10") for u in (1, 2, 2)],
+              "media_redirects": [], "user_meta": [(1, dt.date(1990, 1, 1), "F")],
+              "content_meta": [("M1", "MOVIE", None, "film", "g", None, None)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    read = {}
+    whole = ranking.materialize
+    monkeypatch.setattr(ranking, "materialize", lambda df, name, *by: read.update({name: shuffles(df)}) or whole(df, name, *by))
+    trend = ranking.segment_reach_trend(spark, scratch)
+    assert not [s for s in read["segment-ranking"] + shuffles(trend) if "user_no" in s]
+    assert {(r.gender, r.age, r.uv) for r in trend.where("uv > 0").collect()} == {
+        ("MF", "", 2), ("MF", "30", 1), ("F", "", 1), ("F", "30", 1)}
+
+
 def test_reports_for_several_dates_count_viewers_once(spark, monkeypatch):
     written = []
     whole = A.materialize

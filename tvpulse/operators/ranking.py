@@ -45,9 +45,12 @@ def _map(mapping: dict, c, default):
 
 
 def segment_audience(demo: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The viewers of each title, once, with a bit of ``segments`` for every segment that their views fall in."""
-    return demo.where(F.col("user_no").isNotNull()).groupBy(*KEY, "user_no", *keep).agg(
-        F.bit_or(segment_bits(F.col("gender"), F.col("age_group"))).alias("segments"))
+    """The viewers of each title, once, with a bit of ``segments`` for every segment that their views fall in.
+
+    ``demo`` may hold such ``segments`` in place of gender and age group.
+    """
+    bits = F.col("segments") if "segments" in demo.columns else segment_bits(F.col("gender"), F.col("age_group"))
+    return demo.where(F.col("user_no").isNotNull()).groupBy(*KEY, "user_no", *keep).agg(F.bit_or(bits).alias("segments"))
 
 
 def segment_sizes(audience: DataFrame, by: list[str], segments: list[tuple] = SEGMENTS) -> DataFrame:

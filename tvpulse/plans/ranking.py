@@ -97,12 +97,16 @@ def segment_leaderboard(spark: SparkSession, source: str, gender: str = "MF", ag
 
 
 def segment_reach_trend(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE, n: int = K.TOP_N) -> DataFrame:
-    """Daily unique viewers of every title in the 21 segment rankings over the analysis window."""
+    """Daily unique viewers of every title in the 21 segment rankings over the analysis window.
+
+    The viewers of each date are stored by user, so both counts read them where they are.
+    """
     job = AudienceJob(spark, source)
-    views = job.demo(job.cells(as_of)).select(*A.KEY, "user_no", "local_date", "gender", "age_group")
-    demo = A.by_user(materialize(views, "segment-views"), job.tasks)
-    top = materialize(K.segment_top_titles(demo, A.title_metadata(job.meta), job.names, n), "segment-ranking")
-    return K.daily_reach(demo, top, job.names, as_of - dt.timedelta(days=WINDOW_DAYS), as_of)
+    segments = A.segment_bits(F.col("gender"), F.col("age_group")).alias("segments")
+    viewers = job.demo(job.cells(as_of)).select(*A.KEY, "user_no", "local_date", segments)
+    daily = materialize(viewers, "segment-viewers", "user_no", job.tasks)
+    top = materialize(K.segment_top_titles(daily, A.title_metadata(job.meta), job.names, n), "segment-ranking")
+    return K.daily_reach(daily, top, job.names, as_of - dt.timedelta(days=WINDOW_DAYS), as_of)
 
 
 def campaign_reach_plan(spark: SparkSession, source: str, as_of: dt.date = REPORT_DATE, picks: int = 10) -> DataFrame:
